@@ -1,0 +1,11 @@
+-- Trips against the monthly trip target, combining the executive day-type rows.
+WITH e AS (
+{executive_mart}
+)
+SELECT city_id, city_name, month, min(start_of_month) AS start_of_month,
+       CAST(sum(total_trips) AS BIGINT) AS total_trips,
+       max(total_target_trips) AS total_target_trips,
+       CAST(sum(total_trips) AS BIGINT) - max(total_target_trips) AS trip_target_delta,
+       CAST(sum(total_trips) AS DOUBLE) / NULLIF(max(total_target_trips), 0) AS trip_target_attainment
+FROM e
+GROUP BY city_id, city_name, month

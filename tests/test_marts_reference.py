@@ -1,0 +1,23 @@
+"""The marts match their reference SQL on generated and odd tables."""
+
+import pytest
+
+from fareline import jobs
+from fareline.plans.reference_sql import reference_sql
+from tests.conftest import assert_same_rows, duck
+
+MARTS = [
+    "executive_mart",
+    "city_mart",
+    "passenger_mart",
+    "passenger_mart_corrected",
+    "monthly_trip_attainment",
+]
+
+
+@pytest.mark.parametrize("name", MARTS)
+@pytest.mark.parametrize("which", ["sf001", "odd"])
+def test_mart_matches_reference(spark, request, name, which):
+    tables_dir = request.getfixturevalue(which)
+    df = getattr(jobs, name)(spark, tables_dir)
+    assert_same_rows(df, duck(tables_dir), reference_sql(name))
