@@ -65,3 +65,19 @@ def delete_owned(spark: SparkSession, path: str, owner_root: str) -> None:
         raise ValueError(f"{path} is outside {owner_root}")
     fs, jpath = _fs(spark, path)
     fs.delete(jpath, True)
+
+
+def qualified(spark: SparkSession, path: str) -> str:
+    """The fully qualified URI of a path, as Spark's file sources report it."""
+    fs, jpath = _fs(spark, path)
+    return str(fs.makeQualified(jpath).toString())
+
+
+def escape_glob(path: str) -> str:
+    """Escapes Hadoop glob characters so a path is read literally."""
+    out = []
+    for ch in path:
+        if ch in "[]{}*?\\":
+            out.append("\\")
+        out.append(ch)
+    return "".join(out)

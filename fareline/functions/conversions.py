@@ -53,7 +53,7 @@ def starts_with_ci(text: str | Column, prefix: str) -> Column:
 def valid_date_text(text: str | Column) -> Column:
     """True when the text is a real calendar date written ``yyyy-MM-dd``."""
     c = col_(text)
-    return c.rlike(DATE_TEXT) & F.try_to_date(c, F.lit("yyyy-MM-dd")).isNotNull()
+    return c.rlike(DATE_TEXT) & F.try_to_date(c, "yyyy-MM-dd").isNotNull()
 
 
 def valid_bigint_text(text: str | Column) -> Column:

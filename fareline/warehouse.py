@@ -29,21 +29,20 @@ KEY_COLUMN = "file_key"
 
 
 def work_root(spark: SparkSession) -> str:
-    """Shared folder for intermediate tables: the session's checkpoint dir.
+    """Shared folder for intermediate tables: the session's checkpoint folder.
 
     On a cluster this must name shared storage, so it is read from the
-    session. Only a local-mode session without one gets a fresh local folder.
+    session (``spark.checkpoint.dir``). Only a local-mode session without one
+    gets a fresh local folder. Reliable checkpoints are enabled under it.
     """
-    current = spark.sparkContext.getCheckpointDir()
-    if not current:
-        current = spark.conf.get("spark.checkpoint.dir", None)
-    if not current:
-        master = spark.sparkContext.master
-        if not master.startswith("local"):
+    base = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
+    if not base:
+        if not spark.sparkContext.master.startswith("local"):
             raise RuntimeError("set spark.checkpoint.dir to a shared folder for this job")
-        current = tempfile.mkdtemp(prefix="fareline-ckpt-")
-    spark.sparkContext.setCheckpointDir(current)
-    return spark.sparkContext.getCheckpointDir() or current
+        base = tempfile.mkdtemp(prefix="fareline-ckpt-")
+    if not spark.sparkContext.getCheckpointDir():
+        spark.sparkContext.setCheckpointDir(base)
+    return base
 
 
 @dataclass
