@@ -81,3 +81,8 @@ def escape_glob(path: str) -> str:
             out.append("\\")
         out.append(ch)
     return "".join(out)
+
+
+def is_dir(spark: SparkSession, path: str) -> bool:
+    fs, jpath = _fs(spark, path)
+    return bool(fs.exists(jpath) and fs.getFileStatus(jpath).isDirectory())

@@ -9,10 +9,13 @@ root under the session's checkpoint folder, never in the input folder.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from fareline.operators import masking
-from fareline.plans import layers, marts
+from fareline.operators import access, diagnostics, masking, quality
+from fareline.plans import ingest, layers, marts
 from fareline.schemas import AUDIT_SCHEMAS, BRONZE_SCHEMAS, BRONZE_TABLES
+from fareline.streaming import silver as silver_stream
+from fareline.streaming import totals as totals_stream
 from fareline.warehouse import Warehouse
 
 ANALYST_ROLE = "ANALYST_READ"
@@ -91,3 +94,126 @@ def refresh_silver(spark: SparkSession, tables_dir: str) -> DataFrame:
 def materialize_layers(spark: SparkSession, tables_dir: str) -> DataFrame:
     wh = Warehouse.over_tables(spark, tables_dir, "materialize")
     return layers.materialize_layers(wh)
+
+
+# ---- quality and profiles --------------------------------------------------------
+
+
+def quality_suite(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The bronze quality rules shipped with the package, over the folder's tables."""
+    rules = quality.load_rules()
+    return quality.quality_suite(bronze_tables(spark, tables_dir), rules)
+
+
+def bronze_column_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return quality.column_profile(bronze_tables(spark, tables_dir))
+
+
+def approx_column_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return quality.column_profile(bronze_tables(spark, tables_dir), approximate=True)
+
+
+# ---- diagnostics -------------------------------------------------------------------
+
+
+def trips_without_dimension(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = bronze_tables(spark, tables_dir)
+    return diagnostics.trips_without_dimension(t["fact_trips"], t["dim_date"], t["dim_city"])
+
+
+def duplicate_trip_ids(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return diagnostics.duplicate_trip_ids(read_table(spark, tables_dir, "fact_trips"))
+
+
+def conflicting_city_names(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return diagnostics.conflicting_city_names(read_table(spark, tables_dir, "dim_city"))
+
+
+def invalid_text_values(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return diagnostics.invalid_text_values(bronze_tables(spark, tables_dir))
+
+
+def target_coverage(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = bronze_tables(spark, tables_dir)
+    return diagnostics.target_coverage(
+        t["fact_trips"], t["monthly_target_trips"], t["monthly_target_new_passengers"]
+    )
+
+
+# ---- access review -----------------------------------------------------------------
+
+
+def role_closure(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return access.role_closure(read_table(spark, tables_dir, "grant_history"))
+
+
+def effective_privileges(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return access.effective_privileges(
+        read_table(spark, tables_dir, "grant_history"), read_table(spark, tables_dir, "catalog_objects")
+    )
+
+
+def exempt_role_holders(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return access.exempt_role_holders(role_closure(spark, tables_dir))
+
+
+def gold_write_access(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return access.gold_write_access(effective_privileges(spark, tables_dir))
+
+
+# ---- tags and masks ---------------------------------------------------------------
+
+
+def masked_string_column(spark: SparkSession, tables_dir: str, role: str | None = ANALYST_ROLE) -> DataFrame:
+    """Silver ``dim_city`` with ``city_name`` tagged as text PII, read as ``role``."""
+    wh = Warehouse.over_tables(spark, tables_dir, "masked-city-names")
+    layers.refresh_silver(wh, ("dim_city",))
+    cities = wh.read("silver", "dim_city")
+    tagged = masking.tag_columns(cities, {"city_name": {masking.PII_TAG: masking.STRING_INFO}})
+    return masking.masked_view(tagged, role)
+
+
+def mart_column_tags(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Tags read back from the schemas of the marts stored by a full refresh."""
+    wh = Warehouse.over_tables(spark, tables_dir, "tags")
+    layers.materialize_layers(wh)
+    rows = []
+    for name in layers.GOLD_TABLES:
+        stored = wh.read_stored("gold", name)
+        rows += [(name, c, k, v) for c, k, v in masking.column_tags(stored)]
+    return spark.createDataFrame(rows, "mart string, column_name string, tag_name string, tag_value string")
+
+
+def discover_landed_files(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Files each active control row would load next, with the landing stage
+    listed from the ``landing_lines`` capture of landed files."""
+    wh = Warehouse.over_tables(spark, tables_dir, "discover")
+    listing = stage_listing_from_lines(read_table(spark, tables_dir, "landing_lines"))
+    return ingest.discover_files(wh.read("audit", "file_control"), listing, ingest.loaded_files(wh))
+
+
+def stage_listing_from_lines(landing_lines: DataFrame) -> DataFrame:
+    """``(file_path, landed_at)`` per landed file of a line capture."""
+    return landing_lines.groupBy("file_path").agg(F.max("landed_at").alias("landed_at"))
+
+
+def promote_bronze_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Deploys the folder's bronze tables to a fresh target environment root."""
+    source = Warehouse.over_tables(spark, tables_dir, "promote-source")
+    target = Warehouse.create(spark, "promote-target")
+    return layers.promote_bronze_tables(spark, source, target.root)
+
+
+# ---- streams -------------------------------------------------------------------
+
+
+def streaming_silver_trips(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Silver ``fact_trips`` once the bronze-to-silver stream has caught up."""
+    wh = Warehouse.over_tables(spark, tables_dir, "silver-stream")
+    return silver_stream.run_silver_trip_stream(wh)
+
+
+def streaming_trip_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Running trip totals once the stream has read the whole trip table."""
+    wh = Warehouse.over_tables(spark, tables_dir, "trip-totals")
+    return totals_stream.run_trip_totals_stream(wh)

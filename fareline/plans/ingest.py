@@ -39,7 +39,7 @@ from fareline.schemas import (
 )
 from fareline.sources.csv_formats import parse_lines
 from fareline.sources.stage import list_stage, read_stage_lines
-from fareline.warehouse import KEY_COLUMN, Warehouse, file_key
+from fareline.warehouse import KEY_COLUMN, Warehouse, file_key, file_key_of
 
 LOADED = "LOADED"
 PARTIALLY_LOADED = "PARTIALLY_LOADED"
@@ -182,14 +182,10 @@ def load_files(
     )
     wh.append_keyed("audit", "load_log", log)
 
-    keys = [r[0] for r in listed.select(file_key(F.col("file_path"))).collect()]
     stored = spark.read.schema(schema).option("recursiveFileLookup", "true")
-    paths = wh.keyed_paths("bronze", table, keys)
+    paths = wh.keyed_paths("bronze", table, file_keys(files))
     appended = stored.parquet(*paths) if paths else spark.createDataFrame([], schema)
-    log_keys = [
-        r[0]
-        for r in listed.select(file_key(F.concat_ws("|", F.lit(table), F.col("file_path")))).collect()
-    ]
+    log_keys = file_keys([f"{table}|{f}" for f in files])
     log_paths = wh.keyed_paths("audit", "load_log", log_keys)
     stored_log = (
         spark.read.schema(LOAD_LOG_SCHEMA).option("recursiveFileLookup", "true").parquet(*log_paths)
@@ -199,6 +195,11 @@ def load_files(
     return LoadResult(int(control_row["metadata_id"]), table, list(files), appended, stored_log)
 
 
+def file_keys(paths: list[str]) -> list[str]:
+    """Partition keys under which the given files' rows are stored."""
+    return [file_key_of(p) for p in paths]
+
+
 def plan_loads(wh: Warehouse, metadata_ids: list[int] | None = None) -> list[tuple[Row, list[str]]]:
     """The control rows with files to load now, each with its file list."""
     control = wh.read("audit", "file_control")

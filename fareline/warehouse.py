@@ -12,7 +12,7 @@ failure replaces its own rows instead of adding them twice.
 
 from __future__ import annotations
 
-import os
+import hashlib
 import tempfile
 import uuid
 from dataclasses import dataclass, field
@@ -149,6 +149,14 @@ class Warehouse:
             out = out.unionByName(p)
         return out
 
+    def read_appended(self, layer: str, name: str) -> DataFrame:
+        """Only the rows stored under the root (not the attached ones)."""
+        schema = self.declared_schema(layer, name)
+        own = self.path(layer, name)
+        if not fs.has_data_files(self.spark, own):
+            return self.spark.createDataFrame([], schema)
+        return self.spark.read.schema(schema).option("recursiveFileLookup", "true").parquet(own)
+
     def read_stored(self, layer: str, name: str, columns: list[str] | None = None) -> DataFrame:
         """Reads a table written under the root, keeping its stored schema."""
         df = self.spark.read.parquet(self.path(layer, name))
@@ -203,10 +211,6 @@ def file_key(path_col) -> F.Column:
     return F.substring(F.sha2(path_col, 256), 1, 32)
 
 
-def local_path(path: str) -> str:
-    """Strips a ``file:`` scheme so Python can open a local path."""
-    if path.startswith("file:"):
-        path = path[5:]
-        while path.startswith("//"):
-            path = path[1:]
-    return os.path.abspath(path)
+def file_key_of(path: str) -> str:
+    """``file_key`` computed on the driver for a known path."""
+    return hashlib.sha256(path.encode("utf-8")).hexdigest()[:32]
