@@ -16,7 +16,7 @@ SQL_DIR = Path(__file__).with_name("sql")
 
 def reference_sql(name: str) -> str:
     text = (SQL_DIR / f"{name}.sql").read_text()
-    return re.sub(r"\{(\w+)\}", lambda m: reference_sql(m.group(1)), text)
+    return re.sub(r"\{([a-z][a-z_]*)\}", lambda m: reference_sql(m.group(1)), text)
 
 
 def available() -> list[str]:

@@ -1,0 +1,15 @@
+-- The city mart read by a non-exempt role: its seven tagged columns show -1.
+WITH c AS (
+{city_mart}
+)
+SELECT city_id, city_name, month, month_name, start_of_month, total_trips,
+       CAST(-1 AS BIGINT) AS total_revenue, total_distance_km,
+       avg_passenger_rating, avg_driver_rating, distance_km_new, distance_km_repeated,
+       CAST(-1 AS BIGINT) AS revenue_new, CAST(-1 AS BIGINT) AS revenue_repeated,
+       trips_new, trips_repeated,
+       CAST(-1 AS BIGINT) AS revenue_weekday, CAST(-1 AS BIGINT) AS revenue_weekend,
+       trips_weekday, trips_weekend, day_type, new_passengers, repeat_passengers, total_passengers,
+       total_target_trips, target_new_passengers,
+       CAST(-1 AS DOUBLE) AS avg_fare_per_km_new, CAST(-1 AS DOUBLE) AS avg_fare_per_km_repeat,
+       trips_bucket, repeat_passenger_count, bucket_share
+FROM c

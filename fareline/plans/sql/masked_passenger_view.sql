@@ -1,0 +1,10 @@
+-- The passenger mart read by a non-exempt role: its seven tagged columns show -1.
+WITH p AS (
+{passenger_mart}
+)
+SELECT city_id, city_name, month_key, month_name, start_of_month,
+       CAST(-1 AS BIGINT) AS total_passengers, new_passengers, repeat_passengers, repeat_passenger_rate,
+       CAST(-1 AS DOUBLE) AS avg_passenger_rating, CAST(-1 AS DOUBLE) AS avg_driver_rating,
+       CAST(-1 AS DOUBLE) AS target_avg_passenger_rating, CAST(-1 AS BIGINT) AS target_new_passengers,
+       CAST(-1 AS BIGINT) AS new_pax_target_delta, CAST(-1 AS DOUBLE) AS new_pax_target_attainment
+FROM p

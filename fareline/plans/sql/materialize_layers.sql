@@ -1,0 +1,24 @@
+-- Row counts of every table a full refresh stores.
+SELECT 'silver' AS layer, 'fact_trips' AS table_name, CAST(count(*) AS BIGINT) AS row_count FROM fact_trips
+UNION ALL
+SELECT 'silver' AS layer, 'dim_date' AS table_name, CAST(count(*) AS BIGINT) AS row_count FROM dim_date
+UNION ALL
+SELECT 'silver' AS layer, 'dim_city' AS table_name, CAST(count(*) AS BIGINT) AS row_count FROM dim_city
+UNION ALL
+SELECT 'silver' AS layer, 'fact_passenger_summary' AS table_name, CAST(count(*) AS BIGINT) AS row_count FROM fact_passenger_summary
+UNION ALL
+SELECT 'silver' AS layer, 'dim_repeat_trip_distribution' AS table_name, CAST(count(*) AS BIGINT) AS row_count FROM dim_repeat_trip_distribution
+UNION ALL
+SELECT 'silver' AS layer, 'monthly_target_trips' AS table_name, CAST(count(*) AS BIGINT) AS row_count FROM monthly_target_trips
+UNION ALL
+SELECT 'silver' AS layer, 'monthly_target_new_passengers' AS table_name, CAST(count(*) AS BIGINT) AS row_count FROM monthly_target_new_passengers
+UNION ALL
+SELECT 'silver' AS layer, 'city_target_passenger_rating' AS table_name, CAST(count(*) AS BIGINT) AS row_count FROM city_target_passenger_rating
+UNION ALL
+SELECT 'gold', 'executive_mart', CAST(count(*) AS BIGINT) FROM ({executive_mart})
+UNION ALL
+SELECT 'gold', 'city_mart', CAST(count(*) AS BIGINT) FROM ({city_mart})
+UNION ALL
+SELECT 'gold', 'passenger_mart', CAST(count(*) AS BIGINT) FROM ({passenger_mart})
+UNION ALL
+SELECT 'gold', 'passenger_mart_corrected', CAST(count(*) AS BIGINT) FROM ({passenger_mart_corrected})

@@ -1,0 +1,7 @@
+-- Running trip totals once the whole trip table has streamed in.
+WITH e AS (
+{executive_mart}
+)
+SELECT city_id, city_name, month, month_name, start_of_month, day_type,
+       total_trips, total_revenue, total_distance_km, avg_passenger_rating, avg_driver_rating
+FROM e
