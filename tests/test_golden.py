@@ -23,6 +23,10 @@ def lineage(rows, name="f.csv"):
 
 @pytest.fixture(scope="module")
 def tables(spark):
+    return golden_frames(spark)
+
+
+def golden_frames(spark):
     s = BRONZE_SCHEMAS
     data = {
         "dim_city": lineage([("A", "Alpha"), ("B", "Beta")]),
