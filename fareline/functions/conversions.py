@@ -94,3 +94,8 @@ def glob_match(name: str | Column, pattern: str | Column) -> Column:
     rx = F.regexp_replace(rx, r"\?", r"\\E[^/]\\Q")
     rx = F.concat(F.lit("^"), rx, F.lit("$"))
     return F.regexp_like(col_(name), rx)
+
+
+def ntz_literal(value) -> Column:
+    """A wall-clock timestamp literal, independent of any time zone setting."""
+    return F.lit(value.isoformat(sep=" ")).cast("timestamp_ntz")

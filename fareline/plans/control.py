@@ -20,6 +20,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from fareline.functions.conversions import ntz_literal
 from fareline.schemas import CONTROL_AUDIT_COLUMNS, FILE_CONTROL_SCHEMA, TABLE_REGISTRY_SCHEMA
 from fareline.warehouse import Warehouse
 
@@ -32,8 +33,8 @@ def register_control_rows(wh: Warehouse, new_rows: DataFrame, user: str, now: dt
     defaults = {
         "created_by": F.lit(user),
         "updated_by": F.lit(user),
-        "created_at": F.lit(now).cast("timestamp_ntz"),
-        "updated_at": F.lit(now).cast("timestamp_ntz"),
+        "created_at": ntz_literal(now),
+        "updated_at": ntz_literal(now),
     }
     cols = []
     for f in FILE_CONTROL_SCHEMA.fields:

@@ -30,6 +30,7 @@ from pyspark.sql.types import StringType, StructField, StructType
 
 from fareline import fs
 from fareline.functions import glob_match, is_true_text
+from fareline.functions.conversions import ntz_literal
 from fareline.schemas import (
     BRONZE_TABLES,
     LINEAGE_COLUMNS,
@@ -135,7 +136,7 @@ def load_files(
     table = control_row["bronze_table_name"].lower()
     schema = bronze_schema(table)
     data_cols = [f for f in schema.fields if f.name not in LINEAGE_COLUMNS]
-    when_loaded = F.lit(run_time).cast("timestamp_ntz")
+    when_loaded = ntz_literal(run_time)
 
     lines = read_stage_lines(spark, wh.stage_root, files)
     parsed = parse_lines(lines, control_row["file_format_type"], data_cols).checkpoint()
