@@ -24,12 +24,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fareline import fs
+from fareline.operators.rollups import daily_trip_rollup
 from fareline.plans import marts
 from fareline.schemas import BRONZE_SCHEMAS, BRONZE_TABLES, SILVER_COLUMNS
 from fareline.warehouse import KEY_COLUMN, Warehouse, file_key
 
 GOLD_PARTITION = "start_of_month"
 GOLD_TABLES = ("executive_mart", "city_mart", "passenger_mart", "passenger_mart_corrected")
+DAILY = "trip_daily_rollup"
 
 
 def _union_all(frames: list[DataFrame]) -> DataFrame:
@@ -103,6 +105,7 @@ def compute_executive(tables: dict[str, DataFrame], dates: DataFrame | None = No
         tables["fact_passenger_summary"],
         tables["monthly_target_trips"],
         tables["monthly_target_new_passengers"],
+        daily=tables.get(DAILY),
     )
 
 
@@ -118,6 +121,7 @@ def compute_passenger(
         tables["monthly_target_trips"],
         tables["city_target_passenger_rating"],
         corrected=corrected,
+        daily=tables.get(DAILY),
     )
 
 
@@ -138,8 +142,17 @@ def read_mart(wh: Warehouse, name: str) -> DataFrame:
     return wh.read_stored("gold", name, marts.MART_COLUMNS[name])
 
 
+def with_daily_rollup(tables: dict[str, DataFrame]) -> dict[str, DataFrame]:
+    """Adds the per-day trip rollup, computed once and checkpointed, so the
+    marts built from it scan the trip table a single time."""
+    out = dict(tables)
+    out[DAILY] = daily_trip_rollup(tables["fact_trips"]).checkpoint()
+    return out
+
+
 def build_gold(wh: Warehouse, tables: dict[str, DataFrame]) -> dict[str, DataFrame]:
     """Stores the four marts in dependency order and returns them as stored."""
+    tables = with_daily_rollup(tables)
     out = {"executive_mart": store_mart(wh, "executive_mart", compute_executive(tables))}
     city = marts.city_mart(out["executive_mart"], tables["dim_repeat_trip_distribution"])
     out["city_mart"] = store_mart(wh, "city_mart", city)
@@ -181,6 +194,7 @@ def refresh_gold_months(wh: Warehouse, months: list) -> None:
     tables["fact_trips"] = tables["fact_trips"].where(
         F.col("date").between(F.lit(lo), F.last_day(F.lit(hi)))
     )
+    tables = with_daily_rollup(tables)
 
     def replace(name: str, df: DataFrame) -> None:
         slices = df.checkpoint()
