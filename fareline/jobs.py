@@ -68,6 +68,11 @@ def monthly_trip_attainment(spark: SparkSession, tables_dir: str) -> DataFrame:
     return marts.monthly_trip_attainment(layers.compute_executive(bronze_tables(spark, tables_dir)))
 
 
+def city_month_trend(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Month-over-month change of trips, revenue and fare per km per city."""
+    return marts.city_month_trend(layers.compute_executive(bronze_tables(spark, tables_dir)))
+
+
 # ---- masked reads ----------------------------------------------------------------
 
 

@@ -1,0 +1,23 @@
+-- Month-over-month change per city, day-type rows combined.
+WITH e AS (
+{executive_mart}
+), m AS (
+    SELECT city_id, city_name, month, min(start_of_month) AS start_of_month,
+           CAST(sum(total_trips) AS BIGINT) AS total_trips,
+           CAST(sum(total_revenue) AS BIGINT) AS total_revenue,
+           CAST(sum(total_revenue) AS DOUBLE) / NULLIF(sum(total_distance_km), 0) AS fare_per_km
+    FROM e GROUP BY city_id, city_name, month
+), w AS (
+    SELECT *,
+           lag(month) OVER p AS prev_month, lag(total_trips) OVER p AS prev_trips,
+           lag(total_revenue) OVER p AS prev_revenue, lag(fare_per_km) OVER p AS prev_fare_per_km
+    FROM m
+    WINDOW p AS (PARTITION BY city_id, city_name ORDER BY start_of_month)
+)
+SELECT city_id, city_name, month, start_of_month, total_trips, total_revenue, fare_per_km, prev_month,
+       total_trips - prev_trips AS trips_change,
+       CAST(total_trips - prev_trips AS DOUBLE) / NULLIF(prev_trips, 0) AS trips_change_rate,
+       total_revenue - prev_revenue AS revenue_change,
+       CAST(total_revenue - prev_revenue AS DOUBLE) / NULLIF(prev_revenue, 0) AS revenue_change_rate,
+       fare_per_km - prev_fare_per_km AS fare_per_km_change
+FROM w

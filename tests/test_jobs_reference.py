@@ -27,6 +27,7 @@ JOBS = [
     "conflicting_city_names",
     "invalid_text_values",
     "target_coverage",
+    "city_month_trend",
 ]
 
 
