@@ -204,7 +204,11 @@ def file_keys(paths: list[str]) -> list[str]:
 def plan_loads(wh: Warehouse, metadata_ids: list[int] | None = None) -> list[tuple[Row, list[str]]]:
     """The control rows with files to load now, each with its file list."""
     control = wh.read("audit", "file_control")
-    found = discover_files(control, list_stage(wh.spark, wh.stage_root), loaded_files(wh))
+    folders = sorted(
+        {r[0] for r in active_control_rows(control).select(_folder(F.col("file_path"))).distinct().collect()}
+    )
+    listing = list_stage(wh.spark, wh.stage_root, folders)
+    found = discover_files(control, listing, loaded_files(wh))
     if metadata_ids is not None:
         found = found.where(F.col("metadata_id").isin(list(metadata_ids)))
     by_row: dict[int, list[str]] = {}

@@ -17,6 +17,8 @@ from pyspark.sql.types import StringType, StructField, StructType, TimestampNTZT
 
 from fareline import fs
 
+MAX_BROADCAST_SPLITS = 100_000
+
 LISTING_SCHEMA = StructType(
     [StructField("file_path", StringType()), StructField("landed_at", TimestampNTZType())]
 )
@@ -30,18 +32,21 @@ def stage_prefix(spark: SparkSession, stage_root: str) -> str:
     return fs.qualified(spark, stage_root).rstrip("/") + "/"
 
 
-def list_stage(spark: SparkSession, stage_root: str) -> DataFrame:
-    """``(file_path, landed_at)`` for every file under the stage, with paths
-    relative to the stage root."""
-    if not fs.has_data_files(spark, stage_root):
+def list_stage(spark: SparkSession, stage_root: str, folders: list[str] | None = None) -> DataFrame:
+    """``(file_path, landed_at)`` for every file under the stage (or under the
+    given sub-folders only), with paths relative to the stage root."""
+    roots = [stage_root] if folders is None else [f"{stage_root}/{f}".rstrip("/") for f in folders]
+    roots = [r for r in roots if fs.has_data_files(spark, r)]
+    if not roots:
         return spark.createDataFrame([], LISTING_SCHEMA)
     prefix = stage_prefix(spark, stage_root)
     tz = spark.conf.get("spark.sql.session.timeZone")
     listing = (
         spark.read.format("binaryFile")
         .option("recursiveFileLookup", "true")
-        .load(stage_root)
+        .load([fs.escape_glob(r) for r in roots])
         .select("path", "modificationTime")
+        .distinct()
     )
     return listing.select(
         _relative(F.col("path"), prefix).alias("file_path"),
@@ -76,6 +81,11 @@ def read_stage_lines(spark: SparkSession, stage_root: str, files: list[str]) ->
         Window.unboundedPreceding, -1
     )
     splits = splits.withColumn("offset", F.coalesce(F.sum("lines").over(before), F.lit(0)))
+    # One row per input split: at most (files + scan partitions) rows, known
+    # before anything runs. Broadcast it when that bound is small, so the lines
+    # are numbered where they were read; beyond it, a shuffle join.
+    if len(files) + raw.rdd.getNumPartitions() <= MAX_BROADCAST_SPLITS:
+        splits = F.broadcast(splits)
     return raw.join(splits, ["qualified_path", "split_start"]).select(
         _relative(F.col("qualified_path"), prefix).alias("file_path"),
         (F.col("offset") + F.col("row_id") - F.col("first_id") + 1).alias("line_no"),
