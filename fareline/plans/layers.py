@@ -66,7 +66,8 @@ def refresh_silver(wh: Warehouse, tables: tuple[str, ...] = BRONZE_TABLES) -> Da
         if t == "fact_trips":
             src = wh.read_with_source("bronze", t)
             positional_copy(src.drop("source_path"), cols, t)
-            wh.overwrite("silver", t, silver_trip_rows(src), partition_by=[KEY_COLUMN])
+            renamed = src.toDF(*cols, "source_path")
+            wh.overwrite("silver", t, silver_trip_rows(renamed), partition_by=[KEY_COLUMN])
         else:
             data = positional_copy(wh.read("bronze", t), cols, t)
             wh.overwrite("silver", t, data)
