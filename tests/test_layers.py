@@ -131,3 +131,15 @@ def test_control_rows_get_fresh_ids_and_audit_defaults(spark, folder):
     explicit = new.withColumn("created_by", F.lit(None).cast("string"))
     with pytest.raises(Exception):
         control.register_control_rows(wh, explicit, "ops", now)
+
+
+def test_streaming_totals_resume_from_checkpoint(spark, folder, tables):
+    wh = Warehouse.over_tables(spark, folder, "t")
+    ckpt = wh.checkpoint_path("totals")
+    totals_stream.run_trip_totals_stream(wh, checkpoint=ckpt)
+    wh.append_keyed("bronze", "fact_trips", new_trips(spark).withColumn(KEY_COLUMN, F.lit("late")))
+    out = rows(totals_stream.run_trip_totals_stream(wh, checkpoint=ckpt))
+    full = dict(tables)
+    full["fact_trips"] = tables["fact_trips"].unionByName(new_trips(spark))
+    assert out == rows(layers.compute_executive(full).select(*totals_stream.TOTALS_COLUMNS))
+    assert rows(totals_stream.run_trip_totals_stream(wh, checkpoint=ckpt)) == out
