@@ -124,22 +124,17 @@ def _status(row_count, error_count) -> F.Column:
     )
 
 
-def load_files(
-    wh: Warehouse,
-    control_row: Row,
-    files: list[str],
-    run_time: dt.datetime,
-    user: str,
-) -> LoadResult:
-    """Parses and stores the given stage files for one control row."""
+def _store_rows(
+    wh: Warehouse, control_row: Row, files: list[str], lines: DataFrame, run_time: dt.datetime, user: str
+) -> DataFrame:
+    """Parses one control row's numbered lines, appends the good rows to
+    bronze and returns the (unwritten) load-log rows of its files."""
     spark = wh.spark
     table = control_row["bronze_table_name"].lower()
     schema = bronze_schema(table)
     data_cols = [f for f in schema.fields if f.name not in LINEAGE_COLUMNS]
     when_loaded = ntz_literal(run_time)
-
-    lines = read_stage_lines(spark, wh.stage_root, files)
-    parsed = parse_lines(lines, control_row["file_format_type"], data_cols).checkpoint()
+    parsed = parse_lines(lines, control_row["file_format_type"], data_cols)
 
     good = parsed.where(~F.col("is_header") & F.col("error").isNull())
     lineage = []
@@ -152,8 +147,7 @@ def load_files(
     rows = good.select(*[f.name for f in data_cols], *lineage, file_key(F.col("file_path")).alias(KEY_COLUMN))
     wh.append_keyed("bronze", table, rows)
 
-    data = parsed.where(~F.col("is_header"))
-    stats = data.groupBy("file_path").agg(
+    stats = parsed.where(~F.col("is_header")).groupBy("file_path").agg(
         F.count(F.lit(1)).alias("row_parsed"),
         F.count_if(F.col("error").isNull()).alias("row_count"),
         F.min(
@@ -166,7 +160,7 @@ def load_files(
     listed = spark.createDataFrame([(f,) for f in files], StructType([StructField("file_path", StringType())]))
     row_count = F.coalesce("row_count", F.lit(0)).cast("bigint")
     row_parsed = F.coalesce("row_parsed", F.lit(0)).cast("bigint")
-    log = listed.join(stats, "file_path", "left").select(
+    return listed.join(stats, "file_path", "left").select(
         F.lit(BRONZE_SCHEMA_NAME).alias("target_schema_name"),
         F.col("file_path").alias("file_name"),
         F.lit(control_row["bronze_table_name"]).alias("target_table_name"),
@@ -181,19 +175,62 @@ def load_files(
         F.lit(user).alias("created_by"),
         file_key(F.concat_ws("|", F.lit(table), F.col("file_path"))).alias(KEY_COLUMN),
     )
-    wh.append_keyed("audit", "load_log", log)
 
-    stored = spark.read.schema(schema).option("recursiveFileLookup", "true")
+
+def _result(wh: Warehouse, control_row: Row, files: list[str]) -> LoadResult:
+    """What a control row's load stored, read back from its partitions."""
+    spark = wh.spark
+    table = control_row["bronze_table_name"].lower()
+    schema = bronze_schema(table)
     paths = wh.keyed_paths("bronze", table, file_keys(files))
-    appended = stored.parquet(*paths) if paths else spark.createDataFrame([], schema)
-    log_keys = file_keys([f"{table}|{f}" for f in files])
-    log_paths = wh.keyed_paths("audit", "load_log", log_keys)
-    stored_log = (
+    rows = (
+        spark.read.schema(schema).option("recursiveFileLookup", "true").parquet(*paths)
+        if paths
+        else spark.createDataFrame([], schema)
+    )
+    log_paths = wh.keyed_paths("audit", "load_log", file_keys([f"{table}|{f}" for f in files]))
+    log = (
         spark.read.schema(LOAD_LOG_SCHEMA).option("recursiveFileLookup", "true").parquet(*log_paths)
         if log_paths
         else spark.createDataFrame([], LOAD_LOG_SCHEMA)
     )
-    return LoadResult(int(control_row["metadata_id"]), table, list(files), appended, stored_log)
+    return LoadResult(int(control_row["metadata_id"]), table, list(files), rows, log)
+
+
+def load_batch(
+    wh: Warehouse, plan: list[tuple[Row, list[str]]], run_time: dt.datetime, user: str
+) -> list[LoadResult]:
+    """Loads several control rows' files in one pass.
+
+    Every file is read and numbered once (one scan, checkpointed so the
+    numbering is fixed), each control row's rows are parsed from that and
+    appended to its bronze table, and the load log of all files is written
+    last, in one write.
+    """
+    if not plan:
+        return []
+    all_files = sorted({f for _, files in plan for f in files})
+    lines = read_stage_lines(wh.spark, wh.stage_root, all_files).checkpoint()
+    logs = []
+    for row, files in plan:
+        mine = lines.where(F.col("file_path").isin(files))
+        logs.append(_store_rows(wh, row, files, mine, run_time, user))
+    log = logs[0]
+    for other in logs[1:]:
+        log = log.unionByName(other)
+    wh.append_keyed("audit", "load_log", log)
+    return [_result(wh, row, files) for row, files in plan]
+
+
+def load_files(
+    wh: Warehouse,
+    control_row: Row,
+    files: list[str],
+    run_time: dt.datetime,
+    user: str,
+) -> LoadResult:
+    """Parses and stores the given stage files for one control row."""
+    return load_batch(wh, [(control_row, list(files))], run_time, user)[0]
 
 
 def file_keys(paths: list[str]) -> list[str]:
@@ -227,7 +264,7 @@ def run_loads(
     metadata_ids: list[int] | None = None,
 ) -> list[LoadResult]:
     """Loads every discovered file of the chosen (default: all active) control rows."""
-    return [load_files(wh, row, files, run_time, user) for row, files in plan_loads(wh, metadata_ids)]
+    return load_batch(wh, plan_loads(wh, metadata_ids), run_time, user)
 
 
 def archive_processed(wh: Warehouse, results: list[LoadResult]) -> DataFrame:
