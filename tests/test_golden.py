@@ -1,5 +1,7 @@
 """Hand-worked rows: the marts, the quality rules and the masks on seven trips.
 
+The rows are made up for the tests; every expected value was worked by hand.
+
 Every month is January 2024. Trip t6 names a city with no city row and t7 a
 date with no calendar row, so the marts drop both.
 """
