@@ -68,7 +68,7 @@ def column_tags(df: DataFrame) -> list[tuple[str, str, str]]:
 def is_exempt(role: str | None) -> bool:
     """Exemption tests the current role's own name, ignoring case; inherited
     roles do not count, and a missing role is not exempt."""
-    return role is not None and role.strip().upper() in EXEMPT_ROLES
+    return role is not None and role.upper() in EXEMPT_ROLES
 
 
 def masked_view(df: DataFrame, role: str | None) -> DataFrame:

@@ -163,7 +163,7 @@ def test_quality_rejects_unknown_names_and_handles_empty(spark, tables):
     assert [(r.check_type, r.observed, r.passed) for r in suite_only] == [("suite", 0, True)]
 
 
-@pytest.mark.parametrize("role", ["ANALYST_READ", None, "analyst", "SYSADMIN"])
+@pytest.mark.parametrize("role", ["ANALYST_READ", None, "analyst", "SYSADMIN", " ACCOUNTADMIN"])
 def test_numeric_mask_for_non_exempt_roles(tables, role):
     df = executive(tables)
     masked = masking.masked_view(df, role)
@@ -174,7 +174,7 @@ def test_numeric_mask_for_non_exempt_roles(tables, role):
         assert r["total_trips"] > 0
 
 
-@pytest.mark.parametrize("role", ["MASKING_ADMIN", "accountadmin", " AccountAdmin "])
+@pytest.mark.parametrize("role", ["MASKING_ADMIN", "accountadmin", "AccountAdmin"])
 def test_exempt_roles_see_true_values(tables, role):
     df = executive(tables)
     assert sorted(map(tuple, masking.masked_view(df, role).collect())) == sorted(map(tuple, df.collect()))
