@@ -197,16 +197,17 @@ def refresh_gold_months(wh: Warehouse, months: list) -> None:
     )
     tables = with_daily_rollup(tables)
 
-    def replace(name: str, df: DataFrame) -> None:
+    def replace(name: str, df: DataFrame) -> DataFrame:
         slices = df.checkpoint()
         written = {r[0] for r in slices.select(GOLD_PARTITION).distinct().collect()}
         wh.replace_partitions("gold", name, _gold_layout(slices), [GOLD_PARTITION])
         for m in months:
             if m not in written:
                 wh.drop_partition("gold", name, GOLD_PARTITION, m.isoformat())
+        return slices
 
-    replace("executive_mart", compute_executive(tables, dates))
-    executive = read_mart(wh, "executive_mart").where(F.col(GOLD_PARTITION).isin(months))
+    # The city slices are built from the executive slices exactly as stored.
+    executive = replace("executive_mart", compute_executive(tables, dates))
     replace("city_mart", marts.city_mart(executive, tables["dim_repeat_trip_distribution"]))
     replace("passenger_mart", compute_passenger(tables, False, dates))
     replace("passenger_mart_corrected", compute_passenger(tables, True, dates))

@@ -143,3 +143,16 @@ def test_streaming_totals_resume_from_checkpoint(spark, folder, tables):
     full["fact_trips"] = tables["fact_trips"].unionByName(new_trips(spark))
     assert out == rows(layers.compute_executive(full).select(*totals_stream.TOTALS_COLUMNS))
     assert rows(totals_stream.run_trip_totals_stream(wh, checkpoint=ckpt)) == out
+
+
+def test_month_slice_left_empty_is_removed(spark, folder, tables):
+    wh = Warehouse.over_tables(spark, folder, "t")
+    layers.materialize_layers(wh).collect()
+    assert layers.gold_partitions(wh, "executive_mart") == ["2024-01-01"]
+    # Silver trips lose every January trip (as after a correction upstream).
+    kept = wh.read("silver", "fact_trips").where(F.col("date") >= D(2024, 2, 1)).collect()
+    wh.overwrite("silver", "fact_trips", spark.createDataFrame(kept, BRONZE_SCHEMAS["fact_trips"]))
+    layers.refresh_gold_months(wh, [D(2024, 1, 1)])
+    assert layers.gold_partitions(wh, "executive_mart") == []
+    assert layers.gold_partitions(wh, "city_mart") == []
+    assert layers.read_mart(wh, "passenger_mart").count() == 2
