@@ -30,7 +30,7 @@ def test_invalid_text_values(spark):
             ("2025-12-01", "MX01", "2.5"),
         ]),
         "city_target_passenger_rating": frame(spark, "city_target_passenger_rating", [
-            ("MX01", "7.75"), ("MX02", "7."), ("MX03", "Caf\u00e9"), ("MX03", "Cafe\u0301"), ("MX04", "8.10"), ("MX05", None),
+            ("MX01", "7.75"), ("MX02", "7."), ("MX03", ".5"), ("MX04", "8.10"), ("MX05", None),
         ]),
     }
     got = {(r.table_name, r.file_row_num, r.column_name): (r.value, r.issue)
@@ -80,7 +80,7 @@ def test_duplicates_and_conflicting_names(spark):
     assert got == {"a": (2, 1, False), "b": (3, 2, True)}
     cities = frame(spark, "dim_city", [
         ("MX02", "Vessany Bay"), ("MX02", "VESSANY BAY"), ("MX02", "Vessany Bay "), ("MX02", None),
-        ("MX03", "Café"), ("MX03", "Café"), ("MX04", "One"), ("MX04", "One"), (None, "x"), (None, "y"),
+        ("MX03", "Caf\u00e9"), ("MX03", "Cafe\u0301"), ("MX04", "One"), ("MX04", "One"), (None, "x"), (None, "y"),
     ])
     got = {r.city_id: (r.row_count, r.names) for r in diagnostics.conflicting_city_names(cities).collect()}
     assert got == {
