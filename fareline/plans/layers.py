@@ -151,9 +151,55 @@ def with_daily_rollup(tables: dict[str, DataFrame]) -> dict[str, DataFrame]:
     return out
 
 
+# The per-day trip rollup kept beside gold: sums and counts per (date, city),
+# partitioned by calendar month of the date. Every mart reads trips only
+# through it, and it is additive, so new trips are merged into the months they
+# touch without rescanning the trip table.
+ROLLUP_PARTITION = "rollup_month"
+ROLLUP_MEASURES = (
+    "trips", "revenue", "distance", "passenger_rating_sum", "passenger_rating_n",
+    "driver_rating_sum", "driver_rating_n", "distance_new", "distance_repeated",
+    "revenue_new", "revenue_repeated", "trips_new", "trips_repeated",
+)
+
+
+def _rollup_layout(daily: DataFrame) -> DataFrame:
+    keyed = daily.withColumn(ROLLUP_PARTITION, F.trunc("date", "month"))
+    return keyed.repartition(ROLLUP_PARTITION)
+
+
+def store_trip_rollup(wh: Warehouse, trips: DataFrame) -> DataFrame:
+    """Stores the per-day rollup of ``trips`` in full; returns it as stored."""
+    wh.overwrite("gold", DAILY, _rollup_layout(daily_trip_rollup(trips)), partition_by=[ROLLUP_PARTITION])
+    return read_trip_rollup(wh)
+
+
+def read_trip_rollup(wh: Warehouse) -> DataFrame:
+    return wh.read_stored("gold", DAILY)
+
+
+def merge_trip_rollup(wh: Warehouse, new_trips: DataFrame) -> None:
+    """Adds the rollup of ``new_trips`` to the stored rollup, replacing only
+    the month partitions their dates fall in."""
+    new = daily_trip_rollup(new_trips)
+    months = [r[0] for r in new.select(F.trunc("date", "month")).distinct().collect()]
+    if not months:
+        return
+    old = read_trip_rollup(wh).where(F.col(ROLLUP_PARTITION).isin(months)).drop(ROLLUP_PARTITION)
+    merged = (
+        old.unionByName(new)
+        .groupBy("date", "city_id")
+        .agg(*[F.sum(c).alias(c) for c in ROLLUP_MEASURES])
+        .checkpoint()
+    )
+    wh.replace_partitions("gold", DAILY, _rollup_layout(merged), [ROLLUP_PARTITION])
+
+
 def build_gold(wh: Warehouse, tables: dict[str, DataFrame]) -> dict[str, DataFrame]:
-    """Stores the four marts in dependency order and returns them as stored."""
-    tables = with_daily_rollup(tables)
+    """Stores the trip rollup, then the four marts in dependency order, and
+    returns the marts as stored."""
+    tables = dict(tables)
+    tables[DAILY] = store_trip_rollup(wh, tables["fact_trips"])
     out = {"executive_mart": store_mart(wh, "executive_mart", compute_executive(tables))}
     city = marts.city_mart(out["executive_mart"], tables["dim_repeat_trip_distribution"])
     out["city_mart"] = store_mart(wh, "city_mart", city)
@@ -182,20 +228,41 @@ def changed_months(new_trips: DataFrame, dates: DataFrame) -> DataFrame:
     )
 
 
+def rebuild_trip_rollup(wh: Warehouse, months: list) -> None:
+    """Recomputes the stored rollup for the dates of the given calendar months
+    from silver trips (after a correction that changed or removed trips);
+    rollup partitions left empty are removed."""
+    dates = wh.read("silver", "dim_date").where(F.col(GOLD_PARTITION).isin(months)).select("date")
+    trips = wh.read("silver", "fact_trips").join(dates, "date", "left_semi")
+    fresh = daily_trip_rollup(trips).checkpoint()
+    parts = {r[0] for r in dates.select(F.trunc("date", "month")).distinct().collect()}
+    kept = read_trip_rollup(wh).where(F.col(ROLLUP_PARTITION).isin(sorted(parts))).join(
+        dates, "date", "left_anti"
+    ).drop(ROLLUP_PARTITION)
+    merged = kept.unionByName(fresh).checkpoint()
+    written = {r[0] for r in merged.select(F.trunc("date", "month")).distinct().collect()}
+    wh.replace_partitions("gold", DAILY, _rollup_layout(merged), [ROLLUP_PARTITION])
+    for p in parts - written:
+        wh.drop_partition("gold", DAILY, ROLLUP_PARTITION, p.isoformat())
+
+
 def refresh_gold_months(wh: Warehouse, months: list) -> None:
-    """Recomputes the given month slices of every stored mart from silver and
-    replaces just those partitions; a slice left empty is removed."""
+    """Recomputes the given month slices of every stored mart from the stored
+    trip rollup and the silver tables, and replaces just those partitions; a
+    slice left empty is removed."""
     if not months:
         return
-    tables = silver_inputs(wh)
-    lo, hi = min(months), max(months)
+    tables = dict(silver_inputs(wh))
     dates = tables["dim_date"].where(F.col(GOLD_PARTITION).isin(months))
-    # A date range lets the trip scan skip row groups outside the months.
-    tables = dict(tables)
-    tables["fact_trips"] = tables["fact_trips"].where(
-        F.col("date").between(F.lit(lo), F.last_day(F.lit(hi)))
+    # Exact date bounds of those calendar months prune the rollup partitions.
+    lo, hi = dates.agg(F.min("date"), F.max("date")).collect()[0]
+    if lo is None:
+        return
+    tables[DAILY] = (
+        read_trip_rollup(wh)
+        .where(F.col(ROLLUP_PARTITION).between(F.trunc(F.lit(lo), "month"), F.trunc(F.lit(hi), "month")))
+        .where(F.col("date").between(F.lit(lo), F.lit(hi)))
     )
-    tables = with_daily_rollup(tables)
 
     def replace(name: str, df: DataFrame) -> DataFrame:
         slices = df.checkpoint()
@@ -229,6 +296,7 @@ def incremental_gold(wh: Warehouse, bronze_partitions: list[str]) -> DataFrame:
             .collect()
         ]
         append_silver_trips(wh, bronze_partitions)
+        merge_trip_rollup(wh, new_rows)
         refresh_gold_months(wh, sorted(months))
     return read_mart(wh, "executive_mart")
 

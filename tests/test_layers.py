@@ -152,6 +152,8 @@ def test_month_slice_left_empty_is_removed(spark, folder, tables):
     # Silver trips lose every January trip (as after a correction upstream).
     kept = wh.read("silver", "fact_trips").where(F.col("date") >= D(2024, 2, 1)).collect()
     wh.overwrite("silver", "fact_trips", spark.createDataFrame(kept, BRONZE_SCHEMAS["fact_trips"]))
+    layers.rebuild_trip_rollup(wh, [D(2024, 1, 1)])
+    assert layers.read_trip_rollup(wh).where(F.col("date") < D(2024, 2, 1)).count() == 0
     layers.refresh_gold_months(wh, [D(2024, 1, 1)])
     assert layers.gold_partitions(wh, "executive_mart") == []
     assert layers.gold_partitions(wh, "city_mart") == []
