@@ -297,3 +297,17 @@ def union_all(frames: list[DataFrame], schema) -> DataFrame:
     for f in frames[1:]:
         out = out.unionByName(f)
     return out
+
+
+def load_run_summary(log: DataFrame) -> DataFrame:
+    """One row per load run (load time) and target table from the load log:
+    files by status, rows loaded, lines parsed and lines rejected."""
+    return log.groupBy("last_load_time", "target_schema_name", "target_table_name").agg(
+        F.count(F.lit(1)).alias("files"),
+        F.count_if(F.col("status") == LOADED).alias("files_loaded"),
+        F.count_if(F.col("status") == PARTIALLY_LOADED).alias("files_partially_loaded"),
+        F.count_if(F.col("status") == LOAD_FAILED).alias("files_failed"),
+        F.sum("row_count").alias("rows_loaded"),
+        F.sum("row_parsed").alias("lines_parsed"),
+        F.sum("error_count").alias("lines_rejected"),
+    )
