@@ -58,8 +58,15 @@ def _folder(path_col) -> F.Column:
 
 
 def loaded_files(wh: Warehouse) -> DataFrame:
-    """``(table_name, file_path)`` of every file already loaded: paths in a
-    bronze table's lineage and files listed in the load log."""
+    """``(table_name, file_path)`` of every file already loaded: files the
+    load log lists, and paths in the lineage of the rows a table held before
+    this warehouse loaded anything (its attached rows).
+
+    Rows this loader appends are always logged after they are stored, so a
+    file whose rows were stored but whose log row is missing (a run that
+    stopped in between) counts as not loaded: the next run loads it again,
+    replacing its partition, and logs it.
+    """
     frames = [
         wh.read("audit", "load_log").select(
             F.lower("target_table_name").alias("table_name"), F.col("file_name").alias("file_path")
@@ -68,7 +75,9 @@ def loaded_files(wh: Warehouse) -> DataFrame:
     for t in BRONZE_TABLES:
         if has_lineage(t):
             frames.append(
-                wh.read("bronze", t).select(F.lit(t).alias("table_name"), F.col("source_file").alias("file_path"))
+                wh.read_attached("bronze", t).select(
+                    F.lit(t).alias("table_name"), F.col("source_file").alias("file_path")
+                )
             )
     out = frames[0]
     for f in frames[1:]:

@@ -149,6 +149,17 @@ class Warehouse:
             out = out.unionByName(p)
         return out
 
+    def read_attached(self, layer: str, name: str) -> DataFrame:
+        """Only the attached (pre-existing) rows of a table."""
+        schema = self.declared_schema(layer, name)
+        parts = [self.spark.read.schema(schema).parquet(p) for p in self.attached.get((layer, name), [])]
+        if not parts:
+            return self.spark.createDataFrame([], schema)
+        out = parts[0]
+        for p in parts[1:]:
+            out = out.unionByName(p)
+        return out
+
     def read_appended(self, layer: str, name: str) -> DataFrame:
         """Only the rows stored under the root (not the attached ones)."""
         schema = self.declared_schema(layer, name)

@@ -197,3 +197,18 @@ def test_replayed_load_replaces_its_rows(spark, wh):
     ingest.load_files(wh, ctl, ["trips/fact_trips_a.csv"], RUN, USER)
     assert wh.read("bronze", "fact_trips").count() == 3
     assert wh.read("audit", "load_log").count() == 1
+
+
+def test_rows_stored_without_a_log_row_are_reloaded_once(spark, wh):
+    write_file(wh.stage_root, "dim_city/dim_city_202512.csv", CITIES)
+    ctl = wh.read("audit", "file_control").where("metadata_id = 2").collect()[0]
+    lines = read_stage_lines(spark, wh.stage_root, ["dim_city/dim_city_202512.csv"])
+    # Rows stored, then the run stops before its log write.
+    ingest._store_rows(wh, ctl, ["dim_city/dim_city_202512.csv"], lines, RUN, USER).count()
+    assert wh.read("bronze", "dim_city").count() == 3 and wh.read("audit", "load_log").count() == 0
+    plan = ingest.plan_loads(wh)
+    assert [files for _, files in plan] == [["dim_city/dim_city_202512.csv"]]
+    ingest.run_loads(wh, RUN, USER)
+    assert wh.read("bronze", "dim_city").count() == 3
+    assert wh.read("audit", "load_log").count() == 1
+    assert ingest.plan_loads(wh) == []
