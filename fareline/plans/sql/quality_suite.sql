@@ -1,4 +1,4 @@
--- The bronze quality rules shipped with the package, and the overall verdict.
+-- The bronze quality rules shipped with the package, and the overall result.
 WITH checks AS (
 SELECT 'null' AS check_type, 'fact_trips' AS table_name, 'trip_id' AS column_name, CAST(count(*) - count(trip_id) AS BIGINT) AS observed, CAST(0 AS BIGINT) AS threshold FROM fact_trips
 UNION ALL
