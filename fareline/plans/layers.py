@@ -246,23 +246,34 @@ def rebuild_trip_rollup(wh: Warehouse, months: list) -> None:
         wh.drop_partition("gold", DAILY, ROLLUP_PARTITION, p.isoformat())
 
 
-def refresh_gold_months(wh: Warehouse, months: list) -> None:
-    """Recomputes the given month slices of every stored mart from the stored
-    trip rollup and the silver tables, and replaces just those partitions; a
-    slice left empty is removed."""
-    if not months:
-        return
+def month_inputs(wh: Warehouse, months: list):
+    """The silver tables, the trip rollup and the calendar restricted to the
+    given months: everything a month-slice refresh reads. Trips come only
+    through the rollup's month partitions, never from the trip table."""
     tables = dict(silver_inputs(wh))
     dates = tables["dim_date"].where(F.col(GOLD_PARTITION).isin(months))
     # Exact date bounds of those calendar months prune the rollup partitions.
     lo, hi = dates.agg(F.min("date"), F.max("date")).collect()[0]
     if lo is None:
-        return
+        return None
     tables[DAILY] = (
         read_trip_rollup(wh)
         .where(F.col(ROLLUP_PARTITION).between(F.trunc(F.lit(lo), "month"), F.trunc(F.lit(hi), "month")))
         .where(F.col("date").between(F.lit(lo), F.lit(hi)))
     )
+    return tables, dates
+
+
+def refresh_gold_months(wh: Warehouse, months: list) -> None:
+    """Recomputes the given month slices of every stored mart from the stored
+    trip rollup and the silver tables, and replaces just those partitions; a
+    slice left empty is removed."""
+    if not months:
+        return
+    inputs = month_inputs(wh, months)
+    if inputs is None:
+        return
+    tables, dates = inputs
 
     def replace(name: str, df: DataFrame) -> DataFrame:
         slices = df.checkpoint()

@@ -158,3 +158,13 @@ def test_month_slice_left_empty_is_removed(spark, folder, tables):
     assert layers.gold_partitions(wh, "executive_mart") == []
     assert layers.gold_partitions(wh, "city_mart") == []
     assert layers.read_mart(wh, "passenger_mart").count() == 2
+
+
+def test_month_refresh_reads_no_trip_table(spark, folder):
+    wh = Warehouse.over_tables(spark, folder, "t")
+    layers.materialize_layers(wh).collect()
+    tables, dates = layers.month_inputs(wh, [D(2024, 1, 1)])
+    for df in (layers.compute_executive(tables, dates), layers.compute_passenger(tables, True, dates)):
+        plan = df._jdf.queryExecution().executedPlan().toString()
+        assert "silver/fact_trips" not in plan and "fact_trips.parquet" not in plan
+        assert "trip_daily_rollup" in plan and "PartitionFilters: [isnotnull(rollup_month" in plan
