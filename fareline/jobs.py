@@ -53,18 +53,21 @@ def city_mart(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def passenger_mart(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stores the passenger mart as specified (calendar fan-out, first-day ratings) and returns it as stored."""
     wh = Warehouse.over_tables(spark, tables_dir, "passenger")
     df = layers.compute_passenger(bronze_tables(spark, tables_dir), corrected=False)
     return layers.store_mart(wh, "passenger_mart", df)
 
 
 def passenger_mart_corrected(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stores the corrected passenger mart and returns it as stored."""
     wh = Warehouse.over_tables(spark, tables_dir, "passenger-corrected")
     df = layers.compute_passenger(bronze_tables(spark, tables_dir), corrected=True)
     return layers.store_mart(wh, "passenger_mart_corrected", df)
 
 
 def monthly_trip_attainment(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Trips against the monthly trip target per city and month."""
     return marts.monthly_trip_attainment(layers.compute_executive(bronze_tables(spark, tables_dir)))
 
 
@@ -77,14 +80,17 @@ def city_month_trend(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def masked_executive_view(spark: SparkSession, tables_dir: str, role: str | None = ANALYST_ROLE) -> DataFrame:
+    """The stored executive mart read as ``role``."""
     return masking.masked_view(executive_mart(spark, tables_dir), role)
 
 
 def masked_city_view(spark: SparkSession, tables_dir: str, role: str | None = ANALYST_ROLE) -> DataFrame:
+    """The stored city mart read as ``role``."""
     return masking.masked_view(city_mart(spark, tables_dir), role)
 
 
 def masked_passenger_view(spark: SparkSession, tables_dir: str, role: str | None = ANALYST_ROLE) -> DataFrame:
+    """The stored passenger mart read as ``role``."""
     return masking.masked_view(passenger_mart(spark, tables_dir), role)
 
 
@@ -92,11 +98,13 @@ def masked_passenger_view(spark: SparkSession, tables_dir: str, role: str | None
 
 
 def refresh_silver(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rebuilds the eight silver tables in a fresh warehouse; one row count per table."""
     wh = Warehouse.over_tables(spark, tables_dir, "silver")
     return layers.refresh_silver(wh)
 
 
 def materialize_layers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Full refresh of silver and gold in a fresh warehouse; one row count per stored table."""
     wh = Warehouse.over_tables(spark, tables_dir, "materialize")
     return layers.materialize_layers(wh)
 
@@ -111,10 +119,12 @@ def quality_suite(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def bronze_column_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rows, NULLs and exact distinct values of every bronze column."""
     return quality.column_profile(bronze_tables(spark, tables_dir))
 
 
 def approx_column_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rows, NULLs and sketch-estimated distinct values of every bronze column."""
     return quality.column_profile(bronze_tables(spark, tables_dir), approximate=True)
 
 
@@ -122,23 +132,28 @@ def approx_column_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def trips_without_dimension(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Trips the star join drops for a missing calendar day or city."""
     t = bronze_tables(spark, tables_dir)
     return diagnostics.trips_without_dimension(t["fact_trips"], t["dim_date"], t["dim_city"])
 
 
 def duplicate_trip_ids(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Trip ids on more than one row, exact resends told from conflicting versions."""
     return diagnostics.duplicate_trip_ids(read_table(spark, tables_dir, "fact_trips"))
 
 
 def conflicting_city_names(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """City ids carrying more than one name."""
     return diagnostics.conflicting_city_names(read_table(spark, tables_dir, "dim_city"))
 
 
 def invalid_text_values(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Text values the marts convert that will not convert or join."""
     return diagnostics.invalid_text_values(bronze_tables(spark, tables_dir))
 
 
 def target_coverage(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Trip and target rows per city and month."""
     t = bronze_tables(spark, tables_dir)
     return diagnostics.target_coverage(
         t["fact_trips"], t["monthly_target_trips"], t["monthly_target_new_passengers"]
@@ -149,20 +164,24 @@ def target_coverage(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def role_closure(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Roles each principal holds directly or through the hierarchy, with path length."""
     return access.role_closure(read_table(spark, tables_dir, "grant_history"))
 
 
 def effective_privileges(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One row per principal, live object and privilege held."""
     return access.effective_privileges(
         read_table(spark, tables_dir, "grant_history"), read_table(spark, tables_dir, "catalog_objects")
     )
 
 
 def exempt_role_holders(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Users who can act as a masking-exempt role."""
     return access.exempt_role_holders(role_closure(spark, tables_dir))
 
 
 def gold_write_access(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Principals holding more than read access on gold objects."""
     return access.gold_write_access(effective_privileges(spark, tables_dir))
 
 
