@@ -137,3 +137,35 @@ def unpack40(packed: bytes) -> np.ndarray:
     out = np.zeros((len(packed) // 5, 8), dtype=np.uint8)
     out[:, :5] = np.frombuffer(packed, dtype=np.uint8).reshape(-1, 5)
     return out.view("<u8").reshape(-1)
+
+
+def low40(hashes: np.ndarray) -> np.ndarray:
+    """The low 40 bits of each hash as rows of five bytes."""
+    return np.ascontiguousarray(hashes, dtype="<u8").view(np.uint8).reshape(-1, 8)[:, :5]
+
+
+def bucket_rows(
+    hashes: np.ndarray, n_buckets: int, entries: dict[str, np.ndarray], owner: np.ndarray, owners: dict[str, np.ndarray]
+) -> Iterator[pa.RecordBatch]:
+    """Deals entries into one row per bucket.
+
+    ``entries`` are columns of one item per hash, ``owner`` gives each entry's
+    position in the ``owners`` columns. A row holds each column's items as
+    bytes, the owners that occur in it, and how many entries each has (``sizes``).
+    """
+    bucket = bucket_of(hashes, n_buckets)
+    order = np.argsort(bucket, kind="stable")
+    cuts = np.searchsorted(bucket[order], np.arange(n_buckets + 1))
+    for b in np.flatnonzero(np.diff(cuts)):
+        at = order[cuts[b] : cuts[b + 1]]
+        own, sizes = np.unique(owner[at], return_counts=True)
+        row = {name: column[at].tobytes() for name, column in entries.items()}
+        row |= {name: column[own].tobytes() for name, column in owners.items()}
+        row["sizes"] = sizes.astype("<i4").tobytes()
+        columns = [pa.array([b], pa.int32()), *(pa.array([x], pa.binary()) for x in row.values())]
+        yield pa.RecordBatch.from_arrays(columns, ["bucket", *row])
+
+
+def joined(rows, dtype: str) -> np.ndarray:
+    """One array from the byte values of a block column."""
+    return np.frombuffer(b"".join(rows), dtype)

@@ -2,9 +2,24 @@
 
 from __future__ import annotations
 
+import os
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from fareline.llm.decontamination import find_leaks
+from fareline.llm.packing import document_pieces, pack_sequences
+from fareline.llm.quality import score_quality, train
+from fareline.llm.repeats import remove_repeats
 from fareline.llm.shingle_join import similar_documents
+from fareline.llm.token_files import read_token_files, write_token_files
+from fareline.warehouse import work_root
+
+
+def byte_tokenizer() -> str:
+    """The byte-level BPE file in the folder that TOKENIZER_DIR names."""
+    return os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
 
 
 def _table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -14,3 +29,33 @@ def _table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
 def similar_document_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Groups of documents whose five-word shingles are at least 80 % alike."""
     return similar_documents(_table(spark, tables_dir, "documents"))
+
+
+def benchmark_leaks(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Benchmark items found in documents, with the best similarity of a window."""
+    return find_leaks(_table(spark, tables_dir, "documents"), _table(spark, tables_dir, "benchmark"))
+
+
+def token_file_digest(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Writes all documents to token files and reads back where each lies and its checksum."""
+    path = f"{work_root(spark).rstrip('/')}/fareline-llm/token-files-{uuid.uuid4().hex[:12]}"
+    write_token_files(_table(spark, tables_dir, "documents"), path, byte_tokenizer())
+    return read_token_files(spark, path).select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
+
+
+def text_without_repeats(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What 100-byte strings that occur earlier in the corpus take from each document."""
+    cut = remove_repeats(_table(spark, tables_dir, "documents").select("doc_id", "text"))
+    return cut.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def packed_sequences(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each document piece's place in training sequences of 1,024 tokens."""
+    return pack_sequences(document_pieces(_table(spark, tables_dir, "documents"), byte_tokenizer()))
+
+
+def quality_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Quality score of every document, from a network fitted on the labelled ones."""
+    docs = _table(spark, tables_dir, "documents")
+    net = train(docs, _table(spark, tables_dir, "labels"))
+    return score_quality(docs.select("doc_id", "text"), net).select("doc_id", "held_out", "score", "predicted")
