@@ -17,7 +17,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 
-SLICE_BYTES = 1 << 21
+SLICE_BYTES = 1 << 20
 WORD_BREAKS = (0x09, 0x0A, 0x0B, 0x0C, 0x0D, 0x20)
 
 _RANDOM = np.random.default_rng(20240229)
@@ -169,3 +169,13 @@ def bucket_rows(
 def joined(rows, dtype: str) -> np.ndarray:
     """One array from the byte values of a block column."""
     return np.frombuffer(b"".join(rows), dtype)
+
+
+def occurs_again(keys: np.ndarray) -> np.ndarray:
+    """Whether each key occurs more than once; takes less memory than sorting every column."""
+    ordered = np.sort(keys)
+    twice = np.unique(ordered[1:][ordered[1:] == ordered[:-1]])
+    del ordered
+    if not len(twice):
+        return np.zeros(len(keys), bool)
+    return twice[np.minimum(np.searchsorted(twice, keys), len(twice) - 1)] == keys

@@ -33,6 +33,7 @@ from fareline.llm.hashing import (
     bucket_of,
     distinct_per_text,
     mix,
+    occurs_again,
     pack40,
     shingle_hashes,
     slices,
@@ -44,8 +45,9 @@ from fareline.llm.tables import bucket_count, stored, text_bytes
 WIDTH = 5
 PERCENT = 80
 CHUNK = 256
-FLUSH_ENTRIES = 2_000_000
-BLOCK_SCHEMA = "bucket int, keys binary, sizes binary, nodes binary, bands binary, needs binary"
+FLUSH_ENTRIES = 1_000_000
+BUCKET_BYTES = 32 << 20
+BLOCK_SCHEMA = "bucket int, keys binary, sizes binary, nodes binary"
 
 
 def similar_documents(docs: DataFrame, width: int = WIDTH, percent: int = PERCENT) -> DataFrame:
@@ -59,24 +61,23 @@ def similar_documents(docs: DataFrame, width: int = WIDTH, percent: int = PERCEN
     """
     docs = docs.select("doc_id", "text")
     total = text_bytes(docs)
-    sets = stored(docs.mapInArrow(_describer(width), "doc_id long, n_shingles long, node long"), "sets")
+    described = "doc_id long, n_shingles long, node long, need_lower long, need_upper long"
+    sets = stored(docs.mapInArrow(_describer(width, percent), described), "sets")
 
+    signer = _text_signer(width, percent, bucket_count(total, BUCKET_BYTES))
     shared = _exchange(
-        docs.select("text").mapInArrow(_text_signer(width, percent, bucket_count(total)), BLOCK_SCHEMA),
-        _count_shared, "node long, band int, need long, shared long",
+        docs.select("text").mapInArrow(signer, BLOCK_SCHEMA), _count_shared, "node long, lower long, upper long"
     )
-    alive = (
-        shared.groupBy("node", "band").agg(F.sum("shared").alias("shared"), F.max("need").alias("need"))
-        .where("shared >= need").select("node").distinct()
+    shared = shared.groupBy("node").agg(F.sum("lower").alias("lower"), F.sum("upper").alias("upper"))
+    chosen = (
+        sets.join(shared, "node").where("lower >= need_lower or upper >= need_upper")
+        .groupBy("node").agg(F.min("doc_id").alias("doc_id")).select("doc_id")
     )
-    chosen = sets.join(alive, "node").groupBy("node").agg(F.min("doc_id").alias("doc_id")).select("doc_id")
     kept = docs.join(chosen, "doc_id", "left_semi").select("text")
-    kept = stored(
-        kept.mapInArrow(_set_writer(width), "node long, shingles binary").dropDuplicates(["node"]), "shingles"
-    )
+    kept = stored(kept.mapInArrow(_set_writer(width), "node long, shingles binary"), "shingles")
 
     kept_bytes = kept.agg(F.coalesce(F.sum(F.length("shingles")), F.lit(0))).first()[0]
-    signed = kept.mapInArrow(_set_signer(percent, bucket_count(kept_bytes)), BLOCK_SCHEMA)
+    signed = kept.mapInArrow(_set_signer(percent, bucket_count(kept_bytes, BUCKET_BYTES)), BLOCK_SCHEMA)
     clusters = connected_components(_exchange(signed, _star_edges, "a long, b long"))
     links = _compare_clusters(kept, clusters, kept_bytes, percent)
     groups = connected_components(links)
@@ -107,23 +108,28 @@ def _nodes(values: np.ndarray, offsets: np.ndarray) -> np.ndarray:
     return mix(sums[offsets[1:]] - sums[offsets[:-1]] + np.diff(offsets).astype(np.uint64)).view(np.int64)
 
 
-def _describer(width: int):
+def _describer(width: int, percent: int):
     def describe(batches):
         for batch in batches:
-            sizes, nodes = [], []
-            for _, values, offsets in _sets(batch.column("text"), width):
-                sizes.append(np.diff(offsets))
-                nodes.append(_nodes(values, offsets))
-            if sizes:
-                n = np.concatenate(sizes).astype(np.int64)
-                node = pa.array(np.concatenate(nodes), mask=n == 0)
-                yield pa.RecordBatch.from_arrays(
-                    [batch.column("doc_id").cast(pa.int64()), pa.array(n), node], ["doc_id", "n_shingles", "node"]
-                )
+            for first, values, offsets in _sets(batch.column("text"), width):
+                sizes = np.diff(offsets)
+                full = sizes > 0
+                needs = np.zeros((len(sizes), 2), np.int64)
+                needs[full] = sign(values, _without_empty(offsets), percent, subsets=False)[2]
+                columns = [
+                    batch.column("doc_id").slice(first, len(sizes)).cast(pa.int64()), pa.array(sizes, pa.int64()),
+                    pa.array(_nodes(values, offsets), mask=~full), pa.array(needs[:, 0]), pa.array(needs[:, 1]),
+                ]
+                names = ["doc_id", "n_shingles", "node", "need_lower", "need_upper"]
+                yield pa.RecordBatch.from_arrays(columns, names)
 
     return describe
 
 
+def _without_empty(offsets: np.ndarray) -> np.ndarray:
+    return np.concatenate([[0], offsets[1:][np.diff(offsets) > 0]])
+
+
 def _set_writer(width: int):
     def write(batches):
         for batch in batches:
@@ -151,13 +157,13 @@ def size_classes(percent: int) -> np.ndarray:
 def sign(values: np.ndarray, offsets: np.ndarray, percent: int, subsets: bool):
     """Signatures of each set under its two bands.
 
-    Returns ``(signatures, sizes, bands, needs)``; the last three have one
-    entry for each set and band, in that order. ``needs`` is the least number
-    of signatures that the set shares with any similar one.
+    Returns ``(signatures, counts, needs)``: the signatures ordered by set and
+    band, and two arrays of one row per set and one column per band. ``needs``
+    is the least number of signatures that the set shares with a similar one.
     """
     bounds = size_classes(percent)
     sizes = np.diff(offsets)
-    out = []
+    all_keys, all_owners, needs = [], [], []
     for step in (0, 1):
         band = np.searchsorted(bounds, sizes, side="right") - 1 + step
         largest = bounds[band + 1] - 1
@@ -185,10 +191,12 @@ def sign(values: np.ndarray, offsets: np.ndarray, percent: int, subsets: bool):
         single = weak[owner]
         element_salt = mix(band[owner[single]].astype(np.uint64) + np.uint64(1 << 62))
         keys = np.concatenate([mix(sums[full] ^ salt[full]), mix(values[single] ^ element_salt)])
-        owners = np.concatenate([of[full], owner[single]])
-        order = np.argsort(owners, kind="stable")
-        out.append((keys[order], np.bincount(owners, minlength=len(sizes)), band, np.maximum(need, 1)))
-    return tuple(np.concatenate(x) for x in zip(*out, strict=True))
+        all_keys.append(keys)
+        all_owners.append(2 * np.concatenate([of[full], owner[single]]) + step)
+        needs.append(np.where(weak, 1, need))
+    owners = np.concatenate(all_owners)
+    counts = np.bincount(owners, minlength=2 * len(sizes)).reshape(-1, 2)
+    return np.concatenate(all_keys)[np.argsort(owners, kind="stable")], counts, np.stack(needs, axis=1)
 
 
 class _Blocks:
@@ -197,29 +205,27 @@ class _Blocks:
     def __init__(self, n_buckets: int):
         self.n_buckets, self.held, self.entries = n_buckets, [], 0
 
-    def add(self, nodes, keys, sizes, bands, needs) -> bool:
-        self.held.append((keys, sizes, np.concatenate([nodes, nodes]), bands, needs))
+    def add(self, nodes: np.ndarray, keys: np.ndarray, counts: np.ndarray) -> bool:
+        self.held.append((nodes, keys, counts))
         self.entries += len(keys)
         return self.entries >= FLUSH_ENTRIES
 
     def flush(self) -> Iterator[pa.RecordBatch]:
         if not self.entries:
             return
-        keys, sizes, nodes, bands, needs = (np.concatenate(x) for x in zip(*self.held, strict=True))
+        nodes, keys, counts = (np.concatenate(x) for x in zip(*self.held, strict=True))
         self.held, self.entries = [], 0
-        owner = np.repeat(np.arange(len(sizes)), sizes)
+        owner = np.repeat(np.arange(counts.size), counts.reshape(-1))
         bucket = bucket_of(keys, self.n_buckets)
         order = np.argsort(bucket, kind="stable")
         cuts = np.searchsorted(bucket[order], np.arange(self.n_buckets + 1))
         for b in np.flatnonzero(np.diff(cuts)):
             at = order[cuts[b] : cuts[b + 1]]
-            own, counts = np.unique(owner[at], return_counts=True)
-            row = [
-                pack40(keys[at]), counts.astype("<i4").tobytes(), nodes[own].astype("<i8").tobytes(),
-                bands[own].astype("<i2").tobytes(), needs[own].astype("<i4").tobytes(),
-            ]
+            sizes = np.bincount(owner[at], minlength=counts.size).reshape(-1, 2)
+            some = sizes.any(axis=1)
+            row = [pack40(keys[at]), sizes[some].astype("<i4").tobytes(), nodes[some].astype("<i8").tobytes()]
             columns = [pa.array([b], pa.int32()), *(pa.array([x], pa.binary()) for x in row)]
-            yield pa.RecordBatch.from_arrays(columns, ["bucket", "keys", "sizes", "nodes", "bands", "needs"])
+            yield pa.RecordBatch.from_arrays(columns, ["bucket", "keys", "sizes", "nodes"])
 
 
 def _text_signer(width: int, percent: int, n_buckets: int):
@@ -227,8 +233,8 @@ def _text_signer(width: int, percent: int, n_buckets: int):
         blocks = _Blocks(n_buckets)
         for batch in batches:
             for _, values, offsets in _sets(batch.column("text"), width):
-                offsets = np.concatenate([[0], offsets[1:][np.diff(offsets) > 0]])
-                if blocks.add(_nodes(values, offsets), *sign(values, offsets, percent, subsets=False)):
+                offsets = _without_empty(offsets)
+                if blocks.add(_nodes(values, offsets), *sign(values, offsets, percent, subsets=False)[:2]):
                     yield from blocks.flush()
         yield from blocks.flush()
 
@@ -243,7 +249,7 @@ def _set_signer(percent: int, n_buckets: int):
             nodes = batch.column("node").to_numpy()
             for i in range(0, len(raw), 500):
                 offsets = np.concatenate([[0], np.cumsum([len(x) for x in raw[i : i + 500]])])
-                signed = sign(np.concatenate(raw[i : i + 500]), offsets, percent, subsets=True)
+                signed = sign(np.concatenate(raw[i : i + 500]), offsets, percent, subsets=True)[:2]
                 if blocks.add(nodes[i : i + 500], *signed):
                     yield from blocks.flush()
         yield from blocks.flush()
@@ -252,30 +258,37 @@ def _set_signer(percent: int, n_buckets: int):
 
 
 def _shared_entries(block: pd.DataFrame):
-    """Entries of one bucket whose signature occurs in more than one set, grouped by signature."""
+    """Entries of one bucket whose signature occurs in more than one set.
+
+    Returns each entry's position in ``2 * set + band`` order, the lowest set
+    that has its signature, and the sets.
+    """
     join = lambda name, kind: np.concatenate([np.frombuffer(x, kind) for x in block[name]])
     keys = np.concatenate([unpack40(x) for x in block["keys"]])
-    nodes, bands, needs = join("nodes", "<i8"), join("bands", "<i2"), join("needs", "<i4")
-    owner = np.repeat(np.arange(len(nodes)), join("sizes", "<i4"))
+    nodes = join("nodes", "<i8")
+    again = occurs_again(keys)
+    keys, owner = keys[again], np.repeat(np.arange(2 * len(nodes), dtype=np.int32), join("sizes", "<i4"))[again]
+    if not len(keys):
+        return owner, nodes[:0], nodes
     order = np.argsort(keys)
     keys, owner = keys[order], owner[order]
     heads = np.flatnonzero(np.concatenate([[True], keys[1:] != keys[:-1]]))
     lengths = np.diff(np.concatenate([heads, [len(keys)]]))
-    low = np.minimum.reduceat(nodes[owner], heads)
-    shared = np.repeat(low != np.maximum.reduceat(nodes[owner], heads), lengths)
-    return owner[shared], np.repeat(low, lengths)[shared], nodes, bands, needs
+    low = np.minimum.reduceat(nodes[owner // 2], heads)
+    shared = np.repeat(low != np.maximum.reduceat(nodes[owner // 2], heads), lengths)
+    return owner[shared], np.repeat(low, lengths)[shared], nodes
 
 
 def _count_shared(block: pd.DataFrame) -> pd.DataFrame:
-    owner, _, nodes, bands, needs = _shared_entries(block)
-    found = pd.DataFrame({"node": nodes, "band": bands.astype(np.int32), "need": needs.astype(np.int64)})
-    found["shared"] = np.bincount(owner, minlength=len(nodes)).astype(np.int64)
-    return found[found["shared"] > 0].groupby(["node", "band"], as_index=False).max()
+    owner, _, nodes = _shared_entries(block)
+    counts = np.bincount(owner, minlength=2 * len(nodes)).reshape(-1, 2).astype(np.int64)
+    found = pd.DataFrame({"node": nodes, "lower": counts[:, 0], "upper": counts[:, 1]})
+    return found[counts.any(axis=1)].drop_duplicates("node")
 
 
 def _star_edges(block: pd.DataFrame) -> pd.DataFrame:
-    owner, low, nodes, _, _ = _shared_entries(block)
-    edges = pd.DataFrame({"a": nodes[owner], "b": low}).drop_duplicates()
+    owner, low, nodes = _shared_entries(block)
+    edges = pd.DataFrame({"a": nodes[owner // 2], "b": low}).drop_duplicates()
     return edges[edges["a"] != edges["b"]]
 
 
