@@ -31,6 +31,7 @@ from fareline.llm.hashing import (
     joined,
     low40,
     mix,
+    occurs_again,
     powers,
     slices,
     unpack40,
@@ -39,8 +40,8 @@ from fareline.llm.tables import bucket_count, stored, text_bytes
 
 LENGTH = 100
 ANCHOR = 32
-PIECE = 1 << 21
-BUCKET_TEXT = 96 << 20
+PIECE = 1 << 19
+BUCKET_TEXT = 32 << 20
 LAST = 2**63 - 1
 DOC = "place long, mark long"
 WHOLE, PARTLY = 0, 1
@@ -233,10 +234,7 @@ def _packed(place, mark, doc, start, count) -> pd.DataFrame:
 def _judge_stretches(block: pd.DataFrame) -> pd.DataFrame:
     place, mark, doc = _documents(block)
     key = np.concatenate([unpack40(x) for x in block["key"]])
-    by_key = np.argsort(key)
-    heads = np.flatnonzero(_changes(key[by_key]))
-    sizes = np.diff(np.concatenate([heads, [len(key)]]))
-    at = by_key[np.repeat(sizes > 1, sizes)]
+    at = np.flatnonzero(occurs_again(key))
     stretch = np.concatenate([unpack40(x) for x in block["stretch"]])[at]
     start, count = joined(block["start"], "<u4")[at].astype(np.int64), joined(block["count"], "<u4")[at]
     key, doc = key[at], doc[at]
