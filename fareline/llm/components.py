@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -53,3 +54,16 @@ def _state(edges: DataFrame) -> tuple:
         F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)")), F.count_distinct("a")
     ).first()
     return tuple(row)
+
+
+def first_reached(linked: np.ndarray) -> np.ndarray:
+    """For each row of a symmetric boolean link matrix, the first row that links reach."""
+    labels = np.full(len(linked), -1)
+    for first in range(len(linked)):
+        if labels[first] < 0:
+            front = np.zeros(len(linked), bool)
+            front[first] = True
+            while front.any():
+                labels[front] = first
+                front = linked[front].any(axis=0) & (labels < 0)
+    return labels

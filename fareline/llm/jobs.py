@@ -9,13 +9,25 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fareline.llm.decontamination import find_leaks
+from fareline.llm.language_model import score_documents
 from fareline.llm.packing import document_pieces, pack_sequences
 from fareline.llm.quality import score_quality, train
 from fareline.llm.repeats import remove_repeats
 from fareline.llm.shingle_join import similar_documents
 from fareline.llm.token_files import read_token_files, write_token_files
+from fareline.llm.url_filter import Rule, fit_url_model, judge_urls, labelled_by_rules
+from fareline.llm.vector_join import near_vectors
 from fareline.warehouse import work_root
 
+#: The longest prefix that fits an address decides.
+URL_RULES = (
+    Rule("com/", "allow"),
+    Rule("example.com/en/", "block"),
+    Rule("www.example.com/en/", "allow"),
+    Rule("net/es/", "block"),
+    Rule("net/fr/", "block"),
+)
+
 
 def byte_tokenizer() -> str:
     """The byte-level BPE file in the folder that TOKENIZER_DIR names."""
@@ -59,3 +71,19 @@ def quality_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
     docs = _table(spark, tables_dir, "documents")
     net = train(docs, _table(spark, tables_dir, "labels"))
     return score_quality(docs.select("doc_id", "text"), net).select("doc_id", "held_out", "score", "predicted")
+
+
+def language_model_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Bigram language-model score of every document against all documents."""
+    return score_documents(_table(spark, tables_dir, "documents"))
+
+
+def url_verdicts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Allows or blocks every page by ``URL_RULES``, and the rest by a model of the addresses they decide."""
+    pages = _table(spark, tables_dir, "pages")
+    return judge_urls(pages, URL_RULES, fit_url_model(labelled_by_rules(pages, URL_RULES)))
+
+
+def near_duplicate_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Links between embeddings with a cosine of 0.95 or more."""
+    return near_vectors(_table(spark, tables_dir, "embeddings"))

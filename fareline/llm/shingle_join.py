@@ -28,7 +28,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fareline.llm.components import connected_components
+from fareline.llm.components import connected_components, first_reached
 from fareline.llm.hashing import (
     bucket_of,
     distinct_per_text,
@@ -346,12 +346,4 @@ def linked_labels(sets: list[np.ndarray], percent: int) -> np.ndarray:
         grid[owner[a:b], column[a:b] - low] = 1
         overlap += grid @ grid.T
     linked = 100 * overlap >= percent * (sizes[:, None] + sizes[None, :] - overlap)
-    labels = np.full(n, -1)
-    for first in range(n):
-        if labels[first] < 0:
-            front = np.zeros(n, bool)
-            front[first] = True
-            while front.any():
-                labels[front] = first
-                front = linked[front].any(axis=0) & (labels < 0)
-    return labels
+    return first_reached(linked)
