@@ -40,6 +40,8 @@ from fareline.llm.tables import bucket_count, stored, text_bytes
 
 LENGTH = 100
 ANCHOR = 32
+#: Anchors are the lowest hashes around; hashing them again spreads them over all buckets.
+ANCHOR_SALT = np.uint64(0x2545F4914F6CDD1D)
 PIECE = 1 << 19
 BUCKET_TEXT = 32 << 20
 LAST = 2**63 - 1
@@ -153,7 +155,8 @@ def anchor_runs(data: np.ndarray, offsets: np.ndarray, length: int):
     heads = np.flatnonzero(np.concatenate([[True], (lowest[1:] != lowest[:-1]) | (doc[1:] != doc[:-1])]))
     count = np.diff(np.concatenate([heads, [len(valid)]]))
     start = valid[heads]
-    return keys[lowest[heads]], _string_hashes(sums, start, count + length - 1), start, count, doc[heads]
+    anchors = mix(keys[lowest[heads]] + ANCHOR_SALT)
+    return anchors, _string_hashes(sums, start, count + length - 1), start, count, doc[heads]
 
 
 def _anchor_blocks(n_buckets: int, length: int):
