@@ -145,15 +145,14 @@ def low40(hashes: np.ndarray) -> np.ndarray:
 
 
 def bucket_rows(
-    hashes: np.ndarray, n_buckets: int, entries: dict[str, np.ndarray], owner: np.ndarray, owners: dict[str, np.ndarray]
+    bucket: np.ndarray, n_buckets: int, entries: dict[str, np.ndarray], owner: np.ndarray, owners: dict[str, np.ndarray]
 ) -> Iterator[pa.RecordBatch]:
     """Deals entries into one row per bucket.
 
-    ``entries`` are columns of one item per hash, ``owner`` gives each entry's
+    ``bucket`` and the ``entries`` columns have one item per entry, ``owner`` gives its
     position in the ``owners`` columns. A row holds each column's items as
     bytes, the owners that occur in it, and how many entries each has (``sizes``).
     """
-    bucket = bucket_of(hashes, n_buckets)
     order = np.argsort(bucket, kind="stable")
     cuts = np.searchsorted(bucket[order], np.arange(n_buckets + 1))
     for b in np.flatnonzero(np.diff(cuts)):

@@ -10,7 +10,8 @@ first, and a suffix leaves the sort as soon as its group is decided:
 2. The second digit is the whole stretch of text under the run. In a group of
    equal stretches every window but the earliest occurrence's is a repeat.
 3. Only where one anchor has different stretches, at the edges of copied
-   passages, are single windows compared through their full length.
+   passages, are single windows compared through their full length, in the
+   bucket of their anchor.
 
 A document's place is its ``doc_id``; ids that are null come last, and documents
 that share an id are ordered by a hash of their text. Rows equal in both count
@@ -27,6 +28,7 @@ from pyspark.sql import functions as F
 
 from fareline.llm.hashing import (
     BYTE_CODES,
+    bucket_of,
     bucket_rows,
     joined,
     low40,
@@ -60,9 +62,11 @@ def repeated_spans(docs: DataFrame, length: int = LENGTH) -> DataFrame:
     buckets = bucket_count(total, BUCKET_TEXT)
     schema = "bucket int, key binary, stretch binary, start binary, count binary, place binary, mark binary, sizes binary"
     anchors = docs.mapInArrow(_anchor_blocks(buckets, length), schema)
-    judged = stored(anchors.groupBy("bucket").applyInPandas(_judge_stretches, DOC + ", kind int, runs binary"), "anchors")
+    judged = stored(anchors.groupBy("bucket").applyInPandas(_judge_stretches, DOC + ", bucket int, kind int, runs binary"), "anchors")
 
-    open_runs = judged.where(F.col("kind") == PARTLY).groupBy("place", "mark").agg(F.collect_list("runs").alias("runs"))
+    open_runs = judged.where(F.col("kind") == PARTLY).groupBy("place", "mark").agg(
+        F.collect_list(F.struct("bucket", "runs")).alias("open")
+    )
     windows = docs.join(open_runs, ["place", "mark"]).mapInArrow(
         _window_blocks(buckets, length), "bucket int, key binary, start binary, place binary, mark binary, sizes binary"
     )
@@ -170,7 +174,7 @@ def _anchor_blocks(n_buckets: int, length: int):
                     "key": low40(keys), "stretch": low40(stretches),
                     "start": (start - offsets[doc] + shift).astype("<u4"), "count": count.astype("<u4"),
                 }
-                yield from bucket_rows(keys, n_buckets, entries, doc, {"place": place[own], "mark": mark[own]})
+                yield from bucket_rows(bucket_of(keys, n_buckets), n_buckets, entries, doc, {"place": place[own], "mark": mark[own]})
 
     return run
 
@@ -179,18 +183,19 @@ def _window_blocks(n_buckets: int, length: int):
     def run(batches):
         for batch in batches:
             place, mark = batch.column("place").to_numpy(), batch.column("mark").to_numpy()
-            runs = batch.column("runs")
+            runs = batch.column("open")
             for first, data, offsets, shift in _pieces(batch, length):
-                starts = []
+                found = []
                 for i in range(len(offsets) - 1):
-                    at = expand(joined(runs[first + i].as_py(), "<i8")) - shift
-                    starts.append(at[(at >= 0) & (at + length <= offsets[i + 1] - offsets[i])] + offsets[i])
-                doc = np.repeat(np.arange(len(starts)), [len(s) for s in starts])
-                start = np.concatenate(starts)
+                    for part in runs[first + i].as_py():
+                        at = expand(joined([part["runs"]], "<i8")) - shift
+                        at = at[(at >= 0) & (at + length <= offsets[i + 1] - offsets[i])] + offsets[i]
+                        found.append((at, np.full(len(at), i), np.full(len(at), part["bucket"])))
+                start, doc, bucket = (np.concatenate(x) for x in zip(*found, strict=True))
                 keys = _string_hashes(_running_sums(data), start, length)
                 own = slice(first, first + len(offsets) - 1)
                 entries = {"key": keys, "start": (start - offsets[doc] + shift).astype("<u4")}
-                yield from bucket_rows(keys, n_buckets, entries, doc, {"place": place[own], "mark": mark[own]})
+                yield from bucket_rows(bucket, n_buckets, entries, doc, {"place": place[own], "mark": mark[own]})
 
     return run
 
@@ -234,7 +239,7 @@ def _packed(place, mark, doc, start, count) -> pd.DataFrame:
     return pd.DataFrame({"place": place[doc[heads]], "mark": mark[doc[heads]], "runs": packed})
 
 
-def _judge_stretches(block: pd.DataFrame) -> pd.DataFrame:
+def _judge_stretches(bucket: tuple, block: pd.DataFrame) -> pd.DataFrame:
     place, mark, doc = _documents(block)
     key = np.concatenate([unpack40(x) for x in block["key"]])
     at = np.flatnonzero(occurs_again(key))
@@ -250,8 +255,8 @@ def _judge_stretches(block: pd.DataFrame) -> pd.DataFrame:
     mixed = np.bincount(group, earliest)[group] > 1 if len(key) else earliest
     out = []
     for kind, some in ((WHOLE, ~earliest), (PARTLY, earliest & mixed)):
-        out.append(_packed(place, mark, doc[some], start[some], count[some]).assign(kind=np.int32(kind)))
-    return pd.concat(out)[["place", "mark", "kind", "runs"]]
+        out.append(_packed(place, mark, doc[some], start[some], count[some]).assign(bucket=bucket[0], kind=kind))
+    return pd.concat(out)[["place", "mark", "bucket", "kind", "runs"]]
 
 
 def _judge_windows(block: pd.DataFrame) -> pd.DataFrame:
