@@ -25,6 +25,12 @@ def exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(jpath))
 
 
+def size_of(spark: SparkSession, path: str) -> int:
+    """Length of one file in bytes."""
+    fs, jpath = _fs(spark, path)
+    return int(fs.getFileStatus(jpath).getLen())
+
+
 def mkdirs(spark: SparkSession, path: str) -> None:
     fs, jpath = _fs(spark, path)
     fs.mkdirs(jpath)

@@ -11,10 +11,10 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # Text patterns used to validate values that the marts read as numbers or dates.
-DATE_TEXT = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
-COUNT_TEXT = r"^[0-9]+$"
-DECIMAL_TEXT = r"^[0-9]+(\.[0-9]+)?$"
-SIGNED_INTEGER_TEXT = r"^[+-]?[0-9]+$"
+DATE_TEXT = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
+COUNT_TEXT = r"^[0-9]+\z"
+DECIMAL_TEXT = r"^[0-9]+(\.[0-9]+)?\z"
+SIGNED_INTEGER_TEXT = r"^[+-]?[0-9]+\z"
 
 
 def col_(c: str | Column) -> Column:

@@ -46,30 +46,30 @@ def membership_edges(grants: DataFrame) -> DataFrame:
     )
 
 
-def role_to_role_closure(edges: DataFrame, max_rounds: int = 1000) -> DataFrame:
+def role_to_role_closure(edges: DataFrame) -> DataFrame:
     """``(src, dst, depth)``: roles reachable from each role in one or more
-    steps, with the fewest steps."""
+    steps, with the fewest steps.
+
+    Each round keeps only pairs that no earlier round reached, so the rounds
+    end however long the chains are, and each round is stored once.
+    """
     step = edges.where(F.col("grantee_kind") == "ROLE").select(
         F.col("grantee").alias("src"), F.col("role").alias("dst")
     )
     step = step.checkpoint()
-    known = step.select("src", "dst", F.lit(1).cast("bigint").alias("depth")).checkpoint()
-    frontier = known
-    for _ in range(max_rounds):
-        nxt = (
-            frontier.join(step.withColumnRenamed("src", "mid").withColumnRenamed("dst", "next"),
-                          F.col("dst") == F.col("mid"))
+    frontier = known = step.select("src", "dst", F.lit(1).cast("bigint").alias("depth"))
+    hop = step.select(F.col("src").alias("mid"), F.col("dst").alias("next"))
+    while not frontier.isEmpty():
+        frontier = (
+            frontier.join(hop, F.col("dst") == F.col("mid"))
             .select("src", F.col("next").alias("dst"), (F.col("depth") + 1).alias("depth"))
             .join(known.select("src", "dst"), ["src", "dst"], "left_anti")
             .groupBy("src", "dst")
             .agg(F.min("depth").alias("depth"))
             .checkpoint()
         )
-        if nxt.isEmpty():
-            return known
-        known = known.unionByName(nxt).checkpoint()
-        frontier = nxt
-    raise RuntimeError("role closure did not converge")
+        known = known.unionByName(frontier)
+    return known
 
 
 def role_closure(grants: DataFrame) -> DataFrame:

@@ -141,9 +141,11 @@ def _sketchable(df: DataFrame, c: str) -> F.Column:
     through their text form, which is distinct exactly when the value is."""
     dtype = df.schema[c].dataType
     col = F.col(f"`{c}`")
-    if isinstance(dtype, (IntegerType, LongType, StringType, BinaryType)):
+    if isinstance(dtype, (IntegerType, LongType)):
         return col
-    return col.cast("string")
+    # A sketch ignores empty text, so every text gets a first character.
+    text = F.hex(col) if isinstance(dtype, BinaryType) else col.cast("string")
+    return F.concat(F.lit("."), text)
 
 
 def column_profile(tables: Mapping[str, DataFrame], approximate: bool = False, lg_k: int = 14) -> DataFrame:

@@ -220,6 +220,10 @@ def load_batch(
         return []
     all_files = sorted({f for _, files in plan for f in files})
     lines = read_stage_lines(wh.spark, wh.stage_root, all_files).checkpoint()
+    read = {r[0] for r in lines.select("file_path").distinct().collect()}
+    unread = [f for f in all_files if f not in read and fs.size_of(wh.spark, f"{wh.stage_root}/{f}")]
+    if unread:
+        raise RuntimeError(f"no lines were read from {unread}")
     logs = []
     for row, files in plan:
         mine = lines.where(F.col("file_path").isin(files))
@@ -276,20 +280,28 @@ def run_loads(
     return load_batch(wh, plan_loads(wh, metadata_ids), run_time, user)
 
 
-def archive_processed(wh: Warehouse, results: list[LoadResult]) -> DataFrame:
-    """Moves each processed file to its control row's archive folder: the
-    archive path followed by the file's name after the row's folder."""
-    control = {int(r["metadata_id"]): r for r in wh.read("audit", "file_control").collect()}
-    moved = []
-    for res in results:
-        ctl = control[res.metadata_id]
-        folder, archive = ctl["file_path"], ctl["archive_file_path"]
-        for f in res.files:
-            target = archive + f[len(folder):]
-            if fs.move(wh.spark, f"{wh.stage_root}/{f}", f"{wh.stage_root}/{target}"):
-                moved.append((res.metadata_id, f, target))
-    schema = "metadata_id bigint, file_path string, archive_path string"
-    return wh.spark.createDataFrame(moved, schema)
+def archive_processed(wh: Warehouse) -> DataFrame:
+    """Moves every file that the load log lists and that is still on the stage.
+
+    A file goes to its control row's archive folder, followed by its name after
+    the row's folder. Files that an earlier, stopped run left behind are moved
+    as well. Raises when a file can't be moved, after moving the others.
+    """
+    control = active_control_rows(wh.read("audit", "file_control"))
+    log = wh.read("audit", "load_log").select(F.lower("target_table_name").alias("table_name"), F.col("file_name").alias("file_path"))
+    folders = sorted({r[0] for r in control.select(_folder(F.col("file_path"))).distinct().collect()})
+    none_loaded = log.limit(0)
+    waiting = discover_files(control, list_stage(wh.spark, wh.stage_root, folders), none_loaded)
+    waiting = waiting.withColumnRenamed("bronze_table_name", "table_name").join(log, ["table_name", "file_path"], "left_semi")
+    rows = control.select("metadata_id", F.col("file_path").alias("folder"), F.col("archive_file_path").alias("archive"))
+    moved, failed = [], []
+    for r in waiting.join(rows, "metadata_id").select("metadata_id", "file_path", "folder", "archive").collect():
+        target = r.archive + r.file_path[len(r.folder) :]
+        done = fs.move(wh.spark, f"{wh.stage_root}/{r.file_path}", f"{wh.stage_root}/{target}")
+        (moved if done else failed).append((r.metadata_id, r.file_path, target))
+    if failed:
+        raise RuntimeError(f"these files could not be archived: {[(f, t) for _, f, t in failed]}")
+    return wh.spark.createDataFrame(moved, "metadata_id bigint, file_path string, archive_path string")
 
 
 def latest_landing(spark: SparkSession, stage_root: str) -> dt.datetime | None:

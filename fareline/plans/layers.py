@@ -23,11 +23,13 @@ import functools
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from pyspark.sql.types import StructType
+
 from fareline import fs
 from fareline.operators.rollups import daily_trip_rollup
 from fareline.plans import marts
 from fareline.schemas import BRONZE_SCHEMAS, BRONZE_TABLES, SILVER_COLUMNS
-from fareline.warehouse import KEY_COLUMN, Warehouse, file_key
+from fareline.warehouse import KEY_COLUMN, Warehouse, partition_key
 
 GOLD_PARTITION = "start_of_month"
 GOLD_TABLES = ("executive_mart", "city_mart", "passenger_mart", "passenger_mart_corrected")
@@ -53,9 +55,9 @@ def positional_copy(df: DataFrame, names: tuple[str, ...] | list[str], table: st
 
 
 def silver_trip_rows(trips_with_source: DataFrame) -> DataFrame:
-    """Silver trip rows keyed by the bronze file they were read from."""
+    """Silver trip rows keyed by the bronze partition they were read from, or by the file outside of one."""
     cols = list(SILVER_COLUMNS["fact_trips"])
-    return trips_with_source.select(*cols, file_key(F.col("source_path")).alias(KEY_COLUMN))
+    return trips_with_source.select(*cols, partition_key(F.col("source_path")).alias(KEY_COLUMN))
 
 
 def refresh_silver(wh: Warehouse, tables: tuple[str, ...] = BRONZE_TABLES) -> DataFrame:
@@ -127,8 +129,7 @@ def compute_passenger(
 
 
 def _gold_layout(df: DataFrame) -> DataFrame:
-    # Gold is small (cities x months); one task per month slice writes one file.
-    return df.repartition(GOLD_PARTITION)
+    return df.hint("rebalance", F.col(GOLD_PARTITION))
 
 
 def store_mart(wh: Warehouse, name: str, df: DataFrame) -> DataFrame:
@@ -140,7 +141,16 @@ def store_mart(wh: Warehouse, name: str, df: DataFrame) -> DataFrame:
 def read_mart(wh: Warehouse, name: str) -> DataFrame:
     """A stored mart in its declared column order (the partition column is
     read back last, so it is moved to its place)."""
-    return wh.read_stored("gold", name, marts.MART_COLUMNS[name])
+    return wh.read_stored("gold", name, marts.MART_COLUMNS[name], mart_schema(wh.spark, name))
+
+
+def mart_schema(spark: SparkSession, name: str) -> StructType:
+    """The schema of a mart, column tags included, from its plan over empty tables."""
+    empty = {t: spark.createDataFrame([], schema) for t, schema in BRONZE_SCHEMAS.items()}
+    if name.startswith("passenger_mart"):
+        return compute_passenger(empty, name == "passenger_mart_corrected").schema
+    executive = compute_executive(empty)
+    return (executive if name == "executive_mart" else marts.city_mart(executive, empty["dim_repeat_trip_distribution"])).schema
 
 
 def with_daily_rollup(tables: dict[str, DataFrame]) -> dict[str, DataFrame]:
@@ -152,9 +162,9 @@ def with_daily_rollup(tables: dict[str, DataFrame]) -> dict[str, DataFrame]:
 
 
 # The per-day trip rollup kept beside gold: sums and counts per (date, city),
-# partitioned by calendar month of the date. Every mart reads trips only
-# through it, and it is additive, so new trips are merged into the months they
-# touch without rescanning the trip table.
+# partitioned by calendar month and by the silver partition the trips are in.
+# Every mart reads trips only through it, summed over those parts. New trips add
+# their own parts, and loading or refreshing them again replaces just these.
 ROLLUP_PARTITION = "rollup_month"
 ROLLUP_MEASURES = (
     "trips", "revenue", "distance", "passenger_rating_sum", "passenger_rating_n",
@@ -163,43 +173,37 @@ ROLLUP_MEASURES = (
 )
 
 
-def _rollup_layout(daily: DataFrame) -> DataFrame:
-    keyed = daily.withColumn(ROLLUP_PARTITION, F.trunc("date", "month"))
-    return keyed.repartition(ROLLUP_PARTITION)
+def _store_rollup_parts(wh: Warehouse, trips: DataFrame, replace_all: bool = False) -> None:
+    """Stores the rollup of ``trips``, which carry ``KEY_COLUMN``, part by part."""
+    daily = daily_trip_rollup(trips, KEY_COLUMN).withColumn(ROLLUP_PARTITION, F.trunc("date", "month"))
+    daily = daily.hint("rebalance", F.col(ROLLUP_PARTITION), F.col(KEY_COLUMN))
+    write = wh.overwrite if replace_all else wh.replace_partitions
+    write("gold", DAILY, daily, [ROLLUP_PARTITION, KEY_COLUMN])
 
 
-def store_trip_rollup(wh: Warehouse, trips: DataFrame) -> DataFrame:
-    """Stores the per-day rollup of ``trips`` in full; returns it as stored."""
-    wh.overwrite("gold", DAILY, _rollup_layout(daily_trip_rollup(trips)), partition_by=[ROLLUP_PARTITION])
-    return read_trip_rollup(wh)
+def keyed_silver_trips(wh: Warehouse) -> DataFrame:
+    return wh.read_with_source("silver", "fact_trips").withColumn(KEY_COLUMN, partition_key(F.col("source_path")))
 
 
-def read_trip_rollup(wh: Warehouse) -> DataFrame:
-    return wh.read_stored("gold", DAILY)
+def store_trip_rollup(wh: Warehouse) -> DataFrame:
+    """Stores the per-day rollup of all silver trips; returns it as read."""
+    _store_rollup_parts(wh, keyed_silver_trips(wh), replace_all=True)
+    return read_trip_rollup(wh)
 
 
-def merge_trip_rollup(wh: Warehouse, new_trips: DataFrame) -> None:
-    """Adds the rollup of ``new_trips`` to the stored rollup, replacing only
-    the month partitions their dates fall in."""
-    new = daily_trip_rollup(new_trips)
-    months = [r[0] for r in new.select(F.trunc("date", "month")).distinct().collect()]
-    if not months:
-        return
-    old = read_trip_rollup(wh).where(F.col(ROLLUP_PARTITION).isin(months)).drop(ROLLUP_PARTITION)
-    merged = (
-        old.unionByName(new)
-        .groupBy("date", "city_id")
-        .agg(*[F.sum(c).alias(c) for c in ROLLUP_MEASURES])
-        .checkpoint()
-    )
-    wh.replace_partitions("gold", DAILY, _rollup_layout(merged), [ROLLUP_PARTITION])
+def read_trip_rollup(wh: Warehouse) -> DataFrame:
+    """The stored rollup per month, date and city, over all parts."""
+    trips = wh.spark.createDataFrame([], BRONZE_SCHEMAS["fact_trips"])
+    empty = daily_trip_rollup(trips).withColumn(ROLLUP_PARTITION, F.trunc("date", "month")).schema
+    parts = wh.read_stored("gold", DAILY, empty=empty)
+    return parts.groupBy(ROLLUP_PARTITION, "date", "city_id").agg(*[F.sum(c).alias(c) for c in ROLLUP_MEASURES])
 
 
 def build_gold(wh: Warehouse, tables: dict[str, DataFrame]) -> dict[str, DataFrame]:
     """Stores the trip rollup, then the four marts in dependency order, and
     returns the marts as stored."""
     tables = dict(tables)
-    tables[DAILY] = store_trip_rollup(wh, tables["fact_trips"])
+    tables[DAILY] = store_trip_rollup(wh)
     out = {"executive_mart": store_mart(wh, "executive_mart", compute_executive(tables))}
     city = marts.city_mart(out["executive_mart"], tables["dim_repeat_trip_distribution"])
     out["city_mart"] = store_mart(wh, "city_mart", city)
@@ -229,21 +233,19 @@ def changed_months(new_trips: DataFrame, dates: DataFrame) -> DataFrame:
 
 
 def rebuild_trip_rollup(wh: Warehouse, months: list) -> None:
-    """Recomputes the stored rollup for the dates of the given calendar months
-    from silver trips (after a correction that changed or removed trips);
-    rollup partitions left empty are removed."""
-    dates = wh.read("silver", "dim_date").where(F.col(GOLD_PARTITION).isin(months)).select("date")
-    trips = wh.read("silver", "fact_trips").join(dates, "date", "left_semi")
-    fresh = daily_trip_rollup(trips).checkpoint()
-    parts = {r[0] for r in dates.select(F.trunc("date", "month")).distinct().collect()}
-    kept = read_trip_rollup(wh).where(F.col(ROLLUP_PARTITION).isin(sorted(parts))).join(
-        dates, "date", "left_anti"
-    ).drop(ROLLUP_PARTITION)
-    merged = kept.unionByName(fresh).checkpoint()
-    written = {r[0] for r in merged.select(F.trunc("date", "month")).distinct().collect()}
-    wh.replace_partitions("gold", DAILY, _rollup_layout(merged), [ROLLUP_PARTITION])
-    for p in parts - written:
-        wh.drop_partition("gold", DAILY, ROLLUP_PARTITION, p.isoformat())
+    """Recomputes the stored rollup of the calendar months that the given
+    ``start_of_month`` values cover from silver trips (after a correction that
+    changed or removed trips); parts left empty are removed."""
+    dates = wh.read("silver", "dim_date").where(F.col(GOLD_PARTITION).isin(months))
+    parts = sorted(r[0] for r in dates.select(F.trunc("date", "month")).distinct().collect())
+    trips = keyed_silver_trips(wh).where(F.trunc("date", "month").isin(parts)).checkpoint()
+    _store_rollup_parts(wh, trips)
+    filled = trips.where("date is not null and city_id is not null").select(F.trunc("date", "month"), KEY_COLUMN).distinct()
+    written = {(r[0].isoformat(), r[1]) for r in filled.collect()}
+    for month in (p.isoformat() for p in parts):
+        for folder in fs.list_dirs(wh.spark, f"{wh.path('gold', DAILY)}/{ROLLUP_PARTITION}={month}"):
+            if (month, folder.partition("=")[2]) not in written:
+                wh.drop_partition("gold", DAILY, ROLLUP_PARTITION, f"{month}/{folder}")
 
 
 def month_inputs(wh: Warehouse, months: list):
@@ -294,12 +296,12 @@ def refresh_gold_months(wh: Warehouse, months: list) -> None:
 def incremental_gold(wh: Warehouse, bronze_partitions: list[str]) -> DataFrame:
     """Carries the given newly loaded bronze trip partitions into silver and
     refreshes only the gold months their rows touch; returns the stored
-    executive mart."""
+    executive mart. Running it again for the same partitions changes nothing."""
     paths = wh.keyed_paths("bronze", "fact_trips", bronze_partitions)
     if paths:
         new_rows = wh.spark.read.schema(BRONZE_SCHEMAS["fact_trips"]).option(
             "recursiveFileLookup", "true"
-        ).parquet(*paths)
+        ).parquet(*paths).withColumn(KEY_COLUMN, partition_key(F.col("_metadata.file_path")))
         months = [
             r[0]
             for r in changed_months(new_rows, wh.read("silver", "dim_date"))
@@ -307,7 +309,7 @@ def incremental_gold(wh: Warehouse, bronze_partitions: list[str]) -> DataFrame:
             .collect()
         ]
         append_silver_trips(wh, bronze_partitions)
-        merge_trip_rollup(wh, new_rows)
+        _store_rollup_parts(wh, new_rows)
         refresh_gold_months(wh, sorted(months))
     return read_mart(wh, "executive_mart")
 

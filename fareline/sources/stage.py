@@ -11,13 +11,14 @@ large it is.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType, TimestampNTZType
 
 from fareline import fs
-
-MAX_BROADCAST_SPLITS = 100_000
+from fareline.warehouse import work_root
 
 LISTING_SCHEMA = StructType(
     [StructField("file_path", StringType()), StructField("landed_at", TimestampNTZType())]
@@ -28,6 +29,11 @@ def _relative(path_col, prefix: str):
     return F.substring(path_col, len(prefix) + 1, 1 << 30)
 
 
+def decoded_path(path):
+    """A file path as it was landed: Spark reports paths URL-encoded, but for ``+``."""
+    return F.url_decode(F.replace(path, F.lit("+"), F.lit("%2B")))
+
+
 def stage_prefix(spark: SparkSession, stage_root: str) -> str:
     return fs.qualified(spark, stage_root).rstrip("/") + "/"
 
@@ -68,7 +74,7 @@ def read_stage_lines(spark: SparkSession, stage_root: str, files: list[str]) ->
         spark.read.option("lineSep", "\n")
         .text(paths)
         .select(
-            F.col("_metadata.file_path").alias("qualified_path"),
+            decoded_path(F.col("_metadata.file_path")).alias("qualified_path"),
             F.input_file_block_start().alias("split_start"),
             F.monotonically_increasing_id().alias("row_id"),
             F.col("value").alias("line"),
@@ -81,11 +87,11 @@ def read_stage_lines(spark: SparkSession, stage_root: str, files: list[str]) ->
         Window.unboundedPreceding, -1
     )
     splits = splits.withColumn("offset", F.coalesce(F.sum("lines").over(before), F.lit(0)))
-    # One row per input split: at most (files + scan partitions) rows, known
-    # before anything runs. Broadcast it when that bound is small, so the lines
-    # are numbered where they were read; beyond it, a shuffle join.
-    if len(files) + raw.rdd.getNumPartitions() <= MAX_BROADCAST_SPLITS:
-        splits = F.broadcast(splits)
+    # One small row per input split. Stored, its real size is known, and Spark
+    # picks the join from it.
+    counted = f"{work_root(spark).rstrip('/')}/fareline/splits-{uuid.uuid4().hex[:12]}"
+    splits.write.parquet(counted)
+    splits = spark.read.schema(splits.schema).parquet(counted)
     return raw.join(splits, ["qualified_path", "split_start"]).select(
         _relative(F.col("qualified_path"), prefix).alias("file_path"),
         (F.col("offset") + F.col("row_id") - F.col("first_id") + 1).alias("line_no"),

@@ -1,8 +1,8 @@
 """Silver ``fact_trips`` kept in step with bronze as an append-only stream.
 
-Bronze trip files are read as a file stream; each micro-batch replaces the
-silver partitions of the bronze files it holds (dynamic partition overwrite
-keyed by source file). A batch replayed after a failure therefore rewrites
+Bronze trip files are read as a file stream; for each bronze partition that a
+micro-batch has a file of, the whole partition is read again and replaces the
+silver partition of the same key. A batch replayed after a failure therefore rewrites
 the same partitions, and a full silver refresh writes the same keys, so no
 mix of runs adds a row twice. The checkpoint records which files were read.
 """
@@ -10,11 +10,12 @@ mix of runs adds a row twice. The checkpoint records which files were read.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from fareline.plans.layers import silver_trip_rows
+from fareline.plans.layers import append_silver_trips, silver_trip_rows
 from fareline.streaming.sources import table_stream
-from fareline.warehouse import KEY_COLUMN, Warehouse
+from fareline.warehouse import KEY_COLUMN, Warehouse, partition_key
 
 
 def start_silver_trip_stream(
@@ -23,7 +24,11 @@ def start_silver_trip_stream(
     stream = table_stream(wh, "bronze", "fact_trips", max_files_per_trigger)
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        wh.replace_partitions("silver", "fact_trips", silver_trip_rows(batch), [KEY_COLUMN])
+        inside = F.contains("source_path", F.lit(f"/{KEY_COLUMN}="))
+        given = silver_trip_rows(batch.where(~inside))
+        wh.replace_partitions("silver", "fact_trips", given, [KEY_COLUMN])
+        keys = batch.where(inside).select(partition_key(F.col("source_path"))).distinct()
+        append_silver_trips(wh, [r[0] for r in keys.collect()])
 
     writer = stream.writeStream.foreachBatch(write_batch).option(
         "checkpointLocation", checkpoint or wh.checkpoint_path("silver_fact_trips")

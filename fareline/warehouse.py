@@ -168,9 +168,17 @@ class Warehouse:
             return self.spark.createDataFrame([], schema)
         return self.spark.read.schema(schema).option("recursiveFileLookup", "true").parquet(own)
 
-    def read_stored(self, layer: str, name: str, columns: list[str] | None = None) -> DataFrame:
-        """Reads a table written under the root, keeping its stored schema."""
-        df = self.spark.read.parquet(self.path(layer, name))
+    def read_stored(
+        self, layer: str, name: str, columns: list[str] | None = None, empty: StructType | None = None
+    ) -> DataFrame:
+        """Reads a table written under the root, keeping its stored schema.
+
+        A table without rows has no files to tell its schema; ``empty`` is then used.
+        """
+        if empty is not None and not fs.has_data_files(self.spark, self.path(layer, name)):
+            df = self.spark.createDataFrame([], empty)
+        else:
+            df = self.spark.read.parquet(self.path(layer, name))
         return df.select(*columns) if columns else df
 
     def exists(self, layer: str, name: str) -> bool:
@@ -183,7 +191,7 @@ class Warehouse:
         if (layer, name) in self.attached:
             raise ValueError(f"{layer}.{name} is attached read-only; write a new table")
         path = self.path(layer, name)
-        writer = df.write.mode("overwrite")
+        writer = df.write.mode("overwrite").option("partitionOverwriteMode", "static")
         if partition_by:
             writer = writer.partitionBy(*partition_by)
         writer.parquet(path)
@@ -222,6 +230,12 @@ def file_key(path_col) -> F.Column:
     return F.substring(F.sha2(path_col, 256), 1, 32)
 
 
+def partition_key(source_path) -> F.Column:
+    """The key of the partition that a stored file lies in, or of the file itself when it lies in none."""
+    stored = F.regexp_extract(source_path, f"/{KEY_COLUMN}=([^/]+)/", 1)
+    return F.when(stored != "", stored).otherwise(file_key(source_path))
+
+
 def file_key_of(path: str) -> str:
     """``file_key`` computed on the driver for a known path."""
     return hashlib.sha256(path.encode("utf-8")).hexdigest()[:32]

@@ -159,7 +159,7 @@ def test_archive_moves_processed_files_once(spark, wh):
     content = open(src, "rb").read()
     write_file(wh.stage_root, "trips_legacy/trips_1.txt", TRIPS[:2])
     results = ingest.run_loads(wh, RUN, USER)
-    moved = ingest.archive_processed(wh, results).collect()
+    moved = ingest.archive_processed(wh).collect()
     assert [(r.metadata_id, r.file_path, r.archive_path) for r in moved] == [
         (1, "trips/fact_trips_a.csv", "archive/trips/fact_trips_a.csv")
     ]
@@ -167,7 +167,7 @@ def test_archive_moves_processed_files_once(spark, wh):
     assert open(os.path.join(wh.stage_root, "archive/trips/fact_trips_a.csv"), "rb").read() == content
     assert os.path.exists(os.path.join(wh.stage_root, "trips_legacy/trips_1.txt"))
     again = ingest.run_loads(wh, RUN, USER)
-    assert again == [] and ingest.archive_processed(wh, again).count() == 0
+    assert again == [] and ingest.archive_processed(wh).count() == 0
 
 
 def test_file_stream_loads_each_file_once(spark, wh):

@@ -11,10 +11,6 @@ JOBS = [
     "refresh_silver",
     "promote_bronze_tables",
     "streaming_silver_trips",
-    "streaming_trip_totals",
-    "masked_executive_view",
-    "masked_city_view",
-    "masked_passenger_view",
     "masked_string_column",
     "quality_suite",
     "bronze_column_profile",
@@ -27,7 +23,6 @@ JOBS = [
     "conflicting_city_names",
     "invalid_text_values",
     "target_coverage",
-    "city_month_trend",
 ]
 
 

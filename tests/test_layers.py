@@ -114,7 +114,7 @@ def test_promotion_replaces_then_appends(spark, folder, tables):
         counts = {r.table_name: r.target_rows for r in layers.promote_bronze_tables(spark, source, target.root).collect()}
     assert counts == {t: df.count() for t, df in tables.items()}
     promoted = spark.read.parquet(f"{target.root}/bronze/dim_city")
-    assert promoted.schema == BRONZE_SCHEMAS["dim_city"] or promoted.columns == tables["dim_city"].columns
+    assert [(f.name, f.dataType) for f in promoted.schema] == [(f.name, f.dataType) for f in BRONZE_SCHEMAS["dim_city"]]
     assert rows(promoted) == rows(tables["dim_city"])
 
 

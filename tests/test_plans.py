@@ -44,8 +44,7 @@ def test_no_python_or_cartesian_operators(spark, sf001):
         for op in FORBIDDEN:
             assert op not in text, (name, op)
         for line in text.splitlines():
-            if "Window" in line and "[" in line:
-                assert "partitionBy" not in line or "List()" not in line, (name, line)
+            assert "Exchange SinglePartition" not in line or "Window" not in text, (name, line)
 
 
 def test_trips_are_reduced_before_joins(spark, sf001):
