@@ -57,7 +57,7 @@ def near_vectors(vectors: DataFrame, cosine: float = COSINE) -> DataFrame:
     def hashed(batches):
         for rows in batches:
             for _, same in rows.groupby(rows["vector"].str.len()):
-                units = _units(same["vector"])
+                units = _units(same["vector"].to_numpy())
                 yield pd.DataFrame({"node": same["node"], "codes": list(bucket_codes(units))})
 
     codes = stored(nodes.select("node", "vector").mapInPandas(hashed, "node long, codes array<long>"), "codes")
@@ -83,29 +83,35 @@ def near_vectors(vectors: DataFrame, cosine: float = COSINE) -> DataFrame:
     return out.withColumn("kept", F.col("vec_id").eqNullSafe(F.col("component_id")))
 
 
-def _units(vectors: pd.Series) -> np.ndarray:
+def _units(vectors: np.ndarray) -> np.ndarray:
     """Vectors of unit length; scaling by the largest component first keeps extreme ones finite."""
-    rows = np.stack(vectors.to_numpy()).astype(np.float64)
+    rows = np.stack(vectors).astype(np.float64)
     rows = rows / np.abs(rows).max(axis=1, keepdims=True)
     return rows / np.linalg.norm(rows, axis=1, keepdims=True)
 
 
 def _comparer(cosine: float):
     def compare(rows: pd.DataFrame) -> pd.DataFrame:
-        out = []
-        for _, piece in rows.groupby("piece"):
-            node, copies = piece["node"].to_numpy(), piece["copies"].to_numpy()
-            units, codes = _units(piece["vector"]), np.stack(piece["codes"].to_numpy())
-            table, chunk = piece["table"].iat[0], piece["chunk"].to_numpy()
-            linked = units @ units.T >= cosine
-            labels = first_reached(linked)
-            a, b = np.nonzero(np.triu(linked, 1))
-            new = ~(codes[a, :table] == codes[b, :table]).any(axis=1)
-            if piece["across"].iat[0]:
-                new &= chunk[a] != chunk[b]
-            a, b = a[new], b[new]
-            links = np.bincount(a, copies[b], len(node)) + np.bincount(b, copies[a], len(node))
-            found = pd.DataFrame({"node": node, "reached": node[labels], "links": links.astype(np.int64)})
+        rows = rows.sort_values("piece")
+        nodes, copies, chunks = (rows[c].to_numpy() for c in ("node", "copies", "chunk"))
+        tables, across, codes = rows["table"].to_numpy(), rows["across"].to_numpy(), np.stack(rows["codes"].to_numpy())
+        vectors, pieces = rows["vector"].to_numpy(), rows["piece"].to_numpy()
+        cuts = [0, *(np.flatnonzero(pieces[1:] != pieces[:-1]) + 1), len(rows)]
+        out = [pd.DataFrame({"node": nodes[:0], "reached": nodes[:0], "links": nodes[:0]})]
+        for low, high in zip(cuts[:-1], cuts[1:], strict=True):
+            piece = slice(low, high)
+            unit = _units(vectors[piece])
+            linked = unit @ unit.T >= cosine
+            np.fill_diagonal(linked, False)
+            if not linked.any():
+                continue
+            node, labels, new = nodes[piece], first_reached(linked), linked.copy()
+            for code in codes[piece, : tables[low]].T:
+                new &= code[:, None] != code[None, :]
+            if across[low]:
+                new &= chunks[piece, None] != chunks[None, piece]
+            links = new @ copies[piece]
+            found = pd.DataFrame({"node": node, "reached": node[labels], "links": links})
             out.append(found[(links > 0) | (labels != np.arange(len(node)))])
         return pd.concat(out)
 
