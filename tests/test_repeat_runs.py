@@ -39,8 +39,8 @@ def test_trend_and_attainment_of_a_worked_example(tables):
     attained = {r.city_id: (r.total_trips, r.total_target_trips, r.trip_target_delta) for r in marts.monthly_trip_attainment(executive).collect()}
     assert attained["A"] == (4, 10, -6) and attained["B"][0] == 1
     later = executive.withColumn("month", F.lit("2024-02")).withColumn("start_of_month", F.lit(dt.date(2024, 2, 1)))
-    trend = {(r.city_id, r.month): r.prev_trips for r in marts.city_month_trend(executive.union(later.select(executive.columns))).collect()}
-    assert trend["A", "2024-01"] is None and trend["A", "2024-02"] == 4
+    trend = {(r.city_id, r.month): (r.prev_month, r.trips_change) for r in marts.city_month_trend(executive.union(later.select(executive.columns))).collect()}
+    assert trend["A", "2024-01"] == (None, None) and trend["A", "2024-02"] == ("2024-01", 0)
 
 
 def test_empty_marts_empty_text_and_line_ends(spark, folder, tables):
