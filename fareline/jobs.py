@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fareline.operators import access, diagnostics, masking, quality
-from fareline.plans import ingest, layers, marts
+from fareline.plans import ingest, layers, marts, scorecard
 from fareline.schemas import AUDIT_SCHEMAS, BRONZE_SCHEMAS, BRONZE_TABLES
 from fareline.streaming import silver as silver_stream
 from fareline.streaming import totals as totals_stream
@@ -76,6 +76,13 @@ def city_month_trend(spark: SparkSession, tables_dir: str) -> DataFrame:
     return marts.city_month_trend(layers.compute_executive(bronze_tables(spark, tables_dir)))
 
 
+def monthly_scorecard(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Monthly scorecard per city that counts every fact once; doubtful rows go to quarantine tables."""
+    wh = Warehouse.over_tables(spark, tables_dir, "scorecard")
+    scorecard.quarantine_doubtful_rows(wh)
+    return scorecard.monthly_scorecard({t: wh.read("bronze", t) for t in BRONZE_TABLES})
+
+
 # ---- masked reads ----------------------------------------------------------------
 
 

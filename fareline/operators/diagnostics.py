@@ -100,6 +100,15 @@ def _issue(value: F.Column, kind: str) -> F.Column:
     return F.when(~value.rlike(DECIMAL_TEXT), F.lit("not_a_number"))
 
 
+def is_unreadable(table: str) -> F.Column:
+    """Whether a row of ``table`` holds text that will not convert to its date or number."""
+    found = [
+        F.coalesce(_issue(F.col(c), k).isin("not_a_date", "not_a_count", "not_a_number"), F.lit(False))
+        for c, k in CHECKED_TEXT.get(table, {}).items()
+    ]
+    return functools.reduce(lambda a, b: a | b, found, F.lit(False))
+
+
 def invalid_text_values(tables: dict[str, DataFrame]) -> DataFrame:
     """One row per non-NULL checked value that will not convert or join."""
     frames = []

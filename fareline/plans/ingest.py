@@ -22,6 +22,7 @@ loaded again and its partition is replaced, never doubled.
 from __future__ import annotations
 
 import datetime as dt
+import functools
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, Row, SparkSession
@@ -135,9 +136,9 @@ def _status(row_count, error_count) -> F.Column:
 
 def _store_rows(
     wh: Warehouse, control_row: Row, files: list[str], lines: DataFrame, run_time: dt.datetime, user: str
-) -> DataFrame:
-    """Parses one control row's numbered lines, appends the good rows to
-    bronze and returns the (unwritten) load-log rows of its files."""
+) -> tuple[DataFrame, DataFrame]:
+    """Parses one control row's numbered lines and appends the good rows to
+    bronze. Returns the (unwritten) load-log rows of its files and its bad lines."""
     spark = wh.spark
     table = control_row["bronze_table_name"].lower()
     schema = bronze_schema(table)
@@ -156,6 +157,11 @@ def _store_rows(
     rows = good.select(*[f.name for f in data_cols], *lineage, file_key(F.col("file_path")).alias(KEY_COLUMN))
     wh.append_keyed("bronze", table, rows)
 
+    rejected = parsed.where(F.col("rejected").isNotNull()).select(
+        F.lit(control_row["metadata_id"]).cast("bigint").alias("metadata_id"), "file_path", "line_no", "rejected.*",
+        file_key(F.concat_ws("|", F.lit(table), F.col("file_path"))).alias(KEY_COLUMN),
+    )
+
     stats = parsed.where(~F.col("is_header")).groupBy("file_path").agg(
         F.count(F.lit(1)).alias("row_parsed"),
         F.count_if(F.col("error").isNull()).alias("row_count"),
@@ -169,7 +175,7 @@ def _store_rows(
     listed = spark.createDataFrame([(f,) for f in files], StructType([StructField("file_path", StringType())]))
     row_count = F.coalesce("row_count", F.lit(0)).cast("bigint")
     row_parsed = F.coalesce("row_parsed", F.lit(0)).cast("bigint")
-    return listed.join(stats, "file_path", "left").select(
+    log = listed.join(stats, "file_path", "left").select(
         F.lit(BRONZE_SCHEMA_NAME).alias("target_schema_name"),
         F.col("file_path").alias("file_name"),
         F.lit(control_row["bronze_table_name"]).alias("target_table_name"),
@@ -184,6 +190,7 @@ def _store_rows(
         F.lit(user).alias("created_by"),
         file_key(F.concat_ws("|", F.lit(table), F.col("file_path"))).alias(KEY_COLUMN),
     )
+    return log, rejected
 
 
 def _result(wh: Warehouse, control_row: Row, files: list[str]) -> LoadResult:
@@ -213,8 +220,8 @@ def load_batch(
 
     Every file is read and numbered once (one scan, checkpointed so the
     numbering is fixed), each control row's rows are parsed from that and
-    appended to its bronze table, and the load log of all files is written
-    last, in one write.
+    appended to its bronze table, rejected lines are kept in
+    ``audit/rejected_lines``, and the load log of all files is written last.
     """
     if not plan:
         return []
@@ -224,13 +231,9 @@ def load_batch(
     unread = [f for f in all_files if f not in read and fs.size_of(wh.spark, f"{wh.stage_root}/{f}")]
     if unread:
         raise RuntimeError(f"no lines were read from {unread}")
-    logs = []
-    for row, files in plan:
-        mine = lines.where(F.col("file_path").isin(files))
-        logs.append(_store_rows(wh, row, files, mine, run_time, user))
-    log = logs[0]
-    for other in logs[1:]:
-        log = log.unionByName(other)
+    stored = [_store_rows(wh, row, files, lines.where(F.col("file_path").isin(files)), run_time, user) for row, files in plan]
+    log, rejected = (functools.reduce(DataFrame.unionByName, part) for part in zip(*stored, strict=True))
+    wh.append_keyed("audit", "rejected_lines", rejected)
     wh.append_keyed("audit", "load_log", log)
     return [_result(wh, row, files) for row, files in plan]
 

@@ -8,6 +8,7 @@ compare them case-insensitively.
 from __future__ import annotations
 
 from pyspark.sql.types import (
+    BinaryType,
     BinaryType,
     BooleanType,
     DataType,
@@ -171,9 +172,21 @@ LANDING_LINES_SCHEMA = StructType(
     ]
 )
 
+REJECTED_LINES_SCHEMA = StructType(
+    [
+        StructField("metadata_id", L),
+        StructField("file_path", S),
+        StructField("line_no", L),
+        StructField("line", BinaryType()),
+        StructField("reason", S),
+        StructField("column_name", S),
+    ]
+)
+
 AUDIT_SCHEMAS: dict[str, StructType] = {
     "file_control": FILE_CONTROL_SCHEMA,
     "load_log": LOAD_LOG_SCHEMA,
+    "rejected_lines": REJECTED_LINES_SCHEMA,
     "table_registry": TABLE_REGISTRY_SCHEMA,
     "grant_history": GRANT_HISTORY_SCHEMA,
     "catalog_objects": CATALOG_OBJECTS_SCHEMA,

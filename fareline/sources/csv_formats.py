@@ -75,7 +75,9 @@ def parse_lines(lines: DataFrame, file_format: str, columns: list[StructField])
     """Parses ``(file_path, line_no, line)`` rows of one format.
 
     Returns ``file_path, line_no, is_header, error`` (a struct of ``message``
-    and ``column``, NULL for a good line) and one typed column per field.
+    and ``column``, NULL for a good line), ``rejected`` (a struct of a bad
+    line's bytes, its ``reason`` and, for a value, the leftmost column that
+    can't be read) and one typed column per field.
     """
     if file_format not in FORMATS:
         raise ValueError(f"unknown file format {file_format!r}")
@@ -83,10 +85,11 @@ def parse_lines(lines: DataFrame, file_format: str, columns: list[StructField])
     n = len(names)
     line = F.col("line")
     if file_format == POSITIONAL:
-        df = lines.withColumn("fields", split_positional(line)).withColumn(
+        df = lines.withColumn("landed", line).withColumn("fields", split_positional(line)).withColumn(
             "expected", F.lit(n)
         )
         raw = [_empty_as_null(F.try_element_at("fields", F.lit(i + 1))) for i in range(n)]
+        places = [F.lit(i + 1) for i in range(n)]
         bad_pos = F.array_position(F.transform("fields", lambda x: ~F.is_valid_utf8(x)), True).cast("int")
         utf8_error = F.when(
             ~F.is_valid_utf8(line),
@@ -102,7 +105,7 @@ def parse_lines(lines: DataFrame, file_format: str, columns: list[StructField])
         )
         field_names = F.array(*[F.lit(x) for x in names])
     else:
-        valid = lines.withColumn("line", F.make_valid_utf8(line))
+        valid = lines.withColumn("landed", line).withColumn("line", F.make_valid_utf8(line))
         header = valid.where(F.col("line_no") == 1).select(
             "file_path",
             F.transform(split_quoted(F.col("line")), lambda x: F.lower(x)).alias("header"),
@@ -112,10 +115,11 @@ def parse_lines(lines: DataFrame, file_format: str, columns: list[StructField])
             .withColumn("fields", split_quoted(F.col("line")))
             .withColumn("expected", F.size("header"))
         )
-        raw = []
+        raw, places = [], []
         for x in names:
             pos = F.array_position("header", F.lit(x.lower())).cast("int")
             raw.append(F.when(pos > 0, F.try_element_at("fields", pos)))
+            places.append(pos)
         utf8_error = F.lit(None).cast("struct<message:string,column:string>")
         field_names = F.col("header")
 
@@ -143,11 +147,22 @@ def parse_lines(lines: DataFrame, file_format: str, columns: list[StructField])
         for (_, ok), r, f in zip(typed, raw, columns)
     ]
     error = F.coalesce(count_error, utf8_error, *type_errors)
+    misread = [F.when(~ok, F.struct(p.alias("place"), F.lit(x).alias("name"))) for (_, ok), p, x in zip(typed, places, names)]
+    reason = (
+        F.when(utf8_error.isNotNull(), "encoding")
+        .when(count_error.isNotNull(), "field_count")
+        .when(error.isNotNull(), "value")
+    )
+    rejected = F.struct(
+        F.col("landed").cast("binary").alias("line"), reason.alias("reason"),
+        F.when(reason == "value", F.array_min(F.array(*misread))["name"]).alias("column_name"),
+    )
     is_header = F.col("line_no") == 1
     return df.select(
         "file_path",
         "line_no",
         is_header.alias("is_header"),
         F.when(~is_header, error).alias("error"),
+        F.when(~is_header & error.isNotNull(), rejected).alias("rejected"),
         *[v.alias(f.name) for (v, _), f in zip(typed, columns)],
     )

@@ -204,7 +204,7 @@ def test_rows_stored_without_a_log_row_are_reloaded_once(spark, wh):
     ctl = wh.read("audit", "file_control").where("metadata_id = 2").collect()[0]
     lines = read_stage_lines(spark, wh.stage_root, ["dim_city/dim_city_202512.csv"])
     # Rows stored, then the run stops before its log write.
-    ingest._store_rows(wh, ctl, ["dim_city/dim_city_202512.csv"], lines, RUN, USER).count()
+    ingest._store_rows(wh, ctl, ["dim_city/dim_city_202512.csv"], lines, RUN, USER)[0].count()
     assert wh.read("bronze", "dim_city").count() == 3 and wh.read("audit", "load_log").count() == 0
     plan = ingest.plan_loads(wh)
     assert [files for _, files in plan] == [["dim_city/dim_city_202512.csv"]]

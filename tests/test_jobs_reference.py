@@ -23,6 +23,7 @@ JOBS = [
     "conflicting_city_names",
     "invalid_text_values",
     "target_coverage",
+    "monthly_scorecard",
 ]
 
 
