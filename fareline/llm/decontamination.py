@@ -6,8 +6,8 @@ more than the radius, so two fingerprints within it agree on a block at least,
 and an equi-join on blocks finds every such pair. Candidates are then verified
 by the exact similarity of their shingles, each weighted by how often it occurs.
 
-Two texts without a common shingle have similarity zero, so windows are only
-taken around runs of words that a document shares with an item.
+A similar window shares most of its shingles with the item, in whatever order,
+so only windows that hold enough shingles of items of their length are taken.
 """
 
 from __future__ import annotations
@@ -87,7 +87,7 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, similarity: float = SIMILA
     """
     items = benchmark.select("item_id", word_array("text").alias("item")).where(F.size("item") >= WIDTH)
     items = stored(items.withColumn("n", F.size("item")), "items")
-    windows = fingerprinted(_windows(docs, items), "window", "")
+    windows = fingerprinted(_windows(docs, items, similarity), "window", "")
     windows = windows.withColumn("key", F.explode(hamming_blocks(F.col("code"), radius)))
     items = fingerprinted(items, "item", "item_")
     items = items.withColumn("key", F.explode(hamming_blocks(F.col("item_code"), radius)))
@@ -97,29 +97,40 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, similarity: float = SIMILA
     return near.where(F.col("similarity") >= similarity).groupBy("doc_id", "item_id").agg(F.max("similarity").alias("similarity"))
 
 
-def _windows(docs: DataFrame, items: DataFrame) -> DataFrame:
-    """Item-sized windows ``(doc_id, n, window)`` around each run of words shared with an item.
+def _windows(docs: DataFrame, items: DataFrame, similarity: float) -> DataFrame:
+    """Item-sized windows ``(doc_id, n, window)`` that could be as similar to an item as asked.
 
-    A run is noticed at its first shingle only. The windows start where the run
-    puts the item's beginning, and up to as many words away as the insertions
-    and deletions that the similarity leaves room for.
+    Sets of ``a`` and ``b`` shingles reach a similarity ``s`` only with
+    ``s * (a + b) / (1 + s)`` in common, so a window needs as many places whose
+    shingle occurs in an item of its length. Each window start is taken under
+    the first such place at or after it, and thus once.
     """
-    seeds = items.select("item", "n", F.explode(F.sequence(F.lit(0), F.col("n") - WIDTH)).alias("at"))
-    seeds = stored(
-        seeds.select(
-            "n", "at", shingle_at(F.col("item"), F.col("at")).alias("seed"),
-            F.when(F.col("at") > 0, F.get("item", F.col("at") - 1)).alias("before"),
-        ).distinct(), "seeds",
-    )
+    seeds = stored(items.select("n", F.explode(plain_shingles(F.col("item"))).alias("seed")).distinct(), "seeds")
     if seeds.count() <= BROADCAST_ROWS:
         seeds = F.broadcast(seeds)
-    words = docs.select("doc_id", word_array("text").alias("words")).where(F.size("words") >= WIDTH)
-    places = words.select("doc_id", "words", F.explode(F.sequence(F.lit(0), F.size("words") - WIDTH)).alias("place"))
-    hits = places.withColumn("seed", shingle_at(F.col("words"), F.col("place"))).join(seeds, "seed")
-    hits = hits.where("before is null or place = 0 or words[place - 1] != before")
-    slack = F.ceil(F.col("n") / 9).cast("int") + 1
-    first = F.greatest(F.lit(0), F.least(F.col("place") - F.col("at"), F.size("words") - F.col("n")) - slack)
-    hits = hits.select("doc_id", "n", F.slice("words", first + 1, F.col("n") + 2 * slack).alias("near"))
-    last = F.greatest(F.lit(0), F.size("near") - F.col("n"))
-    starts = hits.select("doc_id", "n", "near", F.explode(F.sequence(F.lit(0), last)).alias("start"))
-    return starts.select("doc_id", "n", F.slice("near", F.col("start") + 1, F.col("n")).alias("window"))
+    texts = docs.select("doc_id", F.xxhash64("text").alias("text_key"), word_array("text").alias("words"))
+    texts = texts.where(F.size("words") >= WIDTH)
+    places = texts.select("*", F.explode(F.sequence(F.lit(0), F.size("words") - WIDTH)).alias("place"))
+    places = places.select(
+        "doc_id", "text_key", "place", (F.size("words") - WIDTH + 1).alias("size"),
+        shingle_at(F.col("words"), F.col("place")).alias("seed"),
+    )
+    shared = places.join(seeds, "seed").groupBy("doc_id", "text_key", "size", "n")
+    shared = shared.agg(F.array_sort(F.collect_set("place")).alias("places"))
+    wanted = F.col("n") - WIDTH + 1
+    shared = shared.withColumn("width", F.least("size", wanted))
+    need = F.ceil(similarity * (wanted + F.col("width")) / (1 + similarity) - 1e-6).cast("int")
+    shared = shared.withColumn("need", F.greatest(F.lit(1), need)).where(F.size("places") >= F.col("need"))
+    shared = shared.select("*", F.explode(F.sequence(F.lit(0), F.size("places") - F.col("need"))).alias("i"))
+    place = lambda i: F.get("places", i)
+    ranges = shared.select(
+        "doc_id", "text_key", "n",
+        F.greatest(
+            F.lit(0), place(F.col("i") + F.col("need") - 1) - F.col("width") + 1, place(F.col("i") - 1) + 1
+        ).alias("first"),
+        F.least(place(F.col("i")), F.col("size") - F.col("width")).alias("last"),
+    ).where("first <= last")
+    ranges = stored(ranges, "ranges").withColumnsRenamed({"doc_id": "in_doc", "text_key": "in_text"})
+    found = texts.join(ranges, F.col("doc_id").eqNullSafe(F.col("in_doc")) & (F.col("text_key") == F.col("in_text")))
+    starts = found.select("doc_id", "n", "words", F.explode(F.sequence("first", "last")).alias("start"))
+    return starts.select("doc_id", "n", F.slice("words", F.col("start") + 1, F.col("n")).alias("window"))

@@ -33,6 +33,7 @@ def test_matches_brute_force(spark, docs_of):
             at = rng.randrange(len(leak))
             leak[at : at + rng.randrange(2)] = prose(rng.randrange(2))
         docs.append(prose(rng.randrange(40)) + leak[rng.randrange(3) :] + prose(rng.randrange(40)))
+    docs += [prose(50) + p[at:] + p[:at] + prose(50) for p in passages[5:7] for at in range(1, len(p), 3)]
     docs = [(i, " ".join(w).title() if i % 2 else "\n".join(w)) for i, w in enumerate(docs)] + [(900, None), (901, "")]
     items = [(i, " ".join(w)) for i, w in enumerate(passages)] + [(99, None)]
     want = brute_force(docs, items)
