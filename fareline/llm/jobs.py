@@ -74,7 +74,7 @@ def quality_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def language_model_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Bigram language-model score of every document against all documents."""
+    """Trigram language-model score of every document against all documents."""
     return score_documents(_table(spark, tables_dir, "documents"))
 
 

@@ -26,7 +26,7 @@ from fareline.llm.hashing import (
 )
 from fareline.llm.tables import bucket_count, text_bytes
 
-ORDER = 2
+ORDER = 3
 BACKOFF = 0.4
 MIN_COUNT = 2
 BATCH_TEXT = 4 << 20

@@ -36,6 +36,12 @@ def test_matches_brute_force(docs_of, monkeypatch, order):
     assert got == pytest.approx(brute_force(rows, order))
 
 
+def test_two_words_of_context_by_default(docs_of):
+    rows = [(1, "a b c"), (2, "a b c"), (3, "d b e"), (4, "d b e")]
+    got = {r.doc_id: r.log_score for r in score_documents(docs_of(rows)).collect()}
+    assert got == pytest.approx(brute_force(rows, 3))
+
+
 def test_odd_inputs(docs_of):
     assert score_documents(docs_of([])).count() == 0
     rows = score_documents(docs_of([(None, "a b", 1), (3, None, 2), (3, None, 2)], ", batch int")).collect()
