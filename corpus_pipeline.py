@@ -15,7 +15,7 @@ from fareline.llm.jobs import byte_tokenizer
 from fareline.llm.packing import document_pieces, pack_sequences
 from fareline.llm.quality import score_quality, train
 from fareline.llm.repeats import remove_repeats
-from fareline.llm.shingle_join import similar_documents
+from fareline.llm.shingle_join import one_of_similar
 from fareline.llm.tables import stored
 
 
@@ -27,8 +27,7 @@ def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 def keep_one_of_similar(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keeps the document with the lowest id of each group of near duplicates."""
-    copies = similar_documents(docs).where("doc_id != component_id").select("doc_id")
-    return docs.join(copies, "doc_id", "left_anti").select(docs.columns)
+    return one_of_similar(docs)
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

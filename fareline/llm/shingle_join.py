@@ -59,9 +59,41 @@ def similar_documents(docs: DataFrame, width: int = WIDTH, percent: int = PERCEN
     themselves. Rows without a ``doc_id`` are returned with a null component
     unless a copy or a similar text has an id. Other columns are ignored.
     """
-    docs = docs.select("doc_id", "text")
+    labelled = _labelled(docs, width, percent)
+    lowest = labelled.where("label is not null").groupBy("label").agg(F.min("doc_id").alias("lowest"))
+    return labelled.join(lowest, "label", "left").select(
+        "doc_id", "n_shingles", F.coalesce("lowest", "doc_id").alias("component_id")
+    )
+
+
+def one_of_similar(docs: DataFrame, width: int = WIDTH, percent: int = PERCENT) -> DataFrame:
+    """Keeps one row of each group of similar documents, the one with the lowest ``doc_id``.
+
+    Rows without an id come last, and rows that share one are told apart by
+    their text. Texts without shingles are similar to nothing and all stay.
+    """
+    rows = _labelled(docs, width, percent).where("label is not null")
+    row = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "text_key")
+    rows = stored(rows.groupBy("label", row.alias("row")).agg(F.count("*").alias("copies")), "labels")
+    rows = rows.join(rows.groupBy("label").agg(F.min("row").alias("first")), "label")
+    rows = rows.select(
+        F.col("row.doc_id").alias("that_id"), F.col("row.text_key").alias("that_key"), "copies",
+        F.col("row").eqNullSafe(F.col("first")).alias("stays"),
+    )
+    same = F.col("doc_id").eqNullSafe(F.col("that_id")) & (F.col("text_key") == F.col("that_key"))
+    kept = docs.withColumn("text_key", F.xxhash64("text")).join(rows.where("not stays"), same, "left_anti")
+    repeated = rows.where("stays and copies > 1")
+    if not repeated.isEmpty():
+        single = kept.join(repeated, same, "left_semi").dropDuplicates(["doc_id", "text_key"])
+        kept = kept.join(repeated, same, "left_anti").unionByName(single)
+    return kept.select(docs.columns)
+
+
+def _labelled(docs: DataFrame, width: int, percent: int) -> DataFrame:
+    """Each row's ``doc_id``, ``text_key``, ``n_shingles`` and the label of its group, null without shingles."""
+    docs = docs.select("doc_id", "text", F.xxhash64("text").alias("text_key"))
     total = text_bytes(docs)
-    described = "doc_id long, n_shingles long, node long, need_lower long, need_upper long"
+    described = "doc_id long, text_key long, n_shingles long, node long, need_lower long, need_upper long"
     sets = stored(docs.mapInArrow(_describer(width, percent), described), "sets")
 
     signer = _text_signer(width, percent, bucket_count(total, BUCKET_BYTES))
@@ -71,9 +103,12 @@ def similar_documents(docs: DataFrame, width: int = WIDTH, percent: int = PERCEN
     shared = shared.groupBy("node").agg(F.sum("lower").alias("lower"), F.sum("upper").alias("upper"))
     chosen = (
         sets.join(shared, "node").where("lower >= need_lower or upper >= need_upper")
-        .groupBy("node").agg(F.min("doc_id").alias("doc_id")).select("doc_id")
+        .groupBy("node").agg(F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "text_key")).alias("row"))
+        .select("row.doc_id", "row.text_key")
     )
-    kept = docs.join(chosen, "doc_id", "left_semi").select("text")
+    kept = docs.join(chosen, ["doc_id", "text_key"], "left_semi").select("text")
+    unnamed = docs.where("doc_id is null").join(chosen.where("doc_id is null"), "text_key", "left_semi")
+    kept = kept.unionByName(unnamed.select("text").distinct())
     kept = stored(kept.mapInArrow(_set_writer(width), "node long, shingles binary"), "shingles")
 
     kept_bytes = kept.agg(F.coalesce(F.sum(F.length("shingles")), F.lit(0))).first()[0]
@@ -83,11 +118,7 @@ def similar_documents(docs: DataFrame, width: int = WIDTH, percent: int = PERCEN
     groups = connected_components(links)
 
     labelled = sets.join(groups.withColumnRenamed("component", "reached"), sets.node == groups.node, "left")
-    labelled = labelled.select("doc_id", "n_shingles", F.coalesce("reached", sets.node).alias("label"))
-    lowest = labelled.where("label is not null").groupBy("label").agg(F.min("doc_id").alias("lowest"))
-    return labelled.join(lowest, "label", "left").select(
-        "doc_id", "n_shingles", F.coalesce("lowest", "doc_id").alias("component_id")
-    )
+    return labelled.select("doc_id", "text_key", "n_shingles", F.coalesce("reached", sets.node).alias("label"))
 
 
 def _exchange(blocks: DataFrame, reduce, schema: str) -> DataFrame:
@@ -117,10 +148,11 @@ def _describer(width: int, percent: int):
                 needs = np.zeros((len(sizes), 2), np.int64)
                 needs[full] = sign(values, _without_empty(offsets), percent, subsets=False)[2]
                 columns = [
-                    batch.column("doc_id").slice(first, len(sizes)).cast(pa.int64()), pa.array(sizes, pa.int64()),
+                    batch.column("doc_id").slice(first, len(sizes)).cast(pa.int64()),
+                    batch.column("text_key").slice(first, len(sizes)), pa.array(sizes, pa.int64()),
                     pa.array(_nodes(values, offsets), mask=~full), pa.array(needs[:, 0]), pa.array(needs[:, 1]),
                 ]
-                names = ["doc_id", "n_shingles", "node", "need_lower", "need_upper"]
+                names = ["doc_id", "text_key", "n_shingles", "node", "need_lower", "need_upper"]
                 yield pa.RecordBatch.from_arrays(columns, names)
 
     return describe

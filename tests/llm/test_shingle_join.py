@@ -1,7 +1,7 @@
 import random
 import re
 
-from fareline.llm.shingle_join import similar_documents
+from fareline.llm.shingle_join import one_of_similar, similar_documents
 
 
 def brute_force(rows):
@@ -56,3 +56,14 @@ def test_empty_table_repeated_rows_and_clashing_columns(docs_of):
     rows = [(1, "a b c d e f", 7), (1, "a b c d e f", 7), (2, "a b c d e f", None), (None, "x", 1)]
     got = similar_documents(docs_of(rows, ", node int")).collect()
     assert sorted(map(tuple, got), key=repr) == [(1, 2, 1), (1, 2, 1), (2, 2, 1), (None, 1, None)]
+
+
+def test_rows_without_an_id_are_compared_and_one_of_each_group_stays(docs_of):
+    words = [str(i) for i in range(200)]
+    text, near, other = " ".join(words), " ".join([*words[:-1], "x"]), " ".join(words[::-1])
+    rows = [(5, text), (None, near), (None, near), (None, other), (None, other), (5, near), (7, "a b"), (7, "b a"), (8, None)]
+    got = similar_documents(docs_of([r for r in rows if r != (5, near)])).collect()
+    assert sorted((r.doc_id or 0, r.component_id or 0) for r in got) == [(0, 0), (0, 0), (0, 5), (0, 5), (5, 5), (7, 7), (7, 7), (8, 8)]
+    kept = [tuple(r) for r in one_of_similar(docs_of(rows)).collect()]
+    assert len(kept) == 5 and {(None, other), (7, "a b"), (7, "b a"), (8, None)} < set(kept)
+    assert [doc for doc, held in kept if held in (text, near)] == [5]
