@@ -108,9 +108,9 @@ def _windows(docs: DataFrame, items: DataFrame, similarity: float) -> DataFrame:
     seeds = stored(items.select("n", F.explode(plain_shingles(F.col("item"))).alias("seed")).distinct(), "seeds")
     if seeds.count() <= BROADCAST_ROWS:
         seeds = F.broadcast(seeds)
-    texts = docs.select("doc_id", F.xxhash64("text").alias("text_key"), word_array("text").alias("words"))
-    texts = texts.where(F.size("words") >= WIDTH)
-    places = texts.select("*", F.explode(F.sequence(F.lit(0), F.size("words") - WIDTH)).alias("place"))
+    texts = docs.select("doc_id", "text", F.xxhash64("text").alias("text_key"))
+    words = texts.select("doc_id", "text_key", word_array("text").alias("words")).where(F.size("words") >= WIDTH)
+    places = words.select("*", F.explode(F.sequence(F.lit(0), F.size("words") - WIDTH)).alias("place"))
     places = places.select(
         "doc_id", "text_key", "place", (F.size("words") - WIDTH + 1).alias("size"),
         shingle_at(F.col("words"), F.col("place")).alias("seed"),
@@ -131,6 +131,9 @@ def _windows(docs: DataFrame, items: DataFrame, similarity: float) -> DataFrame:
         F.least(place(F.col("i")), F.col("size") - F.col("width")).alias("last"),
     ).where("first <= last")
     ranges = stored(ranges, "ranges").withColumnsRenamed({"doc_id": "in_doc", "text_key": "in_text"})
+    if ranges.count() <= BROADCAST_ROWS:
+        ranges = F.broadcast(ranges)
     found = texts.join(ranges, F.col("doc_id").eqNullSafe(F.col("in_doc")) & (F.col("text_key") == F.col("in_text")))
+    found = found.select("doc_id", "n", "first", "last", word_array("text").alias("words"))
     starts = found.select("doc_id", "n", "words", F.explode(F.sequence("first", "last")).alias("start"))
     return starts.select("doc_id", "n", F.slice("words", F.col("start") + 1, F.col("n")).alias("window"))

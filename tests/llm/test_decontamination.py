@@ -2,7 +2,8 @@ import random
 
 from pyspark.sql import functions as F
 
-from fareline.llm.decontamination import find_leaks, fingerprinted, hamming_blocks, word_array
+from fareline.llm import decontamination
+from fareline.llm.decontamination import _windows, find_leaks, fingerprinted, hamming_blocks, word_array
 
 
 def brute_force(docs, items):
@@ -60,3 +61,18 @@ def test_simhash_takes_the_majority_and_empty_tables_work(spark, docs_of):
     assert [bool(row.code >> b & 1) for b in range(64)] == bits
     empty = spark.createDataFrame([], "item_id long, text string")
     assert find_leaks(docs_of([]), empty).count() == 0
+
+
+def test_large_benchmarks_shuffle_texts_without_their_word_arrays(spark, docs_of, monkeypatch):
+    monkeypatch.setattr(decontamination, "BROADCAST_ROWS", 0)
+    monkeypatch.setattr(decontamination, "stored", lambda df, name: df)
+    item = "a b c d e f g h"
+    items = spark.createDataFrame([(item.split(), 8)], "item array<string>, n int")
+    found = _windows(docs_of([(1, f"x y {item} z"), (None, item), (3, "a b c d e")]), items, 0.8)
+    shuffled = [
+        line for line in found._jdf.queryExecution().explainString(
+            spark._jvm.org.apache.spark.sql.execution.ExplainMode.fromString("formatted")
+        ).split("\n\n") if "Exchange" in line.split("\n")[0]
+    ]
+    assert shuffled and not any("words" in part for part in shuffled)
+    assert {(r.doc_id, " ".join(r.window)) for r in found.collect()} == {(1, item), (None, item)}
