@@ -8,7 +8,9 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from fareline.llm.alignment import align_texts
 from fareline.llm.decontamination import find_leaks
+from fareline.llm.exact_search import top_matches
 from fareline.llm.language_model import score_documents
 from fareline.llm.packing import document_pieces, pack_sequences
 from fareline.llm.quality import score_quality, train
@@ -87,3 +89,15 @@ def url_verdicts(spark: SparkSession, tables_dir: str) -> DataFrame:
 def near_duplicate_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Links between embeddings with a cosine of 0.95 or more."""
     return near_vectors(_table(spark, tables_dir, "embeddings"))
+
+
+def aligned_tokenizers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How the tokens of a byte-level BPE and of a sentencepiece model line up in every document."""
+    piece_model = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
+    aligned = align_texts(_table(spark, tables_dir, "documents"), byte_tokenizer(), piece_model)
+    return aligned.withColumn("groups_sha256", F.when(F.col("n_groups") > 0, F.sha2("groups", 256)).otherwise("")).drop("groups")
+
+
+def best_vector_matches(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The five embeddings with the highest scores for every fiftieth one."""
+    return top_matches(_table(spark, tables_dir, "embeddings"), "vec_id % 50 = 0")
