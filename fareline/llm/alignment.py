@@ -2,69 +2,42 @@
 
 Tokenizer A is a byte-level BPE file, B a sentencepiece model with byte
 fallback. Both always end a token before a single space between two visible
-characters, so texts are cut into *words* there, and a task aligns each
-distinct word once: the ends of A's and B's tokens are looked up in two
+characters, so texts are cut into *words* there, and the distinct words of many
+texts are aligned at once: the ends of A's and B's tokens are looked up in two
 dictionaries, the ends they share cut both id lists into groups, and the tokens
 of a group that overlap are linked.
 
-Texts are kept in *segments*, as the numbers of their words in the segment's
-dictionary. Counts of id pairs are summed over all segments; each segment asks
-once for the counts of its own pairs, however often its texts use them.
+Texts are dealt into *segments*. A first pass counts the linked id pairs of
+each segment; each segment then asks once for the corpus-wide counts of its own
+pairs, however often its texts use them, and a second pass adds them up per text.
 """
 
 from __future__ import annotations
 
+import json
 import re
-from itertools import accumulate
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
+import tiktoken
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
-from tokenizers import Tokenizer
 
 from fareline.llm.tables import stored
 
 SEGMENT_TEXT = 16 << 20
 STRIP = 1 << 20
-REMEMBERED_BYTES = 96 << 20
+#: How byte-level BPE files split a text before they merge.
+BYTE_LEVEL_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 _WORDS = re.compile(r"(?<=\S)(?= \S)")
-_SEGMENTS = (
-    "segment long, doc_id long, known boolean, words binary, "
-    "word long, groups string, links binary, n_a long, n_b long, n_groups long, a long, b long, times long"
-)
+_SEGMENTS = "segment long, is_text boolean, doc_id long, text string, a long, b long, times long"
 _ALIGNED = "doc_id long, n_a long, n_b long, n_groups long, n_links long, n_best long, count_sum long, groups string"
 
 
-def groups_of(a_sizes: list[int], b_sizes: list[int]) -> list[tuple[slice, slice]]:
-    """Slices of A's and B's tokens between the byte offsets where both end."""
-    a_at = {end: i for i, end in enumerate(accumulate(a_sizes), 1)}
-    b_at = {end: i for i, end in enumerate(accumulate(b_sizes), 1)}
-    groups, a, b = [], 0, 0
-    for end in sorted(a_at.keys() & b_at.keys()):
-        groups.append((slice(a, a_at[end]), slice(b, b_at[end])))
-        a, b = a_at[end], b_at[end]
-    return groups
-
-
-def links_of(a_sizes: list[int], b_sizes: list[int]) -> list[tuple[int, int]]:
-    """Places of the tokens of one group whose byte ranges overlap."""
-    links, a, b = [], 0, 0
-    a_end, b_end = a_sizes[0], b_sizes[0]
-    while True:
-        links.append((a, b))
-        if a_end == b_end:
-            return links
-        if a_end < b_end:
-            a += 1
-            a_end += a_sizes[a]
-        else:
-            b += 1
-            b_end += b_sizes[b]
-
-
 def _byte_values() -> dict[str, int]:
     """The byte for each character of a byte-level vocabulary: visible Latin-1 as is, the rest from U+0100 on."""
     visible = [b for b in range(256) if 33 <= b <= 126 or (b >= 161 and b != 173)]
@@ -72,65 +45,115 @@ def _byte_values() -> dict[str, int]:
     return {chr(b): b for b in visible} | {chr(256 + i): b for i, b in enumerate(hidden)}
 
 
-class WordAligner:
-    """Numbers words and remembers how the two tokenizers cut them."""
+class TokenizerPair:
+    """Two tokenizers and the bytes of their tokens.
+
+    ``byte_bpe`` is a tokenizer file whose merges are in the order of their ids,
+    so its vocabulary alone says which merge comes first.
+    """
 
     def __init__(self, byte_bpe: str, piece_model: str):
-        self.a, self.b = Tokenizer.from_file(byte_bpe), SentencePieceProcessor(model_file=piece_model)
-        self.a.encode_special_tokens = True
+        with open(byte_bpe, encoding="utf-8") as file:
+            model = json.load(file)["model"]
+        merged = [model["vocab"]["".join(m if isinstance(m, list) else m.split(" "))] for m in model["merges"]]
+        if sorted(merged) != merged:
+            raise ValueError(f"{byte_bpe}: the merges are not in the order of their ids")
         values = _byte_values()
-        self.a_bytes = {i: bytes(values[c] for c in t) for t, i in self.a.get_vocab(with_added_tokens=False).items() if values.keys() >= set(t)}
+        ranks = {bytes(map(values.__getitem__, entry)): i for entry, i in model["vocab"].items() if values.keys() >= set(entry)}
+        self.a = tiktoken.Encoding("a", pat_str=BYTE_LEVEL_PATTERN, mergeable_ranks=ranks, special_tokens={})
+        self.b = SentencePieceProcessor(model_file=piece_model)
+        self.a_bytes = [b""] * (max(ranks.values()) + 1)
+        for part, i in ranks.items():
+            self.a_bytes[i] = part
         self.b_bytes = [
             bytes([int(p[3:5], 16)]) if self.b.is_byte(i) else p.replace("▁", " ").encode()
             for i, p in enumerate(map(self.b.id_to_piece, range(self.b.get_piece_size())))
         ]
-        self.forget()
-
-    def forget(self) -> None:
-        self.number: dict[str, int] = {}
-        self.known: list[bool] = []
-        self.groups: list[str] = []
-        self.links: list[bytes] = []
-        self.sizes: list[tuple[int, int, int]] = []
-        self.held = 0
-
-    def _learn(self, words: list[str]) -> None:
-        # Each word starts with the space that sentencepiece adds by itself.
-        for word, b in zip(words, self.b.encode([w[1:] for w in words], num_threads=1), strict=True):
-            a = self.a.encode(word, add_special_tokens=False).ids
-            a_parts, b_parts = [self.a_bytes.get(i, b"") for i in a], [self.b_bytes[i] for i in b]
-            known = b"".join(a_parts) == b"".join(b_parts) == word.encode()
-            text, links, n_groups = [], [], 0
-            if known:
-                a_sizes, b_sizes = list(map(len, a_parts)), list(map(len, b_parts))
-                for left, right in groups_of(a_sizes, b_sizes):
-                    n_groups += 1
-                    text.append(f"{','.join(map(str, a[left]))}|{','.join(map(str, b[right]))}")
-                    for i, j in links_of(a_sizes[left], b_sizes[right]):
-                        links += a[left.start + i], b[right.start + j]
-            self.number[word] = len(self.known)
-            self.known.append(known)
-            self.groups.append(";".join(text))
-            self.links.append(np.array(links, "<u4").tobytes())
-            self.sizes.append((len(a), len(b), n_groups))
-            self.held += 400 + 2 * len(word) + len(self.groups[-1]) + 4 * len(links)
-
-    def numbers(self, text: str) -> np.ndarray | None:
-        """The numbers of a text's words, or None if a tokenizer doesn't keep its bytes."""
-        out, start = [], 0
-        text = " " + text
+        self.a_sizes, self.b_sizes = np.array(list(map(len, self.a_bytes))), np.array(list(map(len, self.b_bytes)))
+
+    def encode_b(self, words: list[str]) -> list[list[int]]:
+        """B's ids of words that start with the space which sentencepiece adds by itself."""
+        return self.b.encode([w[1:] for w in words], num_threads=1)
+
+
+_pairs: dict[tuple[str, str], TokenizerPair] = {}
+
+
+def tokenizer_pair(byte_bpe: str, piece_model: str) -> TokenizerPair:
+    """This process's tokenizers for two files."""
+    if (byte_bpe, piece_model) not in _pairs:
+        _pairs[byte_bpe, piece_model] = TokenizerPair(byte_bpe, piece_model)
+    return _pairs[byte_bpe, piece_model]
+
+
+class AlignedWords:
+    """The distinct words of some texts, aligned.
+
+    ``texts`` has the word numbers of each text, or None for a text without tokens. ``codes``
+    are the id pairs (B's id in the high half) of all words' links, word after
+    word, and ``n_a``, ``n_b``, ``n_groups`` and ``n_links`` each word's counts.
+    """
+
+    def __init__(self, texts: list[str | None], pair: TokenizerPair):
+        number: dict[str, int] = {}
+        numbered = [self._numbers(t, number) if t else None for t in texts]
+        kept = self._align(list(number), pair)
+        self.texts = [n if n is not None and kept[n].all() else None for n in numbered]
+
+    @staticmethod
+    def _numbers(text: str, number: dict[str, int]) -> np.ndarray:
+        out, start, text = [], 0, " " + text
         while start < len(text):
             cut = _WORDS.search(text, start + STRIP) if len(text) > start + STRIP else None
-            words = _WORDS.split(text[start : cut.start() if cut else len(text)])
-            if new := set(words).difference(self.number):
-                self._learn(sorted(new))
-            out.append(np.fromiter(map(self.number.__getitem__, words), np.int64, len(words)))
-            start = cut.start() if cut else len(text)
-        out = np.concatenate(out)
-        return out if all(map(self.known.__getitem__, np.unique(out).tolist())) else None
+            end = cut.start() if cut else len(text)
+            words = _WORDS.split(text[start:end])
+            for word in set(words).difference(number):
+                number[word] = len(number)
+            out.append(np.fromiter(map(number.__getitem__, words), np.int64, len(words)))
+            start = end
+        return np.concatenate(out)
+
+    def _align(self, words: list[str], pair: TokenizerPair) -> np.ndarray:
+        sizes, b = np.fromiter((len(w.encode()) for w in words), np.int64, len(words)), pair.encode_b(words)
+        kept, b_ids = np.ones(len(words), bool), _flat(b)
+        if b"".join(map(pair.b_bytes.__getitem__, b_ids.tolist())) != "".join(words).encode():
+            kept = np.array([b"".join(map(pair.b_bytes.__getitem__, ids)) == w.encode() for w, ids in zip(words, b, strict=True)], bool)
+            b_ids, sizes = _flat([ids for ids, keep in zip(b, kept, strict=True) if keep]), sizes * kept
+            words = [w for w, keep in zip(words, kept, strict=True) if keep]
+        # A's merges never cross the start of a word, and its tokens always keep the bytes.
+        a_ids = pair.a.encode_to_numpy("".join(words), disallowed_special=()).astype(np.int64)
+        # Offsets run on from word to word, so one pair of dictionaries serves all words.
+        a_ends, b_ends, word_ends = np.cumsum(pair.a_sizes[a_ids]), np.cumsum(pair.b_sizes[b_ids]), np.cumsum(sizes)
+        a_at = {end: i for i, end in enumerate(a_ends.tolist(), 1)}
+        b_at = {end: i for i, end in enumerate(b_ends.tolist(), 1)}
+        shared = sorted(a_at.keys() & b_at.keys())
+        self.a_cuts, self.b_cuts = ([at[end] for end in shared] for at in (a_at, b_at))
+        # Between two successive ends of either side lies exactly one overlap of an A and a B token.
+        ends = np.union1d(a_ends, b_ends)
+        self.a_ids, self.b_ids = a_ids, b_ids
+        self.codes = b_ids[np.searchsorted(b_ends, ends)] << 32 | a_ids[np.searchsorted(a_ends, ends)]
+        self.n_a, self.n_b, self.n_groups, self.n_links = (
+            np.diff(np.searchsorted(x, word_ends, "right"), prepend=0) for x in (a_ends, b_ends, np.array(shared, np.int64), ends)
+        )
+        return kept
+
+    def groups(self) -> list[str]:
+        """Each word's groups as text, every one with a semicolon at its end."""
+        a, b = list(map(str, self.a_ids.tolist())), list(map(str, self.b_ids.tolist()))
+        text = [
+            f"{a[i] if j - i == 1 else ','.join(a[i:j])}|{b[k] if m - k == 1 else ','.join(b[k:m])};"
+            for i, j, k, m in zip([0, *self.a_cuts], self.a_cuts, [0, *self.b_cuts], self.b_cuts, strict=False)
+        ]
+        ends = np.cumsum(self.n_groups).tolist()
+        return ["".join(text[i:j]) for i, j in zip([0, *ends], ends, strict=False)]
+
+
+def _lengths(rows: list) -> np.ndarray:
+    return np.fromiter(map(len, rows), np.int64, len(rows))
 
 
-_aligners: dict[tuple[str, str], WordAligner] = {}
+def _flat(rows: list[list[int]]) -> np.ndarray:
+    return np.fromiter(chain.from_iterable(rows), np.int64)
 
 
 def _sums(values: np.ndarray, sizes: np.ndarray) -> np.ndarray:
@@ -140,16 +163,16 @@ def _sums(values: np.ndarray, sizes: np.ndarray) -> np.ndarray:
     return ends[at[1:]] - ends[at[:-1]]
 
 
-def _batch(schema: pa.Schema, **columns) -> pa.RecordBatch:
-    n = len(next(iter(columns.values())))
-    return pa.RecordBatch.from_arrays([pa.array(columns[f.name], f.type) if f.name in columns else pa.nulls(n, f.type) for f in schema], schema=schema)
-
-
 def _schema(text: str) -> pa.Schema:
-    kinds = {"long": pa.int64(), "boolean": pa.bool_(), "binary": pa.binary(), "string": pa.string()}
+    kinds = {"long": pa.int64(), "boolean": pa.bool_(), "string": pa.string()}
     return pa.schema([(name, kinds[kind]) for name, kind in map(str.split, text.split(", "))])
 
 
+def _batch(schema: pa.Schema, **columns) -> pa.RecordBatch:
+    n = len(columns["segment"])
+    return pa.RecordBatch.from_arrays([pa.array(columns[f.name], f.type) if f.name in columns else pa.nulls(n, f.type) for f in schema], schema=schema)
+
+
 def align_texts(docs: DataFrame, byte_bpe: str, piece_model: str) -> DataFrame:
     """Aligns the tokens of every whole text with a leading space.
 
@@ -163,80 +186,50 @@ def align_texts(docs: DataFrame, byte_bpe: str, piece_model: str) -> DataFrame:
     """
     schema = _schema(_SEGMENTS)
 
-    def segment(number: int, aligner: WordAligner, held: list) -> list[pa.RecordBatch]:
-        texts = [n for _, n in held if n is not None]
-        used, place, times = np.unique(np.concatenate([*texts, np.zeros(0, np.int64)]), return_inverse=True, return_counts=True)
-        place = place.astype("<u2" if len(used) <= 1 << 16 else "<u4")
-        cuts = iter(np.split(place, np.cumsum(list(map(len, texts)))))
-        out = [
-            _batch(
-                schema, segment=[number] * len(part), doc_id=[d for d, _ in part], known=[n is not None for _, n in part],
-                words=[b"" if n is None else next(cuts).tobytes() for _, n in part],
-            )
-            for part in (held[i : i + 500] for i in range(0, len(held), 500))
-        ]
-        if len(used):
-            used = used.tolist()
-            n_a, n_b, n_groups = zip(*map(aligner.sizes.__getitem__, used), strict=True)
-            links = [aligner.links[i] for i in used]
-            out.append(_batch(
-                schema, segment=[number] * len(used), word=range(len(used)), groups=[aligner.groups[i] for i in used],
-                links=links, n_a=n_a, n_b=n_b, n_groups=n_groups,
-            ))
-            codes = np.frombuffer(b"".join(links), "<u8")
-            pairs, which = np.unique(codes, return_inverse=True)
-            sums = np.zeros(len(pairs), np.int64)
-            np.add.at(sums, which, np.repeat(times, [len(x) // 8 for x in links]))
-            a, b = (pairs & np.uint64(0xFFFFFFFF)).astype(np.int64), (pairs >> np.uint64(32)).astype(np.int64)
-            out.append(_batch(schema, segment=np.full(len(pairs), number), a=a, b=b, times=sums))
-        return out
-
-    def run(batches):
-        aligner = _aligners.get((byte_bpe, piece_model)) or _aligners.setdefault((byte_bpe, piece_model), WordAligner(byte_bpe, piece_model))
-        first, segments, held, size = TaskContext.get().partitionId() << 32, 0, [], 0
+    def counted(segment: int, held: list[pa.RecordBatch]):
+        words = AlignedWords([t for part in held for t in part["text"].to_pylist()], tokenizer_pair(byte_bpe, piece_model))
+        for part in held:
+            yield _batch(schema, segment=[segment] * len(part), is_text=[True] * len(part), doc_id=part["doc_id"], text=part["text"])
+        times = np.bincount(np.concatenate([*(n for n in words.texts if n is not None), np.zeros(0, np.int64)]), minlength=len(words.n_links))
+        pairs, which = np.unique(words.codes, return_inverse=True)
+        sums = np.bincount(which, np.repeat(times, words.n_links), len(pairs)).astype(np.int64)
+        pairs, sums = pairs[sums > 0], sums[sums > 0]
+        columns = {"a": pairs & 0xFFFFFFFF, "b": pairs >> 32, "times": sums}
+        yield _batch(schema, segment=np.full(len(pairs), segment), is_text=np.zeros(len(pairs), bool), **columns)
+
+    def count(batches):
+        segment, held, size = TaskContext.get().partitionId() << 32, [], 0
         for batch in batches:
-            for doc, text in zip(batch.column("doc_id").to_pylist(), batch.column("text"), strict=True):
-                text = text.as_py()
-                held.append((doc, aligner.numbers(text) if text else None))
-                size += len(text or "") + 100
+            for low in range(0, len(batch), 100):
+                held.append(batch.slice(low, 100))
+                size += held[-1]["text"].nbytes + 100 * len(held[-1])
                 if size >= SEGMENT_TEXT:
-                    yield from segment(first + segments, aligner, held)
-                    held, size, segments = [], 0, segments + 1
-                    if aligner.held > REMEMBERED_BYTES:
-                        aligner.forget()
+                    yield from counted(segment, held)
+                    segment, held, size = segment + 1, [], 0
         if held:
-            yield from segment(first + segments, aligner, held)
-            if aligner.held > REMEMBERED_BYTES:
-                aligner.forget()
-
-    parts = stored(docs.select("doc_id", "text").mapInArrow(run, _SEGMENTS), "segments")
-    asked = parts.where("times is not null")
-    counts = asked.groupBy("a", "b").agg(F.sum("times").alias("count"))
-    counts = stored(counts, "pairs")
+            yield from counted(segment, held)
+
+    def add_up(rows: pa.Table) -> pa.Table:
+        docs, pairs = rows.filter(rows["is_text"]), rows.filter(pc.invert(rows["is_text"]))
+        words = AlignedWords(docs["text"].to_pylist(), tokenizer_pair(byte_bpe, piece_model))
+        codes = pairs["b"].to_numpy() << 32 | pairs["a"].to_numpy()
+        order = np.argsort(codes)
+        counts = np.append(pairs["count"].to_numpy()[order], 0)
+        best = np.append(pairs["best"].to_numpy(zero_copy_only=False)[order], False).astype(np.int64)
+        # Words that only occur in texts without tokens have no counts and are not used below.
+        at = np.searchsorted(codes[order], words.codes)
+        worth = [words.n_a, words.n_b, words.n_groups, words.n_links, _sums(best[at], words.n_links), _sums(counts[at], words.n_links)]
+        texts = [np.zeros(0, np.int64) if n is None else n for n in words.texts]
+        flat, lengths, groups = np.concatenate(texts), _lengths(texts), words.groups()
+        columns = [docs["doc_id"], *(pa.array(_sums(w[flat], lengths), pa.int64()) for w in worth)]
+        columns.append(pa.array(["".join(map(groups.__getitem__, n.tolist()))[:-1] for n in texts], pa.string()))
+        return pa.Table.from_arrays(columns, schema=_schema(_ALIGNED))
+
+    parts = stored(docs.select("doc_id", "text").mapInArrow(count, _SEGMENTS), "segments")
+    asked = parts.where("not is_text")
+    counts = stored(asked.groupBy("a", "b").agg(F.sum("times").alias("count")), "pairs")
     highest = counts.groupBy("b").agg(F.max("count").alias("highest"))
     counts = counts.join(highest, "b").select("a", "b", "count", (F.col("count") == F.col("highest")).alias("best"))
-    answers = asked.select("segment", "a", "b").join(counts, ["a", "b"])
-    rows = parts.where("times is null").drop("a", "b", "times").unionByName(answers, allowMissingColumns=True)
-    return rows.groupBy("segment").applyInArrow(_texts_of_segment, _ALIGNED)
-
-
-def _texts_of_segment(rows: pa.Table) -> pa.Table:
-    """Sums up what the words of each text of a segment are worth."""
-    pairs = rows.filter(rows["a"].is_valid())
-    codes = pairs["b"].to_numpy().astype(np.uint64) << np.uint64(32) | pairs["a"].to_numpy().astype(np.uint64)
-    order = np.argsort(codes)
-    words = rows.filter(rows["word"].is_valid()).sort_by("word")
-    links = words["links"].to_pylist()
-    sizes = np.array([len(x) // 8 for x in links], np.int64)
-    at = order[np.searchsorted(codes, np.frombuffer(b"".join(links), "<u8"), sorter=order)]
-    worth = [words[c].to_numpy() for c in ("n_a", "n_b", "n_groups")]
-    worth += [sizes, _sums(pairs["best"].to_numpy(zero_copy_only=False)[at].astype(np.int64), sizes), _sums(pairs["count"].to_numpy()[at], sizes)]
-    groups = words["groups"].to_pylist()
-
-    docs = rows.filter(rows["known"].is_valid())
-    kind = "<u2" if len(words) <= 1 << 16 else "<u4"
-    places = [np.frombuffer(x, kind) for x in docs["words"].to_pylist()]
-    flat, lengths = np.concatenate([*places, np.zeros(0, kind)]), np.array(list(map(len, places)), np.int64)
-    columns = [docs["doc_id"], *(pa.array(_sums(w[flat], lengths)) for w in worth)]
-    columns.append(pa.array([";".join(map(groups.__getitem__, p.tolist())) for p in places], pa.string()))
-    return pa.Table.from_arrays(columns, schema=_schema(_ALIGNED))
+    answers = asked.select("segment", "is_text", "a", "b").join(counts, ["a", "b"])
+    rows = parts.where("is_text").select("segment", "is_text", "doc_id", "text").unionByName(answers, allowMissingColumns=True)
+    return rows.groupBy("segment").applyInArrow(add_up, _ALIGNED)

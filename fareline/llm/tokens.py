@@ -20,17 +20,23 @@ _PIECES = re.compile(r"(?<=\S)(?= \S)")
 
 
 class PieceEncoder:
-    """Encodes texts without special tokens; their names in a text are ordinary text."""
+    """Encodes texts without adding special tokens.
 
-    def __init__(self, path: str):
+    Names of special tokens inside a text become those tokens, as the tokenizer
+    does by default, or stay ordinary text with ``names_as_text``.
+    """
+
+    def __init__(self, path: str, names_as_text: bool = False):
         with open(path, encoding="utf-8") as file:
             source = file.read()
-        self.splitting, self.plain = Tokenizer.from_str(source), Tokenizer.from_str(source)
-        self.plain.encode_special_tokens = True
+        self.splitting, self.single = Tokenizer.from_str(source), Tokenizer.from_str(source)
+        self.single.encode_special_tokens = names_as_text
         self.separator = self.splitting.token_to_id(SEPARATOR)
         self.known: dict[str, bytes] = {}
 
-    def _learn(self, pieces: list[str]) -> None:
+    def ids(self, pieces: list[str]) -> dict[str, bytes]:
+        """The ids of each piece as little-endian unsigned 32-bit integers, without remembering them."""
+        found = {}
         for low in range(0, len(pieces), 1000):
             some = [p for p in pieces[low : low + 1000] if "<|" not in p and "|>" not in p]
             if some:
@@ -38,10 +44,11 @@ class PieceEncoder:
                 ids = np.array(encoded[0].ids, "<u4")
                 start, flat = 0, ids.tobytes()
                 for piece, end in zip(some, [*np.flatnonzero(ids == self.separator).tolist(), len(ids)], strict=True):
-                    self.known[piece] = flat[4 * start : 4 * end]
+                    found[piece] = flat[4 * start : 4 * end]
                     start = end + 1
             for piece in set(pieces[low : low + 1000]).difference(some):
-                self.known[piece] = np.array(self.plain.encode(piece, add_special_tokens=False).ids, "<u4").tobytes()
+                found[piece] = np.array(self.single.encode(piece, add_special_tokens=False).ids, "<u4").tobytes()
+        return found
 
     def encode(self, texts: list[str]) -> list[np.ndarray]:
         """Token ids of each text."""
@@ -50,7 +57,7 @@ class PieceEncoder:
         split = [_PIECES.split(t) if t else [] for t in texts]
         new = set(chain.from_iterable(split)).difference(self.known)
         if new:
-            self._learn(list(new))
+            self.known |= self.ids(list(new))
         get = self.known.__getitem__
         return [np.frombuffer(b"".join(map(get, pieces)), "<u4") for pieces in split]
 

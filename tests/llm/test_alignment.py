@@ -70,13 +70,14 @@ def test_matches_brute_force(spark, docs_of, files, monkeypatch, segment):
 
 
 def test_long_texts_are_read_in_strips(files, monkeypatch):
-    aligner = alignment.WordAligner(*files)
-    texts = [t for _, t in made_up_rows() if t and "\x00" not in t]
-    whole = [aligner.numbers(t) for t in texts]
+    texts = [t for _, t in made_up_rows()]
+    pair = alignment.tokenizer_pair(*files)
+    whole = alignment.AlignedWords(texts, pair)
     monkeypatch.setattr(alignment, "STRIP", 7)
-    for text, numbers in zip(texts, whole, strict=True):
-        strips = aligner.numbers(text)
-        assert strips is numbers or strips.tolist() == numbers.tolist()
+    strips = alignment.AlignedWords(texts, pair)
+    assert [n is None for n in whole.texts] == [n is None for n in strips.texts]
+    for a, b in zip(whole.texts, strips.texts, strict=True):
+        assert a is b is None or [whole.groups()[i] for i in a] == [strips.groups()[i] for i in b]
 
 
 def test_empty_table(docs_of, files):

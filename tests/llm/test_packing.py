@@ -21,7 +21,6 @@ ODD = [
 @pytest.fixture(scope="module")
 def plain():
     tokenizer = Tokenizer.from_file(TOKENIZER)
-    tokenizer.encode_special_tokens = True
     return lambda text: tokenizer.encode(text or "", add_special_tokens=False).ids
 
 
