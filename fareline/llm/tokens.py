@@ -1,9 +1,9 @@
 """Fast token ids from a byte-level BPE tokenizer file.
 
-A byte-level BPE never merges across a single space between two visible
-characters, so a text is encoded in such pieces, and a worker remembers the
-ids of the pieces it has met. Only new pieces go through the tokenizer, many
-at a time, separated by its end-of-text token.
+A byte-level BPE always starts a token at a single space before a visible
+character, so a text is encoded in words that begin there, and a worker
+remembers the ids of the words it has met. Only new words go through the
+tokenizer, many at a time; the bytes of its tokens tell where each word ends.
 """
 
 from __future__ import annotations
@@ -14,52 +14,52 @@ from itertools import chain
 import numpy as np
 from tokenizers import Tokenizer
 
-SEPARATOR = "<|endoftext|>"
 REMEMBERED = 800_000
-_PIECES = re.compile(r"(?<=\S)(?= \S)")
+TOGETHER = 10_000
+_WORDS = re.compile(r"(?<=\S)(?= \S)")
+_ODD_SPACE = re.compile(r" (?:\s|$)|^ ")
 
 
 class PieceEncoder:
-    """Encodes texts without adding special tokens.
+    """Encodes texts as the tokenizer itself does, without adding special tokens."""
 
-    Names of special tokens inside a text become those tokens, as the tokenizer
-    does by default, or stay ordinary text with ``names_as_text``.
-    """
-
-    def __init__(self, path: str, names_as_text: bool = False):
-        with open(path, encoding="utf-8") as file:
-            source = file.read()
-        self.splitting, self.single = Tokenizer.from_str(source), Tokenizer.from_str(source)
-        self.single.encode_special_tokens = names_as_text
-        self.separator = self.splitting.token_to_id(SEPARATOR)
+    def __init__(self, path: str):
+        self.tokenizer = Tokenizer.from_file(path)
+        vocabulary = self.tokenizer.get_vocab()
+        self.sizes = np.zeros(max(vocabulary.values()) + 1, np.int64)
+        self.sizes[list(vocabulary.values())] = list(map(len, vocabulary))
         self.known: dict[str, bytes] = {}
 
-    def ids(self, pieces: list[str]) -> dict[str, bytes]:
-        """The ids of each piece as little-endian unsigned 32-bit integers, without remembering them."""
-        found = {}
-        for low in range(0, len(pieces), 1000):
-            some = [p for p in pieces[low : low + 1000] if "<|" not in p and "|>" not in p]
-            if some:
-                encoded = self.splitting.encode_batch_fast([SEPARATOR.join(some)], add_special_tokens=False)
-                ids = np.array(encoded[0].ids, "<u4")
-                start, flat = 0, ids.tobytes()
-                for piece, end in zip(some, [*np.flatnonzero(ids == self.separator).tolist(), len(ids)], strict=True):
-                    found[piece] = flat[4 * start : 4 * end]
-                    start = end + 1
-            for piece in set(pieces[low : low + 1000]).difference(some):
-                found[piece] = np.array(self.single.encode(piece, add_special_tokens=False).ids, "<u4").tobytes()
-        return found
+    def _ids(self, text: str) -> np.ndarray:
+        return np.array(self.tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids, "<u4")
+
+    def _learn(self, words: list[str]) -> None:
+        """Remembers words by their text without the leading space."""
+        named = [w for w in words if "<|" in w or "|>" in w]
+        self.known |= {w: self._ids(f" {w}").tobytes() for w in named}
+        plain = list(set(words).difference(named)) if named else words
+        for low in range(0, len(plain), TOGETHER):
+            some = plain[low : low + TOGETHER]
+            ids = self._ids(f" {' '.join(some)}")
+            ends = np.cumsum([len(w.encode()) + 1 for w in some])
+            cuts = (4 * (np.searchsorted(np.cumsum(self.sizes[ids]), ends) + 1)).tolist()
+            flat = ids.tobytes()
+            self.known |= {w: flat[a:b] for w, a, b in zip(some, [0, *cuts], cuts, strict=False)}
 
     def encode(self, texts: list[str]) -> list[np.ndarray]:
         """Token ids of each text."""
         if len(self.known) > REMEMBERED:
             self.known.clear()
-        split = [_PIECES.split(t) if t else [] for t in texts]
-        new = set(chain.from_iterable(split)).difference(self.known)
+        heads, rest = [], []
+        for text in texts:
+            words = text.split(" ") if not _ODD_SPACE.search(text) else [w[i > 0 :] for i, w in enumerate(_WORDS.split(text))]
+            heads.append(words[0])
+            rest.append(words[1:])
+        new = set(chain.from_iterable(rest)).difference(self.known)
         if new:
-            self.known |= self.ids(list(new))
+            self._learn(list(new))
         get = self.known.__getitem__
-        return [np.frombuffer(b"".join(map(get, pieces)), "<u4") for pieces in split]
+        return [np.frombuffer(self._ids(head).tobytes() + b"".join(map(get, words)), "<u4") for head, words in zip(heads, rest, strict=True)]
 
 
 _encoders: dict[str, PieceEncoder] = {}
