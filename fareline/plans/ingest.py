@@ -36,12 +36,14 @@ from fareline.schemas import (
     BRONZE_TABLES,
     LINEAGE_COLUMNS,
     LOAD_LOG_SCHEMA,
+    REQUIRED_COLUMNS,
+    UNIQUE_COLUMNS,
     bronze_schema,
     has_lineage,
 )
 from fareline.sources.csv_formats import parse_lines
 from fareline.sources.stage import list_stage, read_stage_lines
-from fareline.warehouse import KEY_COLUMN, Warehouse, file_key, file_key_of
+from fareline.warehouse import KEY_COLUMN, Warehouse, file_key, file_key_of, partition_key
 
 LOADED = "LOADED"
 PARTIALLY_LOADED = "PARTIALLY_LOADED"
@@ -134,6 +136,28 @@ def _status(row_count, error_count) -> F.Column:
     )
 
 
+def _reject_known_values(wh: Warehouse, table: str, column: str, parsed: DataFrame) -> DataFrame:
+    """Marks good lines as bad whose ``column`` value the table or an earlier good line holds.
+
+    Lines are compared by file path, then number. Rows that a stopped run
+    stored for one of these files belong to that file: its own lines may load
+    them again, which replaces them, and other files' lines may not.
+    """
+    good = parsed.where(~F.col("is_header") & F.col("error").isNull())
+    own = file_key(F.col("file_path"))
+    held = wh.read_with_source("bronze", table).select(column, partition_key(F.col("source_path")).alias("holder")).distinct()
+    free = good.select(column, "file_path", "line_no", own.alias("own")).join(held, column, "left").groupBy(column, "file_path", "line_no").agg(
+        F.bool_and(F.col("holder").isNull() | (F.col("holder") == F.col("own"))).alias("free")
+    )
+    first = free.where("free").groupBy(column).agg(F.min(F.struct("file_path", "line_no")).alias("first"))
+    known = ~F.coalesce(F.struct("file_path", "line_no") == F.col("first"), F.lit(False)) & ~F.col("is_header") & F.col("error").isNull()
+    error = F.struct(F.format_string(f"{column} '%s' is already loaded", F.col(column).cast("string")).alias("message"), F.lit(column).alias("column"))
+    rejected = F.struct(F.col("landed").alias("line"), F.lit("repeated").alias("reason"), F.lit(column).alias("column_name"))
+    return parsed.join(first, column, "left").withColumns(
+        {"error": F.when(known, error).otherwise(F.col("error")), "rejected": F.when(known, rejected).otherwise(F.col("rejected"))}
+    )
+
+
 def _store_rows(
     wh: Warehouse, control_row: Row, files: list[str], lines: DataFrame, run_time: dt.datetime, user: str
 ) -> tuple[DataFrame, DataFrame]:
@@ -144,7 +168,9 @@ def _store_rows(
     schema = bronze_schema(table)
     data_cols = [f for f in schema.fields if f.name not in LINEAGE_COLUMNS]
     when_loaded = ntz_literal(run_time)
-    parsed = parse_lines(lines, control_row["file_format_type"], data_cols)
+    parsed = parse_lines(lines, control_row["file_format_type"], data_cols, REQUIRED_COLUMNS.get(table, ()))
+    if table in UNIQUE_COLUMNS:
+        parsed = _reject_known_values(wh, table, UNIQUE_COLUMNS[table], parsed).checkpoint()
 
     good = parsed.where(~F.col("is_header") & F.col("error").isNull())
     lineage = []
@@ -287,7 +313,8 @@ def archive_processed(wh: Warehouse) -> DataFrame:
     """Moves every file that the load log lists and that is still on the stage.
 
     A file goes to its control row's archive folder, followed by its name after
-    the row's folder. Files that an earlier, stopped run left behind are moved
+    the row's folder. A path that landed again after it was archived stays, as
+    it was not loaded a second time. Files that an earlier, stopped run left behind are moved
     as well. Raises when a file can't be moved, after moving the others.
     """
     control = active_control_rows(wh.read("audit", "file_control"))
@@ -300,6 +327,8 @@ def archive_processed(wh: Warehouse) -> DataFrame:
     moved, failed = [], []
     for r in waiting.join(rows, "metadata_id").select("metadata_id", "file_path", "folder", "archive").collect():
         target = r.archive + r.file_path[len(r.folder) :]
+        if fs.exists(wh.spark, f"{wh.stage_root}/{target}"):
+            continue
         done = fs.move(wh.spark, f"{wh.stage_root}/{r.file_path}", f"{wh.stage_root}/{target}")
         (moved if done else failed).append((r.metadata_id, r.file_path, target))
     if failed:

@@ -192,6 +192,12 @@ AUDIT_SCHEMAS: dict[str, StructType] = {
     "catalog_objects": CATALOG_OBJECTS_SCHEMA,
 }
 
+# Tables whose rows need a value in each of these columns to be loaded.
+REQUIRED_COLUMNS: dict[str, tuple[str, ...]] = {"dim_date": ("date", "start_of_month", "month_name", "day_type")}
+
+# Tables that hold each value of a column once; a load adds new values only.
+UNIQUE_COLUMNS: dict[str, str] = {"dim_date": "date"}
+
 # Silver tables keep their bronze columns; the list is checked by position.
 SILVER_COLUMNS: dict[str, tuple[str, ...]] = {
     name: tuple(schema.fieldNames()) for name, schema in BRONZE_SCHEMAS.items()

@@ -28,8 +28,8 @@ POSITIONAL = "CSV_FORMAT"
 WITH_HEADER = "CSV_FORMAT_WITH_HEADER"
 FORMATS = (POSITIONAL, WITH_HEADER)
 
-# A comma followed by an even number of double quotes up to the end of line.
-COMMA_OUTSIDE_QUOTES = ',(?=(?:[^"]*"[^"]*")*[^"]*$)'
+# Marks the commas that separate fields; a landed line never holds its own line end.
+FIELD_END = "\n"
 
 
 def _empty_as_null(c: Column) -> Column:
@@ -48,7 +48,16 @@ def split_positional(line: Column) -> Column:
 
 
 def split_quoted(line: Column) -> Column:
-    return F.transform(F.split(line, COMMA_OUTSIDE_QUOTES, -1), unquote_and_trim)
+    """Fields of a line cut at each comma that an even number of double quotes follows.
+
+    The line is cut at its quotes, and every other piece, counted from the end,
+    lies outside of them. Each piece is read once, however many quotes there are.
+    """
+    marked = F.transform(
+        F.reverse(F.split(line, '"', -1)),
+        lambda piece, i: F.when(i % 2 == 0, F.replace(piece, F.lit(","), F.lit(FIELD_END))).otherwise(piece),
+    )
+    return F.transform(F.split(F.array_join(F.reverse(marked), '"'), FIELD_END, -1), unquote_and_trim)
 
 
 def _typed(raw: Column, field: StructField) -> tuple[Column, Column]:
@@ -71,13 +80,16 @@ def _kind(field: StructField) -> str:
     )
 
 
-def parse_lines(lines: DataFrame, file_format: str, columns: list[StructField]) -> DataFrame:
+def parse_lines(
+    lines: DataFrame, file_format: str, columns: list[StructField], required: tuple[str, ...] = ()
+) -> DataFrame:
     """Parses ``(file_path, line_no, line)`` rows of one format.
 
     Returns ``file_path, line_no, is_header, error`` (a struct of ``message``
     and ``column``, NULL for a good line), ``rejected`` (a struct of a bad
     line's bytes, its ``reason`` and, for a value, the leftmost column that
-    can't be read) and one typed column per field.
+    can't be read), the line's bytes as ``landed`` and one typed column per
+    field. A line without a value for a ``required`` column is bad.
     """
     if file_format not in FORMATS:
         raise ValueError(f"unknown file format {file_format!r}")
@@ -146,8 +158,14 @@ def parse_lines(lines: DataFrame, file_format: str, columns: list[StructField])
         )
         for (_, ok), r, f in zip(typed, raw, columns)
     ]
-    error = F.coalesce(count_error, utf8_error, *type_errors)
-    misread = [F.when(~ok, F.struct(p.alias("place"), F.lit(x).alias("name"))) for (_, ok), p, x in zip(typed, places, names)]
+    empty = [F.lit(x in required) & r.isNull() for x, r in zip(names, raw)]
+    empty_errors = [
+        F.when(e, F.struct(F.lit("a value is missing").alias("message"), F.lit(x).alias("column")))
+        for e, x in zip(empty, names)
+        if x in required
+    ]
+    error = F.coalesce(count_error, utf8_error, *type_errors, *empty_errors)
+    misread = [F.when(~ok | e, F.struct(p.alias("place"), F.lit(x).alias("name"))) for (_, ok), e, p, x in zip(typed, empty, places, names)]
     reason = (
         F.when(utf8_error.isNotNull(), "encoding")
         .when(count_error.isNotNull(), "field_count")
@@ -164,5 +182,6 @@ def parse_lines(lines: DataFrame, file_format: str, columns: list[StructField])
         is_header.alias("is_header"),
         F.when(~is_header, error).alias("error"),
         F.when(~is_header & error.isNotNull(), rejected).alias("rejected"),
+        F.col("landed").cast("binary").alias("landed"),
         *[v.alias(f.name) for (v, _), f in zip(typed, columns)],
     )

@@ -6,6 +6,7 @@ folder the test writes with plain Python.
 
 import datetime as dt
 import os
+import random
 import tempfile
 
 import pytest
@@ -13,6 +14,7 @@ from pyspark.sql import functions as F
 
 from fareline.plans import ingest
 from fareline.schemas import BRONZE_SCHEMAS, FILE_CONTROL_SCHEMA
+from fareline.sources.csv_formats import split_quoted
 from fareline.sources.stage import read_stage_lines
 from fareline.streaming import file_load
 from fareline.warehouse import Warehouse
@@ -138,6 +140,71 @@ def test_discovery_rules_and_rerun(spark, wh):
     assert wh.read("bronze", "fact_trips").count() == 1
 
 
+def test_lines_with_very_many_quotes(spark, wh):
+    rows = [*CITIES[:2], b",".join([b'"a,b"'] * 20_000), b'"' * 30_001 + b",MX04", CITIES[2]]
+    write_file(wh.stage_root, "dim_city/dim_city_202601.csv", rows)
+    results = ingest.run_loads(wh, RUN, USER, [2])
+    assert sorted(r.city_id for r in results[0].rows.collect() if r.city_id in ("MX01", "MX02")) == ["MX01", "MX02"]
+    log = log_by_file(results)["dim_city/dim_city_202601.csv"]
+    assert log["row_parsed"] == 4 and log["first_error_message"] == "expected 2 fields, found 20000"
+
+
+def test_commas_outside_quotes_separate_fields(spark):
+    rng = random.Random(5)
+    lines = ["".join(rng.choice('a ",') for _ in range(rng.randrange(14))) for _ in range(3000)]
+    found = spark.createDataFrame([(x,) for x in lines], "line string").select("line", split_quoted(F.col("line")))
+    for line, fields in found.collect():
+        cuts = [-1, *(i for i, c in enumerate(line) if c == "," and line[i:].count('"') % 2 == 0), len(line)]
+        parts = [line[a + 1 : b].strip(" ") for a, b in zip(cuts, cuts[1:])]
+        parts = [p[1:-1].replace('""', '"').strip(" ") if len(p) > 1 and p[0] == p[-1] == '"' else p for p in parts]
+        assert fields == [p or None for p in parts], line
+
+
+CALENDAR = b"date,start_of_month,month_name,day_type"
+
+
+def day(date, kind=b"Weekday"):
+    return b",".join([date, date[:8] + b"01", b"January", kind])
+
+
+def test_calendar_days_load_once(spark, wh):
+    write_file(wh.stage_root, "calendar/dim_date_a.csv", [CALENDAR, day(b"2026-01-01"), day(b"2026-01-02")])
+    ingest.run_loads(wh, RUN, USER, [6])
+    again = [day(b"2026-01-02"), day(b"2026-01-03"), b" 2026-01-03 ,2026-01-01,January,Weekday", day(b"2026-01-04", b""), day(b"2026-01-04"), day(b"2026-02-30")]
+    write_file(wh.stage_root, "calendar/dim_date_c.csv", [CALENDAR, *again])
+    write_file(wh.stage_root, "calendar/dim_date_b.csv", [CALENDAR, day(b"2026-01-04", b"Weekend")])
+    log = log_by_file(ingest.run_loads(wh, RUN, USER, [6]))
+    assert log["calendar/dim_date_b.csv"]["row_count"] == 1
+    assert (log["calendar/dim_date_c.csv"]["row_count"], log["calendar/dim_date_c.csv"]["error_count"]) == (1, 5)
+    days = wh.read("bronze", "dim_date").collect()
+    assert sorted((r.date.day, r.day_type) for r in days) == [(1, "Weekday"), (2, "Weekday"), (3, "Weekday"), (4, "Weekend")]
+    rejected = wh.read("audit", "rejected_lines").where("file_path like '%_c.csv'").collect()
+    assert sorted((r.line_no, r.reason, r.column_name) for r in rejected) == [
+        (2, "repeated", "date"), (4, "repeated", "date"), (5, "value", "day_type"), (6, "repeated", "date"), (7, "value", "date"),
+    ]
+
+
+def test_stopped_calendar_load_adds_no_day_twice(spark, wh):
+    ctl = wh.read("audit", "file_control").where("metadata_id = 6").collect()[0]
+    write_file(wh.stage_root, "calendar/dim_date_b.csv", [CALENDAR, day(b"2026-01-01")])
+    lines = read_stage_lines(spark, wh.stage_root, ["calendar/dim_date_b.csv"])
+    ingest._store_rows(wh, ctl, ["calendar/dim_date_b.csv"], lines, RUN, USER)
+    # The run stopped before its log write, and a file with a smaller name landed meanwhile.
+    write_file(wh.stage_root, "calendar/dim_date_a.csv", [CALENDAR, day(b"2026-01-01"), day(b"2026-01-02")])
+    log = log_by_file(ingest.run_loads(wh, RUN, USER, [6]))
+    assert {f[-5]: r["row_count"] for f, r in log.items()} == {"a": 1, "b": 1}
+    assert sorted(r.date.day for r in wh.read("bronze", "dim_date").collect()) == [1, 2]
+
+
+def test_path_that_lands_again_stays_on_the_stage(spark, wh):
+    write_file(wh.stage_root, "trips/fact_trips_a.csv", TRIPS[:2])
+    ingest.run_loads(wh, RUN, USER)
+    ingest.archive_processed(wh)
+    again = write_file(wh.stage_root, "trips/fact_trips_a.csv", TRIPS[:3])
+    assert ingest.run_loads(wh, RUN, USER) == []
+    assert ingest.archive_processed(wh).count() == 0 and os.path.exists(again)
+
+
 def test_line_numbers_across_many_splits(spark, wh):
     lines = [b"month,city_id,trip_count,repeat_passenger_count"] + [
         f"2025-12-01,C{i:06d},2-Trips,{i}".encode() for i in range(1, 30001)

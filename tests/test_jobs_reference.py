@@ -3,7 +3,9 @@
 import pytest
 
 from fareline import jobs
+from fareline.plans.layers import GOLD_TABLES
 from fareline.plans.reference_sql import reference_sql
+from fareline.schemas import BRONZE_TABLES
 from tests.conftest import assert_same_rows, duck
 
 JOBS = [
@@ -35,7 +37,12 @@ def test_job_matches_reference(spark, request, name, which):
     assert_same_rows(df, duck(tables_dir), reference_sql(name))
 
 
-@pytest.mark.parametrize("name", ["materialize_layers", "mart_column_tags"])
-def test_refresh_jobs_match_reference(spark, sf001, name):
-    df = getattr(jobs, name)(spark, sf001)
-    assert_same_rows(df, duck(sf001), reference_sql(name))
+def test_mart_column_tags_match_reference(spark, sf001):
+    assert_same_rows(jobs.mart_column_tags(spark, sf001), duck(sf001), reference_sql("mart_column_tags"))
+
+
+def test_full_refresh_counts_every_stored_table(spark, sf001):
+    counts = {(r.layer, r.table_name): r.row_count for r in jobs.materialize_layers(spark, sf001).collect()}
+    expected = {("silver", t): jobs.read_table(spark, sf001, t).count() for t in BRONZE_TABLES}
+    expected |= {("gold", m): getattr(jobs, m)(spark, sf001).count() for m in GOLD_TABLES}
+    assert counts == expected
