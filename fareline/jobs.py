@@ -8,17 +8,20 @@ root under the session's checkpoint folder, never in the input folder.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fareline.operators import access, diagnostics, masking, quality
-from fareline.plans import ingest, layers, marts, scorecard
+from fareline.plans import ingest, layers, marts, resent, scorecard
 from fareline.schemas import AUDIT_SCHEMAS, BRONZE_SCHEMAS, BRONZE_TABLES
 from fareline.streaming import silver as silver_stream
 from fareline.streaming import totals as totals_stream
 from fareline.warehouse import Warehouse
 
 ANALYST_ROLE = "ANALYST_READ"
+LOAD_USER = "loader_svc"
 
 
 def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -116,6 +119,12 @@ def materialize_layers(spark: SparkSession, tables_dir: str) -> DataFrame:
     return layers.materialize_layers(wh)
 
 
+def withdraw_resent_files(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Files withdrawn because an earlier file holds the same lines; silver and the marts are rebuilt without them."""
+    wh = Warehouse.over_tables(spark, tables_dir, "withdraw")
+    return resent.withdraw_resent_files(wh, dt.datetime.now(dt.timezone.utc).replace(tzinfo=None), LOAD_USER)
+
+
 # ---- quality and profiles --------------------------------------------------------
 
 

@@ -191,6 +191,22 @@ def store_trip_rollup(wh: Warehouse) -> DataFrame:
     return read_trip_rollup(wh)
 
 
+def new_trip_rows(wh: Warehouse, bronze_partitions: list[str]) -> DataFrame | None:
+    """The rows of the given bronze trip partitions with their partition key, or None without any."""
+    paths = wh.keyed_paths("bronze", "fact_trips", bronze_partitions)
+    if not paths:
+        return None
+    rows = wh.spark.read.schema(BRONZE_SCHEMAS["fact_trips"]).option("recursiveFileLookup", "true").parquet(*paths)
+    return rows.withColumn(KEY_COLUMN, partition_key(F.col("_metadata.file_path")))
+
+
+def add_to_trip_rollup(wh: Warehouse, bronze_partitions: list[str]) -> None:
+    """Adds newly loaded trip partitions to the stored rollup, or replaces their parts."""
+    new_rows = new_trip_rows(wh, bronze_partitions)
+    if new_rows is not None:
+        _store_rollup_parts(wh, new_rows)
+
+
 def read_trip_rollup(wh: Warehouse) -> DataFrame:
     """The stored rollup per month, date and city, over all parts."""
     trips = wh.spark.createDataFrame([], BRONZE_SCHEMAS["fact_trips"])
@@ -200,10 +216,16 @@ def read_trip_rollup(wh: Warehouse) -> DataFrame:
 
 
 def build_gold(wh: Warehouse, tables: dict[str, DataFrame]) -> dict[str, DataFrame]:
-    """Stores the trip rollup, then the four marts in dependency order, and
-    returns the marts as stored."""
+    """Stores the trip rollup, then the four marts; returns the marts as stored."""
+    store_trip_rollup(wh)
+    return build_marts(wh, tables)
+
+
+def build_marts(wh: Warehouse, tables: dict[str, DataFrame]) -> dict[str, DataFrame]:
+    """Stores the four marts in dependency order from the stored trip rollup and
+    the other tables; returns them as stored."""
     tables = dict(tables)
-    tables[DAILY] = store_trip_rollup(wh)
+    tables[DAILY] = read_trip_rollup(wh)
     out = {"executive_mart": store_mart(wh, "executive_mart", compute_executive(tables))}
     city = marts.city_mart(out["executive_mart"], tables["dim_repeat_trip_distribution"])
     out["city_mart"] = store_mart(wh, "city_mart", city)
@@ -297,11 +319,8 @@ def incremental_gold(wh: Warehouse, bronze_partitions: list[str]) -> DataFrame:
     """Carries the given newly loaded bronze trip partitions into silver and
     refreshes only the gold months their rows touch; returns the stored
     executive mart. Running it again for the same partitions changes nothing."""
-    paths = wh.keyed_paths("bronze", "fact_trips", bronze_partitions)
-    if paths:
-        new_rows = wh.spark.read.schema(BRONZE_SCHEMAS["fact_trips"]).option(
-            "recursiveFileLookup", "true"
-        ).parquet(*paths).withColumn(KEY_COLUMN, partition_key(F.col("_metadata.file_path")))
+    new_rows = new_trip_rows(wh, bronze_partitions)
+    if new_rows is not None:
         months = [
             r[0]
             for r in changed_months(new_rows, wh.read("silver", "dim_date"))

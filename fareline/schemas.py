@@ -183,10 +183,31 @@ REJECTED_LINES_SCHEMA = StructType(
     ]
 )
 
+WITHDRAWN_FILES_SCHEMA = StructType(
+    [
+        StructField("table_name", S),
+        StructField("source_file", S),
+        StructField("kept_file", S),
+        StructField("rows_removed", L),
+    ]
+)
+
+JOB_JOURNAL_SCHEMA = StructType(
+    [
+        StructField("job", S),
+        StructField("run", L),
+        StructField("step", S),
+        StructField("run_time", TimestampNTZType()),
+        StructField("created_by", S),
+    ]
+)
+
 AUDIT_SCHEMAS: dict[str, StructType] = {
     "file_control": FILE_CONTROL_SCHEMA,
     "load_log": LOAD_LOG_SCHEMA,
     "rejected_lines": REJECTED_LINES_SCHEMA,
+    "withdrawn_files": WITHDRAWN_FILES_SCHEMA,
+    "job_journal": JOB_JOURNAL_SCHEMA,
     "table_registry": TABLE_REGISTRY_SCHEMA,
     "grant_history": GRANT_HISTORY_SCHEMA,
     "catalog_objects": CATALOG_OBJECTS_SCHEMA,

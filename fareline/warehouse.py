@@ -99,7 +99,10 @@ class Warehouse:
         return None
 
     def read(self, layer: str, name: str, schema: StructType | None = None) -> DataFrame:
-        """All rows of a table: attached paths plus rows stored under the root."""
+        """All rows of a table: attached paths plus rows stored under the root.
+
+        Rows of withdrawn files are left out of bronze.
+        """
         schema = schema or self.declared_schema(layer, name)
         parts: list[DataFrame] = []
         for src in self.attached.get((layer, name), []):
@@ -122,6 +125,10 @@ class Warehouse:
             out = out.unionByName(p)
         if schema is not None:
             out = out.select(*schema.fieldNames())
+        withdrawn = self.path("audit", "withdrawn_files")
+        if layer == "bronze" and "source_file" in out.columns and fs.has_data_files(self.spark, withdrawn):
+            files = self.read("audit", "withdrawn_files").where(F.col("table_name") == name)
+            out = out.join(files.select("source_file"), "source_file", "left_anti").select(*out.columns)
         return out
 
     def read_with_source(self, layer: str, name: str) -> DataFrame:
