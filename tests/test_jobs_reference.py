@@ -26,6 +26,7 @@ JOBS = [
     "invalid_text_values",
     "target_coverage",
     "monthly_scorecard",
+    "withdraw_resent_files",
 ]
 
 
