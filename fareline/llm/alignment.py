@@ -34,6 +34,7 @@ STRIP = 1 << 20
 #: How byte-level BPE files split a text before they merge.
 BYTE_LEVEL_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 _WORDS = re.compile(r"(?<=\S)(?= \S)")
+_ODD_SPACE = re.compile(r" (?:\s|$)|^ ")
 _SEGMENTS = "segment long, is_text boolean, doc_id long, text string, a long, b long, times long"
 _ALIGNED = "doc_id long, n_a long, n_b long, n_groups long, n_links long, n_best long, count_sum long, groups string"
 
@@ -72,8 +73,8 @@ class TokenizerPair:
         self.a_sizes, self.b_sizes = np.array(list(map(len, self.a_bytes))), np.array(list(map(len, self.b_bytes)))
 
     def encode_b(self, words: list[str]) -> list[list[int]]:
-        """B's ids of words that start with the space which sentencepiece adds by itself."""
-        return self.b.encode([w[1:] for w in words], num_threads=1)
+        """B's ids of words after a space, which sentencepiece adds by itself."""
+        return self.b.encode(words, num_threads=1)
 
 
 _pairs: dict[tuple[str, str], TokenizerPair] = {}
@@ -87,11 +88,11 @@ def tokenizer_pair(byte_bpe: str, piece_model: str) -> TokenizerPair:
 
 
 class AlignedWords:
-    """The distinct words of some texts, aligned.
+    """The distinct words of some texts, aligned. Each word follows a space.
 
     ``texts`` has the word numbers of each text, or None for a text without tokens. ``codes``
     are the id pairs (B's id in the high half) of all words' links, word after
-    word, and ``n_a``, ``n_b``, ``n_groups`` and ``n_links`` each word's counts.
+    word, and ``n_a``, ``n_b`` and ``n_links`` each word's counts.
     """
 
     def __init__(self, texts: list[str | None], pair: TokenizerPair):
@@ -106,7 +107,8 @@ class AlignedWords:
         while start < len(text):
             cut = _WORDS.search(text, start + STRIP) if len(text) > start + STRIP else None
             end = cut.start() if cut else len(text)
-            words = _WORDS.split(text[start:end])
+            part = text[start + 1 : end]
+            words = [w[1:] for w in _WORDS.split(f" {part}")] if _ODD_SPACE.search(part) else part.split(" ")
             for word in set(words).difference(number):
                 number[word] = len(number)
             out.append(np.fromiter(map(number.__getitem__, words), np.int64, len(words)))
@@ -114,38 +116,46 @@ class AlignedWords:
         return np.concatenate(out)
 
     def _align(self, words: list[str], pair: TokenizerPair) -> np.ndarray:
-        sizes, b = np.fromiter((len(w.encode()) for w in words), np.int64, len(words)), pair.encode_b(words)
+        sizes, b = np.fromiter((len(w.encode()) + 1 for w in words), np.int64, len(words)), pair.encode_b(words)
         kept, b_ids = np.ones(len(words), bool), _flat(b)
-        if b"".join(map(pair.b_bytes.__getitem__, b_ids.tolist())) != "".join(words).encode():
-            kept = np.array([b"".join(map(pair.b_bytes.__getitem__, ids)) == w.encode() for w, ids in zip(words, b, strict=True)], bool)
+        if b"".join(map(pair.b_bytes.__getitem__, b_ids.tolist())) != _joined(words).encode():
+            kept = np.array([b"".join(map(pair.b_bytes.__getitem__, ids)) == f" {w}".encode() for w, ids in zip(words, b, strict=True)], bool)
             b_ids, sizes = _flat([ids for ids, keep in zip(b, kept, strict=True) if keep]), sizes * kept
             words = [w for w, keep in zip(words, kept, strict=True) if keep]
         # A's merges never cross the start of a word, and its tokens always keep the bytes.
-        a_ids = pair.a.encode_to_numpy("".join(words), disallowed_special=()).astype(np.int64)
-        # Offsets run on from word to word, so one pair of dictionaries serves all words.
-        a_ends, b_ends, word_ends = np.cumsum(pair.a_sizes[a_ids]), np.cumsum(pair.b_sizes[b_ids]), np.cumsum(sizes)
-        a_at = {end: i for i, end in enumerate(a_ends.tolist(), 1)}
-        b_at = {end: i for i, end in enumerate(b_ends.tolist(), 1)}
-        shared = sorted(a_at.keys() & b_at.keys())
-        self.a_cuts, self.b_cuts = ([at[end] for end in shared] for at in (a_at, b_at))
+        a_ids = pair.a.encode_to_numpy(_joined(words), disallowed_special=()).astype(np.int64)
+        # Offsets run on from word to word.
+        a_ends, b_ends, self.word_ends = np.cumsum(pair.a_sizes[a_ids]), np.cumsum(pair.b_sizes[b_ids]), np.cumsum(sizes)
+        a_before, b_before = np.zeros((2, int(sizes.sum()) + 1), np.int64)
+        a_before[a_ends], b_before[b_ends] = 1, 1
         # Between two successive ends of either side lies exactly one overlap of an A and a B token.
-        ends = np.union1d(a_ends, b_ends)
-        self.a_ids, self.b_ids = a_ids, b_ids
-        self.codes = b_ids[np.searchsorted(b_ends, ends)] << 32 | a_ids[np.searchsorted(a_ends, ends)]
-        self.n_a, self.n_b, self.n_groups, self.n_links = (
-            np.diff(np.searchsorted(x, word_ends, "right"), prepend=0) for x in (a_ends, b_ends, np.array(shared, np.int64), ends)
-        )
+        ends = np.flatnonzero(a_before | b_before)
+        self.codes = b_ids[np.cumsum(b_before)[ends - 1]] << 32 | a_ids[np.cumsum(a_before)[ends - 1]]
+        self.a_ids, self.b_ids, self.a_ends, self.b_ends = a_ids, b_ids, a_ends, b_ends
+        self.n_a, self.n_b, self.n_links = (self._per_word(x) for x in (a_ends, b_ends, ends))
         return kept
 
-    def groups(self) -> list[str]:
-        """Each word's groups as text, every one with a semicolon at its end."""
+    def _per_word(self, ends: np.ndarray) -> np.ndarray:
+        return np.diff(np.searchsorted(ends, self.word_ends, "right"), prepend=0)
+
+    def groups(self) -> tuple[list[str], np.ndarray]:
+        """Each word's groups as text, every one with a semicolon at its end, and their number."""
+        a_at = dict(zip(self.a_ends.tolist(), range(1, len(self.a_ends) + 1), strict=True))
+        b_at = dict(zip(self.b_ends.tolist(), range(1, len(self.b_ends) + 1), strict=True))
+        shared = sorted(a_at.keys() & b_at.keys())
+        a_cuts, b_cuts = (list(map(at.__getitem__, shared)) for at in (a_at, b_at))
         a, b = list(map(str, self.a_ids.tolist())), list(map(str, self.b_ids.tolist()))
         text = [
             f"{a[i] if j - i == 1 else ','.join(a[i:j])}|{b[k] if m - k == 1 else ','.join(b[k:m])};"
-            for i, j, k, m in zip([0, *self.a_cuts], self.a_cuts, [0, *self.b_cuts], self.b_cuts, strict=False)
+            for i, j, k, m in zip([0, *a_cuts], a_cuts, [0, *b_cuts], b_cuts, strict=False)
         ]
-        ends = np.cumsum(self.n_groups).tolist()
-        return ["".join(text[i:j]) for i, j in zip([0, *ends], ends, strict=False)]
+        sizes = self._per_word(np.array(shared, np.int64))
+        ends = np.cumsum(sizes).tolist()
+        return ["".join(text[i:j]) for i, j in zip([0, *ends], ends, strict=False)], sizes
+
+
+def _joined(words: list[str]) -> str:
+    return " " + " ".join(words) if words else ""
 
 
 def _lengths(rows: list) -> np.ndarray:
@@ -218,9 +228,10 @@ def align_texts(docs: DataFrame, byte_bpe: str, piece_model: str) -> DataFrame:
         best = np.append(pairs["best"].to_numpy(zero_copy_only=False)[order], False).astype(np.int64)
         # Words that only occur in texts without tokens have no counts and are not used below.
         at = np.searchsorted(codes[order], words.codes)
-        worth = [words.n_a, words.n_b, words.n_groups, words.n_links, _sums(best[at], words.n_links), _sums(counts[at], words.n_links)]
+        groups, n_groups = words.groups()
+        worth = [words.n_a, words.n_b, n_groups, words.n_links, _sums(best[at], words.n_links), _sums(counts[at], words.n_links)]
         texts = [np.zeros(0, np.int64) if n is None else n for n in words.texts]
-        flat, lengths, groups = np.concatenate(texts), _lengths(texts), words.groups()
+        flat, lengths = np.concatenate(texts), _lengths(texts)
         columns = [docs["doc_id"], *(pa.array(_sums(w[flat], lengths), pa.int64()) for w in worth)]
         columns.append(pa.array(["".join(map(groups.__getitem__, n.tolist()))[:-1] for n in texts], pa.string()))
         return pa.Table.from_arrays(columns, schema=_schema(_ALIGNED))

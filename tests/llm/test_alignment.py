@@ -77,7 +77,7 @@ def test_long_texts_are_read_in_strips(files, monkeypatch):
     strips = alignment.AlignedWords(texts, pair)
     assert [n is None for n in whole.texts] == [n is None for n in strips.texts]
     for a, b in zip(whole.texts, strips.texts, strict=True):
-        assert a is b is None or [whole.groups()[i] for i in a] == [strips.groups()[i] for i in b]
+        assert a is b is None or [whole.groups()[0][i] for i in a] == [strips.groups()[0][i] for i in b]
 
 
 def test_empty_table(docs_of, files):
