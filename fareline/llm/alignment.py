@@ -29,7 +29,7 @@ from sentencepiece import SentencePieceProcessor
 
 from fareline.llm.tables import stored
 
-SEGMENT_TEXT = 16 << 20
+SEGMENT_TEXT = 4 << 20
 STRIP = 1 << 20
 #: How byte-level BPE files split a text before they merge.
 BYTE_LEVEL_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
