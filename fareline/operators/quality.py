@@ -148,6 +148,16 @@ def _sketchable(df: DataFrame, c: str) -> F.Column:
     return F.concat(F.lit("."), text)
 
 
+def _exact_profile(table: str, df: DataFrame, column: str) -> DataFrame:
+    """One column's exact profile: its scan reads no other column, and equal values merge before they travel."""
+    values = df.groupBy(F.col(f"`{column}`").alias("value")).agg(F.count(F.lit(1)).alias("n"))
+    return values.agg(
+        F.coalesce(F.sum("n"), F.lit(0)).alias("row_count"),
+        F.coalesce(F.sum(F.when(F.col("value").isNull(), F.col("n"))), F.lit(0)).alias("null_count"),
+        F.count("value").alias("distinct_count"),
+    ).select(F.lit(table).alias("table_name"), F.lit(column).alias("column_name"), "row_count", "null_count", "distinct_count")
+
+
 def column_profile(tables: Mapping[str, DataFrame], approximate: bool = False, lg_k: int = 14) -> DataFrame:
     """Rows, NULLs and distinct non-NULL values of every column of every table.
 
@@ -157,6 +167,8 @@ def column_profile(tables: Mapping[str, DataFrame], approximate: bool = False, l
     few kilobytes per column and task, and sketches merge across tasks, so
     the estimate needs no shuffle of distinct values.
     """
+    if not approximate:
+        return functools.reduce(DataFrame.unionByName, [_exact_profile(t, df, c) for t, df in tables.items() for c in df.columns])
     frames = []
     for table, df in tables.items():
         aggs = [F.count(F.lit(1)).alias("rows")]
@@ -164,10 +176,7 @@ def column_profile(tables: Mapping[str, DataFrame], approximate: bool = False, l
         for i, c in enumerate(df.columns):
             col = F.col(f"`{c}`")
             aggs.append(F.count_if(col.isNull()).alias(f"n{i}"))
-            if approximate:
-                aggs.append(F.hll_sketch_estimate(F.hll_sketch_agg(_sketchable(df, c), lg_k)).alias(f"d{i}"))
-            else:
-                aggs.append(F.count_distinct(col).alias(f"d{i}"))
+            aggs.append(F.hll_sketch_estimate(F.hll_sketch_agg(_sketchable(df, c), lg_k)).alias(f"d{i}"))
             items.append(
                 F.struct(
                     F.lit(c).alias("column_name"),
@@ -181,12 +190,10 @@ def column_profile(tables: Mapping[str, DataFrame], approximate: bool = False, l
             )
         )
     out = functools.reduce(lambda a, b: a.unionByName(b), frames)
-    distinct = F.col("c.distinct")
-    name = "approx_distinct" if approximate else "distinct_count"
     return out.select(
         "table_name",
         F.col("c.column_name").alias("column_name"),
         F.col("rows").cast("bigint").alias("row_count"),
         F.col("c.null_count").alias("null_count"),
-        (distinct.cast("double") if approximate else distinct.cast("bigint")).alias(name),
+        F.col("c.distinct").cast("double").alias("approx_distinct"),
     )
