@@ -3,7 +3,15 @@ import random
 from pyspark.sql import functions as F
 
 from fareline.llm import decontamination
-from fareline.llm.decontamination import _windows, find_leaks, fingerprinted, hamming_blocks, word_array
+from fareline.llm.decontamination import (
+    _windows,
+    find_leaks,
+    fingerprinted,
+    hamming_blocks,
+    plain_shingles,
+    without_leaks,
+    word_array,
+)
 
 
 def brute_force(docs, items):
@@ -56,7 +64,7 @@ def test_fingerprints_within_the_radius_agree_on_a_block(spark):
 
 
 def test_simhash_takes_the_majority_and_empty_tables_work(spark, docs_of):
-    row = fingerprinted(docs_of([(1, "a b c d e f g h")]).select(word_array("text").alias("w")), "w", "").first()
+    row = fingerprinted(docs_of([(1, "a b c d e f g h")]).select(plain_shingles(word_array("text")).alias("w")), "w", "").first()
     bits = [sum(x >> b & 1 for x in row.shingles) > len(row.shingles) / 2 for b in range(64)]
     assert [bool(row.code >> b & 1) for b in range(64)] == bits
     empty = spark.createDataFrame([], "item_id long, text string")
@@ -68,6 +76,8 @@ def test_large_benchmarks_shuffle_texts_without_their_word_arrays(spark, docs_of
     monkeypatch.setattr(decontamination, "stored", lambda df, name: df)
     item = "a b c d e f g h"
     items = spark.createDataFrame([(item.split(), 8)], "item array<string>, n int")
+    items = items.select("n", plain_shingles(F.col("item")).alias("plain"), F.lit(7).cast("long").alias("passage"))
+    windows = spark.createDataFrame([(item,)], "text string").select(plain_shingles(word_array("text"))).first()
     found = _windows(docs_of([(1, f"x y {item} z"), (None, item), (3, "a b c d e")]), items, 0.8)
     shuffled = [
         line for line in found._jdf.queryExecution().explainString(
@@ -75,4 +85,34 @@ def test_large_benchmarks_shuffle_texts_without_their_word_arrays(spark, docs_of
         ).split("\n\n") if "Exchange" in line.split("\n")[0]
     ]
     assert shuffled and not any("words" in part for part in shuffled)
-    assert {(r.doc_id, " ".join(r.window)) for r in found.collect()} == {(1, item), (None, item)}
+    rows = {(r.doc_id, tuple(r.passages), tuple(r.plain)) for r in found.collect()}
+    assert rows == {(1, (7,), tuple(windows[0])), (None, (7,), tuple(windows[0]))}
+
+
+def test_short_items_are_exact_runs_and_marked(spark, docs_of):
+    table = spark.createDataFrame([(1, "The  Red fox"), (2, "red fox"), (3, " \n"), (4, "fox the"), (5, None)], "item_id long, text string")
+    docs = [(1, "see the red\nFOX run"), (1, "see the red\nFOX run"), (2, "the red foxes"), (None, "Red fox"), (4, "")]
+    got = {tuple(r) for r in find_leaks(docs_of(docs), table).collect()}
+    assert got == {(1, 1, 1.0, True), (1, 2, 1.0, True), (None, 2, 1.0, True)}
+
+
+def test_items_with_a_common_phrase_are_compared_only_where_they_may_match(spark, docs_of):
+    phrase = "which of the following words comes right after"
+    items = [(i, f"{phrase} a{i} b{i} c{i} d{i} e{i} f{i} g{i} h{i}") for i in range(300)]
+    table = spark.createDataFrame(items, "item_id long, text string")
+    docs = [(i, f"x y {items[i][1]} z") for i in range(20)] + [(50, f"{phrase} something else entirely , as we all know by now")]
+    assert {(r.doc_id, r.item_id) for r in find_leaks(docs_of(docs), table).collect()} == {(i, i) for i in range(20)}
+    words = table.select("item_id", word_array("text").alias("item"), F.xxhash64("text").alias("passage"))
+    table = words.select("passage", F.size("item").alias("n"), plain_shingles(F.col("item")).alias("plain"))
+    found = _windows(docs_of(docs), table, 0.8)
+    assert found.where(F.size("passages") > 1).count() == 0
+
+
+def test_rows_leave_by_their_own_text(spark, docs_of):
+    item = "one two three four five six seven"
+    table = spark.createDataFrame([(1, item), (2, "clean text")], "item_id long, text string")
+    docs = docs_of([(1, item, 7), (1, "clean text", 8), (None, item, 9), (None, None, 10), (3, "", 11)], ", similarity int")
+    kept = without_leaks(docs, table)
+    assert kept.columns == docs.columns
+    assert sorted(r.similarity for r in kept.collect()) == [8, 10, 11]
+    assert without_leaks(docs_of([]), table).count() == 0
