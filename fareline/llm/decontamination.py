@@ -204,13 +204,14 @@ def _windows(docs: DataFrame, items: DataFrame, similarity: float) -> DataFrame:
     starts = F.transform(F.sequence(F.lit(0), F.size("places") - F.col("need")), starts_under)
     starts = F.filter(starts, lambda r: (r["first"] <= r["last"]) & (F.size(r["passages"]) > 0))
     ranges = shared.select(F.col("doc_id").alias("in_doc"), F.col("text_key").alias("in_text"), "width", starts.alias("starts"))
-    ranges = stored(ranges.where(F.size("starts") > 0), "ranges")
+    ranges = stored(ranges, "ranges").where(F.size("starts") > 0)
 
     marks = ranges.select(F.pmod("in_text", F.lit(MARKS)).alias("mark")).distinct()
     texts = texts.withColumn("mark", F.pmod("text_key", F.lit(MARKS))).join(F.broadcast(marks), "mark", "left_semi")
     same = F.col("doc_id").eqNullSafe(F.col("in_doc")) & (F.col("text_key") == F.col("in_text"))
     found = texts.join(ranges.hint("shuffle_hash"), same)
-    found = found.select("doc_id", "text_key", "width", "starts", plain_shingles(word_array("text")).alias("all"))
+    found = found.select("doc_id", "text_key", "width", "starts", word_array("text").alias("words"))
+    found = found.select("doc_id", "text_key", "width", "starts", plain_shingles(F.col("words")).alias("all"))
     found = found.select("doc_id", "text_key", "width", "all", F.explode("starts").alias("range"))
     found = found.select("*", F.explode(F.sequence("range.first", "range.last")).alias("start"))
     return found.select("doc_id", "text_key", "range.passages", F.slice("all", F.col("start") + 1, F.col("width")).alias("plain"))
