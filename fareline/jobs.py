@@ -13,7 +13,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fareline.operators import access, diagnostics, masking, quality
+from fareline.operators import access, diagnostics, history, masking, quality
 from fareline.plans import ingest, layers, marts, resent, scorecard
 from fareline.schemas import AUDIT_SCHEMAS, BRONZE_SCHEMAS, BRONZE_TABLES
 from fareline.streaming import silver as silver_stream
@@ -163,6 +163,11 @@ def conflicting_city_names(spark: SparkSession, tables_dir: str) -> DataFrame:
     return diagnostics.conflicting_city_names(read_table(spark, tables_dir, "dim_city"))
 
 
+def city_names_over_time(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every trip with the name its city had on the trip's date."""
+    return history.with_city_name_then(read_table(spark, tables_dir, "fact_trips"), read_table(spark, tables_dir, "dim_city"))
+
+
 def invalid_text_values(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Text values the marts convert that will not convert or join."""
     return diagnostics.invalid_text_values(bronze_tables(spark, tables_dir))

@@ -27,6 +27,7 @@ JOBS = [
     "target_coverage",
     "monthly_scorecard",
     "withdraw_resent_files",
+    "city_names_over_time",
 ]
 
 
