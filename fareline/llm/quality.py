@@ -16,8 +16,9 @@ from pyspark.sql import functions as F
 from fareline.llm.hashing import slices
 
 TRAINING_TEXTS = 4000
+TRAINING_BYTES = 32 << 20
 FILTERS, REACH, HALF = 16, 4, 256
-CHUNKS_PER_TEXT, EPOCHS, BATCH, RATE = 4, 15, 64, 0.01
+EPOCHS, BATCH, RATE = 15, 64, 0.01
 ACCEPT = 0.3
 
 
@@ -68,16 +69,31 @@ class ByteNetwork:
         return self.probability(features)
 
 
-def _training_chunks(texts: list[str], rng: np.random.Generator) -> np.ndarray:
-    out = np.zeros((len(texts), CHUNKS_PER_TEXT, 2 * HALF + REACH - 1), np.uint8)
-    for i, text in enumerate(texts):
-        data = np.frombuffer((text or "").encode(), np.uint8)
-        last = max(1, -(-len(data) // HALF) - 1)
-        picks = rng.permutation(last)[:CHUNKS_PER_TEXT]
-        for j in range(CHUNKS_PER_TEXT):
-            piece = data[picks[j % len(picks)] * HALF :][: out.shape[2]]
-            out[i, j, : len(piece)] = piece
-    return out
+def _training_chunks(texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
+    """All chunks of all texts, and where each text's chunks start among them."""
+    pieces = [np.frombuffer((text or "").encode(), np.uint8) for text in texts]
+    counts = np.array([max(1, -(-len(data) // HALF) - 1) for data in pieces])
+    edges = np.concatenate([[0], np.cumsum(counts)])
+    out = np.zeros((edges[-1], 2 * HALF + REACH - 1), np.uint8)
+    for data, first, count in zip(pieces, edges, counts, strict=False):
+        for j in range(count):
+            piece = data[j * HALF :][: out.shape[1]]
+            out[first + j, : len(piece)] = piece
+    return out, edges
+
+
+def _peaks(net: ByteNetwork, chunks: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Each filter's strongest response in every chunk, and the bytes that gave it."""
+    strongest = np.empty((len(chunks), FILTERS), np.float32)
+    symbols = np.empty((REACH, len(chunks), FILTERS), np.uint8)
+    for low in range(0, len(chunks), 256):
+        part = chunks[low : low + 256]
+        response = net.responses(part)
+        peak = response.argmax(axis=1)
+        strongest[low : low + 256] = np.take_along_axis(response, peak[:, None], axis=1)[:, 0]
+        for place in range(REACH):
+            symbols[place, low : low + 256] = np.take_along_axis(part, peak + place, axis=1)
+    return strongest, symbols
 
 
 def fit(texts: list[str], labels: list[int], seed: int = 1) -> ByteNetwork:
@@ -93,7 +109,7 @@ def fit(texts: list[str], labels: list[int], seed: int = 1) -> ByteNetwork:
     if len(set(labels)) < 2:
         net.out[:] = 0
         return net
-    chunks = _training_chunks(texts, rng)
+    chunks, edges = _training_chunks(texts)
     weights = [net.tables, net.shift, net.out, net.bias]
     moments = [(np.zeros_like(w), np.zeros_like(w)) for w in weights]
     filters, step = np.arange(FILTERS), 0
@@ -101,19 +117,19 @@ def fit(texts: list[str], labels: list[int], seed: int = 1) -> ByteNetwork:
         order = rng.permutation(len(y))
         for low in range(0, len(y), BATCH):
             at = order[low : low + BATCH]
-            data = chunks[at]
-            response = net.responses(data)
-            peak = response.argmax(axis=2)
-            pooled = np.take_along_axis(response, peak[:, :, None, :], axis=2)[:, :, 0] + net.shift
-            features = np.maximum(pooled, 0).mean(axis=1)
+            counts = edges[at + 1] - edges[at]
+            data = np.concatenate([chunks[edges[i] : edges[i + 1]] for i in at])
+            strongest, symbols = _peaks(net, data)
+            pooled = strongest + net.shift
+            starts = np.cumsum(counts) - counts
+            features = np.add.reduceat(np.maximum(pooled, 0), starts, axis=0) / counts[:, None]
             error = (net.probability(features) - y[at]).astype(np.float32) / len(at)
-            back = error[:, None, None] * net.out * (pooled > 0) / CHUNKS_PER_TEXT
+            back = np.repeat(error / counts, counts)[:, None].astype(np.float32) * net.out * (pooled > 0)
             tables = np.zeros_like(net.tables)
             for place in range(REACH):
-                symbol = np.take_along_axis(data, peak.reshape(len(at), CHUNKS_PER_TEXT, -1) + place, axis=2)
-                np.add.at(tables[place], (symbol, np.broadcast_to(filters, symbol.shape)), back)
+                np.add.at(tables[place], (symbols[place], np.broadcast_to(filters, back.shape)), back)
             step += 1
-            gradients = [tables, back.sum(axis=(0, 1)), error @ features, error.sum(keepdims=True)]
+            gradients = [tables, back.sum(axis=0), error @ features, error.sum(keepdims=True)]
             for w, g, (m, v) in zip(weights, gradients, moments, strict=True):
                 m += 0.1 * (g - m)
                 v += 0.001 * (g * g - v)
@@ -126,14 +142,25 @@ def held_out(doc_id):
     return F.coalesce(F.crc32(F.col(doc_id).cast("string").cast("binary")) % 5 == 0, F.lit(False))
 
 
-def train(docs: DataFrame, labels: DataFrame, max_texts: int = TRAINING_TEXTS) -> ByteNetwork:
-    """Fits the network on at most ``max_texts`` labelled texts outside the held-out fifth.
+def train(docs: DataFrame, labels: DataFrame, max_texts: int = TRAINING_TEXTS, max_bytes: int = TRAINING_BYTES) -> ByteNetwork:
+    """Fits the network on labelled texts outside the held-out fifth.
 
-    The sample is taken by a hash of the document id. Only text and label are used.
+    The sample holds at most ``max_texts`` labels, taken by a hash of the document
+    id, and at most ``max_bytes`` of text: shorter texts come first, and those
+    beyond the limit are left out. Each text of the sample is learned from as a
+    whole. Only text and label are used.
     """
     known = labels.where(~held_out("doc_id") & F.col("quality").isin(0, 1)).select("doc_id", "quality")
     sample = known.orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_texts)
-    rows = docs.select("doc_id", "text").join(F.broadcast(sample), "doc_id").select("doc_id", "text", "quality").collect()
+    texts = docs.select("doc_id", "text", F.coalesce(F.octet_length("text"), F.lit(0)).alias("size"))
+    sizes = texts.join(F.broadcast(sample), "doc_id").groupBy("size").count().orderBy("size").collect()
+    longest, total = -1, 0
+    for row in sizes:
+        total += row["size"] * row["count"]
+        if total > max_bytes:
+            break
+        longest = row["size"]
+    rows = texts.where(F.col("size") <= longest).join(F.broadcast(sample), "doc_id").select("doc_id", "text", "quality").collect()
     rows.sort(key=lambda r: (r.doc_id, r.quality, r.text or ""))
     return fit([r.text for r in rows], [r.quality for r in rows])
 

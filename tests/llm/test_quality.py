@@ -37,3 +37,20 @@ def test_odd_inputs(docs_of):
     assert [r.score for r in rows] == [0.5] * 3 and not rows[2].held_out
     one_kind = fit(["a"] * 9, [1] * 9)
     assert one_kind.score(np.zeros(0, np.uint8), np.array([0, 0]))[0] == pytest.approx(0.95)
+
+
+def test_training_reads_whole_texts():
+    # Made-up texts: the bad ones differ from the good ones in one late passage.
+    rng = np.random.default_rng(3)
+    prose = lambda n: " ".join(rng.choice(["tree", "river", "stone", "cloud", "field"], n))
+    texts = [prose(1000) + (" $$$###$$$###" * 40 if i % 2 else "") for i in range(300)]
+    net = fit(texts[:200], [1 - i % 2 for i in range(200)])
+    score = lambda text: net.score(np.frombuffer(text.encode(), np.uint8), np.array([0, len(text)]))[0]
+    assert all((score(text) > 0.5) == (i % 2 == 0) for i, text in enumerate(texts[200:]))
+
+
+def test_texts_beyond_the_byte_limit_are_left_out(spark, docs_of):
+    labels = spark.createDataFrame([(i, i % 2) for i in range(40)], "doc_id long, quality int")
+    docs = docs_of([(i, "ab" * 10 if i % 2 else "cd" * 1000) for i in range(40)])
+    assert not train(docs, labels, max_bytes=1000).out.any()
+    assert train(docs, labels).out.any()
