@@ -14,6 +14,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fareline.operators import access, diagnostics, history, masking, quality
+from fareline.operators.access_periods import access_over_time as access_periods
+from fareline.operators.candidate_keys import candidate_keys as smallest_keys
+from fareline.operators.column_inclusions import column_inclusions as shared_values
+from fareline.operators.redundant_grants import redundant_grants as revocable_memberships
 from fareline.plans import ingest, layers, marts, resent, scorecard
 from fareline.schemas import AUDIT_SCHEMAS, BRONZE_SCHEMAS, BRONZE_TABLES
 from fareline.streaming import silver as silver_stream
@@ -144,6 +148,16 @@ def approx_column_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
     return quality.column_profile(bronze_tables(spark, tables_dir), approximate=True)
 
 
+def candidate_keys(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every smallest set of columns that identifies the rows of a bronze table."""
+    return smallest_keys(bronze_tables(spark, tables_dir))
+
+
+def column_inclusions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Pairs of bronze columns that share values, and the rows that would find no partner."""
+    return shared_values(bronze_tables(spark, tables_dir))
+
+
 # ---- diagnostics -------------------------------------------------------------------
 
 
@@ -206,6 +220,16 @@ def gold_write_access(spark: SparkSession, tables_dir: str) -> DataFrame:
     return access.gold_write_access(effective_privileges(spark, tables_dir))
 
 
+def access_over_time(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Periods in which each user could read each gold object."""
+    return access_periods(read_table(spark, tables_dir, "grant_history"), read_table(spark, tables_dir, "catalog_objects"))
+
+
+def redundant_grants(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Role memberships that can be revoked without anyone losing a role."""
+    return revocable_memberships(read_table(spark, tables_dir, "grant_history"))
+
+
 # ---- tags and masks ---------------------------------------------------------------
 
 

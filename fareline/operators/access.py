@@ -33,14 +33,15 @@ ALL_PRIVILEGES = {
 READ_PRIVILEGES = ["SELECT", "REFERENCES", "MONITOR", "USAGE"]
 
 
-def _is_membership() -> F.Column:
+def is_membership() -> F.Column:
+    """Whether a grant makes its grantee a member of a role."""
     return (F.col("privilege") == "USAGE") & (F.col("object_kind") == "ROLE")
 
 
 def membership_edges(grants: DataFrame) -> DataFrame:
     """``(grantee_kind, grantee, role)`` for every active role grant."""
     return (
-        grants.where(_is_membership() & F.col("revoked_at").isNull() & F.col("object_name").isNotNull())
+        grants.where(is_membership() & F.col("revoked_at").isNull() & F.col("object_name").isNotNull())
         .select("grantee_kind", "grantee", F.col("object_name").alias("role"))
         .distinct()
     )
@@ -98,7 +99,7 @@ def _all_privileges_map() -> F.Column:
 def covered_objects(grants: DataFrame, objects: DataFrame) -> DataFrame:
     """``(holder_kind, holder, schema_name, object_kind, object_name,
     privilege)`` for each active privilege grant and object it covers."""
-    active = grants.where(F.col("revoked_at").isNull() & ~_is_membership()).select(
+    active = grants.where(F.col("revoked_at").isNull() & ~is_membership()).select(
         F.col("grantee_kind").alias("holder_kind"),
         F.col("grantee").alias("holder"),
         "privilege",

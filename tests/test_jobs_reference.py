@@ -28,6 +28,8 @@ JOBS = [
     "monthly_scorecard",
     "withdraw_resent_files",
     "city_names_over_time",
+    "access_over_time",
+    "column_inclusions",
 ]
 
 
