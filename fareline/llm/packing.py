@@ -1,14 +1,16 @@
 """Packs tokenized documents into training sequences of a fixed length.
 
 Hierarchical best fit: pieces are dealt into groups, each group is packed by
-best fit, bins with hardly any room left are final, and the underfull bins
+best fit, bins with hardly any room left are set aside, and the underfull bins
 become the items of the next round, in fewer groups. The rounds end when what
-is left fits one group, or when a round no longer saves a bin.
+is left fits one group, or when a round no longer saves a bin. Pieces of a few
+tokens wait until then and fill the room that is left in any bin.
 """
 
 from __future__ import annotations
 
 import zlib
+from collections.abc import Sequence
 
 import numpy as np
 import pandas as pd
@@ -51,11 +53,18 @@ def document_pieces(docs: DataFrame, tokenizer: str, capacity: int = CAPACITY, e
     return docs.select("doc_id", "text").mapInArrow(run, PIECE)
 
 
-def best_fit(lengths: np.ndarray, capacity: int) -> np.ndarray:
-    """The bin of each item when items, longest first, go where they leave the least room."""
+def best_fit(lengths: np.ndarray, capacity: int, rooms: Sequence[int] = ()) -> np.ndarray:
+    """The bin of each item when items, longest first, go where they leave the least room.
+
+    Bins 0 and up are already open with the given ``rooms``; later ones are new.
+    """
     bins = np.empty(len(lengths), np.int64)
     by_room: list[list[int]] = [[] for _ in range(capacity + 1)]
-    open_rooms, count = 0, 0
+    open_rooms, count = 0, len(rooms)
+    for opened, room in enumerate(rooms):
+        if room:
+            by_room[room].append(opened)
+            open_rooms |= 1 << int(room)
     for i in np.argsort(-lengths, kind="stable").tolist():
         length = int(lengths[i])
         fitting = open_rooms >> length
@@ -74,15 +83,38 @@ def best_fit(lengths: np.ndarray, capacity: int) -> np.ndarray:
     return bins
 
 
+def _fill_rooms(bins: DataFrame, small: DataFrame, capacity: int) -> DataFrame:
+    """Places ``small`` items behind what ``bins`` hold, and in new bins when no room is left."""
+    schema = f"sequence_id long, offset long, members {small.schema['members'].dataType.simpleString()}"
+
+    def fill(rows: pd.DataFrame) -> pd.DataFrame:
+        rows = rows.sort_values("waits", kind="stable", ignore_index=True)
+        waits = rows["waits"].to_numpy(bool)
+        filled = rows["filled"].to_numpy()
+        rows["bin"] = np.append(np.arange((~waits).sum()), best_fit(filled[waits], capacity, capacity - filled[~waits]))
+        by_bin = rows.groupby("bin")
+        rows["offset"] = by_bin["filled"].cumsum() - rows["filled"]
+        rows["sequence_id"] = by_bin["sequence_id"].transform("first")
+        return rows.loc[waits, ["sequence_id", "offset", "members"]]
+
+    no_members = F.lit(None).cast(small.schema["members"].dataType)
+    rooms = bins.where(F.col("filled") < capacity).select("sequence_id", "filled", no_members.alias("members"), F.lit(False).alias("waits"))
+    rows = rooms.unionByName(small.withColumn("waits", F.lit(True)))
+    groups = -(-rows.count() // GROUP_ITEMS)
+    return rows.groupBy(F.pmod(F.xxhash64("sequence_id"), F.lit(max(1, groups)))).applyInPandas(fill, schema)
+
+
 def pack_sequences(pieces: DataFrame, capacity: int = CAPACITY) -> DataFrame:
     """Adds ``sequence_id`` and ``offset`` to pieces whose ``length`` is 1 to ``capacity``.
 
     The pieces of a sequence follow each other without gaps from offset 0.
     """
     fields = [f for f in pieces.columns if f not in ("sequence_id", "offset")]
-    pieces = stored(pieces.select(F.col("length").alias("filled"), F.array(F.struct(*fields)).alias("members")), "pieces")
-    final = [pieces.where(F.col("filled") >= capacity - ROOM)]
-    items = pieces.where(F.col("filled") < capacity - ROOM)
+    item = [F.monotonically_increasing_id().alias("sequence_id"), F.col("length").alias("filled"), F.array(F.struct(*fields)).alias("members")]
+    pieces = stored(pieces.select(*item), "pieces")
+    full, is_small = F.col("filled") >= capacity - ROOM, F.col("filled") <= ROOM
+    final = [pieces.where(full & ~is_small)]
+    items, small = pieces.where(~full & ~is_small), pieces.where(is_small)
     left = items.count()
     schema = items.schema
 
@@ -92,15 +124,16 @@ def pack_sequences(pieces: DataFrame, capacity: int = CAPACITY) -> DataFrame:
         cuts = np.flatnonzero(np.diff(bins[order], prepend=-1, append=len(bins)))
         members, filled = rows["members"].to_numpy()[order], rows["filled"].to_numpy()[order]
         joined = [[m for part in members[a:b] for m in part] for a, b in zip(cuts[:-1], cuts[1:], strict=True)]
-        return pd.DataFrame({"filled": np.add.reduceat(filled, cuts[:-1]), "members": joined})
+        # A bin takes the id of its first item, which no other bin holds.
+        ids = rows["sequence_id"].to_numpy()[order][cuts[:-1]]
+        return pd.DataFrame({"sequence_id": ids, "filled": np.add.reduceat(filled, cuts[:-1]), "members": joined})
 
     turn = 0
     while left:
         groups = -(-left // GROUP_ITEMS)
-        key = F.pmod(F.xxhash64("members", F.lit(turn)), F.lit(groups))
+        key = F.pmod(F.xxhash64("sequence_id", F.lit(turn)), F.lit(groups))
         packed = items.withColumn("group", key).groupBy("group")
-        packed = stored(packed.applyInPandas(lambda _, rows: pack(rows[["filled", "members"]]), schema), "bins")
-        full = F.col("filled") >= capacity - ROOM
+        packed = stored(packed.applyInPandas(lambda _, rows: pack(rows[schema.names]), schema), "bins")
         bins, rest = packed.agg(F.count("*"), F.count(F.when(~full, 1))).first()
         if groups == 1 or bins == left:
             final.append(packed)
@@ -111,7 +144,10 @@ def pack_sequences(pieces: DataFrame, capacity: int = CAPACITY) -> DataFrame:
     bins = final[0]
     for more in final[1:]:
         bins = bins.union(more)
-    bins = bins.select(F.monotonically_increasing_id().alias("sequence_id"), "members")
     before = F.aggregate(F.slice("members", F.lit(1), F.col("at")), F.lit(0).cast("long"), lambda n, m: n + m["length"])
     placed = bins.select("sequence_id", "members", F.posexplode("members").alias("at", "member"))
-    return placed.select("member.*", "sequence_id", before.alias("offset"))
+    placed = placed.select("member.*", "sequence_id", before.alias("offset"))
+    if small.isEmpty():
+        return placed
+    filled = stored(_fill_rooms(bins, small, capacity), "filled-rooms")
+    return placed.unionByName(filled.select(F.inline("members"), "sequence_id", "offset"))

@@ -75,3 +75,21 @@ def test_pieces_are_packed_without_gaps(docs_of, plain, monkeypatch):
 
 def test_best_fit_prefers_the_tightest_bin():
     assert best_fit(np.array([6, 7, 3, 4, 10]), 10).tolist() == [2, 1, 1, 2, 0]
+
+
+def test_small_pieces_fill_the_last_tokens(spark, monkeypatch):
+    lengths = [1021] * 40 + [1023] * 40 + [1024] * 3 + [3] * 40 + [1] * 40
+    for group_items in (50, 1000):
+        monkeypatch.setattr(packing, "GROUP_ITEMS", group_items)
+        got = pack_sequences(spark.createDataFrame(list(enumerate(lengths)), "doc_id long, length long")).collect()
+        places = {}
+        for r in got:
+            places.setdefault(r.sequence_id, []).append((r.offset, r.length))
+        assert sorted(r.doc_id for r in got) == list(range(len(lengths)))
+        for members in places.values():
+            ends = [0, *np.cumsum([n for _, n in sorted(members)]).tolist()]
+            assert [o for o, _ in sorted(members)] == ends[:-1] and ends[-1] <= 1024
+        assert len(places) == 83 if group_items == 1000 else len(places) <= 90
+    tiny = spark.createDataFrame([(i, 2) for i in range(1024)], "doc_id long, length long")
+    monkeypatch.setattr(packing, "GROUP_ITEMS", 5000)
+    assert pack_sequences(tiny).select("sequence_id").distinct().count() == 2
