@@ -45,4 +45,4 @@ def test_small_tables(spark, sample_rows):
 
 
 def test_bronze_tables(spark, odd):
-    check(jobs.bronze_tables(spark, odd))
+    check(jobs.bronze_tables(spark, odd), sample_rows=1000)
