@@ -168,3 +168,22 @@ def test_month_refresh_reads_no_trip_table(spark, folder):
         plan = df._jdf.queryExecution().executedPlan().toString()
         assert "silver/fact_trips" not in plan and "fact_trips.parquet" not in plan
         assert "trip_daily_rollup" in plan and "PartitionFilters: [isnotnull(rollup_month" in plan
+
+
+def test_silver_trips_are_written_without_sorting_them(spark, tmp_path):
+    trips = [(str(i), dt.date(2025, 1, 1), "MX01", "new", 5, 10, None, 7) for i in range(5000)]
+    for name in ("a", "b"):
+        spark.createDataFrame(trips, BRONZE_SCHEMAS["fact_trips"]).coalesce(1).write.parquet(f"{tmp_path}/trips/{name}")
+    wh = Warehouse.create(spark, "unsorted", {("bronze", "fact_trips"): [f"{tmp_path}/trips/*"]})
+    before = spark.conf.get("spark.sql.maxConcurrentOutputFileWriters", None)
+    limits = []
+
+    class Recorded(Warehouse):
+        def overwrite(self, layer, name, df, partition_by=None):
+            limits.append(spark.conf.get("spark.sql.maxConcurrentOutputFileWriters"))
+            return super().overwrite(layer, name, df, partition_by)
+
+    recorded = Recorded(spark, wh.root, wh.attached, owned=True)
+    assert layers.refresh_silver(recorded, ("fact_trips",)).collect()[0].row_count == 10000
+    assert int(limits[0]) > 0
+    assert spark.conf.get("spark.sql.maxConcurrentOutputFileWriters", None) == before
