@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from fareline.plans.layers import append_silver_trips, silver_trip_rows
+from fareline.plans.layers import append_silver_trips, replace_silver_trips, silver_trip_rows
 from fareline.streaming.sources import table_stream
 from fareline.warehouse import KEY_COLUMN, Warehouse, partition_key
 
@@ -25,8 +25,7 @@ def start_silver_trip_stream(
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         inside = F.contains("source_path", F.lit(f"/{KEY_COLUMN}="))
-        given = silver_trip_rows(batch.where(~inside))
-        wh.replace_partitions("silver", "fact_trips", given, [KEY_COLUMN])
+        replace_silver_trips(wh, silver_trip_rows(batch.where(~inside)))
         keys = batch.where(inside).select(partition_key(F.col("source_path"))).distinct()
         append_silver_trips(wh, [r[0] for r in keys.collect()])
 
