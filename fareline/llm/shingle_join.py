@@ -1,21 +1,16 @@
-"""Jaccard self-join of documents on word shingles, by PartEnum signatures.
-
-A document is the set of its distinct word shingles. Sets of similar size are
-compared under a *band* that covers two neighbouring size classes. In a band,
-similar sets differ in at most ``k`` shingles, so when the shingle domain is cut
-into more than ``k`` partitions, some partitions hold the same shingles in both
-sets. Two passes use this:
-
-1. Every non-empty partition is a signature. A document that shares fewer of
-   them with other texts than ``k`` differences leave intact is similar to
-   nothing and drops out. This removes unrelated texts that only quote the
-   same passage.
-2. For the rest, partitions are taken in threes and every subset of two is a
-   signature; texts that share one fall into a common cluster, whose members
-   are compared exactly.
-
-Partitions that happen to be empty could void the guarantee for a set; such
-sets also emit each shingle as a signature, so no pair is lost.
+"""Jaccard self-join of documents on word shingles.
+
+A document is the set of its distinct word shingles, in the order of their hashes.
+Similar texts are found in three steps:
+
+1. Similar sets share many of their first shingles. A text that shares fewer of
+   them with other texts than a similar one would is similar to nothing and drops
+   out. This removes unrelated texts that only quote the same passage.
+2. The shingles of the rest are ordered from the rarest to the most frequent.
+   Similar sets share one of the first, which shared passages seldom reach;
+   texts that do fall into a common cluster.
+3. The members of a cluster are compared exactly, except those already known to
+   reach the same member.
 """
 
 from __future__ import annotations
@@ -32,6 +27,7 @@ from fareline.llm.components import connected_components, first_reached
 from fareline.llm.hashing import (
     bucket_of,
     distinct_per_text,
+    joined,
     mix,
     occurs_again,
     pack40,
@@ -45,9 +41,11 @@ from fareline.llm.tables import bucket_count, stored, text_bytes
 WIDTH = 5
 PERCENT = 80
 CHUNK = 256
+CHUNK_BYTES = 8 << 20
 FLUSH_ENTRIES = 1_000_000
 BUCKET_BYTES = 32 << 20
 BLOCK_SCHEMA = "bucket int, keys binary, sizes binary, nodes binary"
+RANKED_SCHEMA = "part int, nodes binary, keys binary, holders binary"
 
 
 def similar_documents(docs: DataFrame, width: int = WIDTH, percent: int = PERCENT) -> DataFrame:
@@ -93,16 +91,15 @@ def _labelled(docs: DataFrame, width: int, percent: int) -> DataFrame:
     """Each row's ``doc_id``, ``text_key``, ``n_shingles`` and the label of its group, null without shingles."""
     docs = docs.select("doc_id", "text", F.xxhash64("text").alias("text_key"))
     total = text_bytes(docs)
-    described = "doc_id long, text_key long, n_shingles long, node long, need_lower long, need_upper long"
+    described = "doc_id long, text_key long, n_shingles long, node long, need long"
     sets = stored(docs.mapInArrow(_describer(width, percent), described), "sets")
 
-    signer = _text_signer(width, percent, bucket_count(total, BUCKET_BYTES))
-    shared = _exchange(
-        docs.select("text").mapInArrow(signer, BLOCK_SCHEMA), _count_shared, "node long, lower long, upper long"
-    )
-    shared = shared.groupBy("node").agg(F.sum("lower").alias("lower"), F.sum("upper").alias("upper"))
+    n_buckets = bucket_count(total, BUCKET_BYTES)
+    first = docs.select("text").mapInArrow(_text_signer(width, percent, n_buckets), BLOCK_SCHEMA)
+    counts = _exchange(first, _shared_counter(n_buckets // 2 + 1), "part int, nodes binary, counts binary")
+    shared = counts.groupBy("part").applyInPandas(_sum_counts, "node long, shared long")
     chosen = (
-        sets.join(shared, "node").where("lower >= need_lower or upper >= need_upper")
+        sets.join(shared, "node").where("shared >= need")
         .groupBy("node").agg(F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "text_key")).alias("row"))
         .select("row.doc_id", "row.text_key")
     )
@@ -112,9 +109,11 @@ def _labelled(docs: DataFrame, width: int, percent: int) -> DataFrame:
     kept = stored(kept.mapInArrow(_set_writer(width), "node long, shingles binary"), "shingles")
 
     kept_bytes = kept.agg(F.coalesce(F.sum(F.length("shingles")), F.lit(0))).first()[0]
-    signed = kept.mapInArrow(_set_signer(percent, bucket_count(kept_bytes, BUCKET_BYTES)), BLOCK_SCHEMA)
-    clusters = connected_components(_exchange(signed, _star_edges, "a long, b long"))
-    links = _compare_clusters(kept, clusters, kept_bytes, percent)
+    n_buckets = bucket_count(kept_bytes, BUCKET_BYTES)
+    ranked = _exchange(kept.mapInArrow(_set_signer(n_buckets), BLOCK_SCHEMA), _ranker(n_buckets), RANKED_SCHEMA)
+    rarest = ranked.groupBy("part").applyInPandas(_rarest_signer(percent, n_buckets), BLOCK_SCHEMA)
+    clusters = connected_components(_exchange(rarest, _star_edges, "a long, b long"))
+    links = _compare_clusters(kept, clusters, percent)
     groups = connected_components(links)
 
     labelled = sets.join(groups.withColumnRenamed("component", "reached"), sets.node == groups.node, "left")
@@ -145,14 +144,12 @@ def _describer(width: int, percent: int):
             for first, values, offsets in _sets(batch.column("text"), width):
                 sizes = np.diff(offsets)
                 full = sizes > 0
-                needs = np.zeros((len(sizes), 2), np.int64)
-                needs[full] = sign(values, _without_empty(offsets), percent, subsets=False)[2]
                 columns = [
                     batch.column("doc_id").slice(first, len(sizes)).cast(pa.int64()),
                     batch.column("text_key").slice(first, len(sizes)), pa.array(sizes, pa.int64()),
-                    pa.array(_nodes(values, offsets), mask=~full), pa.array(needs[:, 0]), pa.array(needs[:, 1]),
+                    pa.array(_nodes(values, offsets), mask=~full), pa.array(first_shingles(sizes, percent)[1]),
                 ]
-                names = ["doc_id", "text_key", "n_shingles", "node", "need_lower", "need_upper"]
+                names = ["doc_id", "text_key", "n_shingles", "node", "need"]
                 yield pa.RecordBatch.from_arrays(columns, names)
 
     return describe
@@ -178,57 +175,15 @@ def _set_writer(width: int):
 # ---- signatures ------------------------------------------------------------
 
 
-def size_classes(percent: int) -> np.ndarray:
-    """Lower bounds of size classes such that similar sets lie in the same or in neighbouring ones."""
-    bounds = [1]
-    while bounds[-1] < 2**40:
-        bounds.append(bounds[-1] * 100 // percent + 1)
-    return np.array(bounds, dtype=np.int64)
-
+def first_shingles(sizes: np.ndarray, percent: int) -> tuple[np.ndarray, np.ndarray]:
+    """How many first shingles of each set to look at, and how many of them a similar set has among its own.
 
-def sign(values: np.ndarray, offsets: np.ndarray, percent: int, subsets: bool):
-    """Signatures of each set under its two bands.
-
-    Returns ``(signatures, counts, needs)``: the signatures ordered by set and
-    band, and two arrays of one row per set and one column per band. ``needs``
-    is the least number of signatures that the set shares with a similar one.
+    A set of ``n`` shingles lacks at most ``n - least`` of those it would share with
+    a similar one, so that many more shingles than ``k`` hold the first ``k`` common ones.
     """
-    bounds = size_classes(percent)
-    sizes = np.diff(offsets)
-    all_keys, all_owners, needs = [], [], []
-    for step in (0, 1):
-        band = np.searchsorted(bounds, sizes, side="right") - 1 + step
-        largest = bounds[band + 1] - 1
-        differ = 2 * largest * (100 - percent) // (100 + percent)
-        threes = ((18 if subsets else 14) * (differ + 1) + 29) // 30
-        parts = 3 * threes
-        base = np.concatenate([[0], np.cumsum(parts)])
-        owner = np.repeat(np.arange(len(sizes)), sizes)
-        place = (values >> np.uint64(32)) * parts[owner].astype(np.uint64) >> np.uint64(32)
-        sums = np.zeros(base[-1], np.uint64)
-        np.add.at(sums, base[:-1][owner] + place.astype(np.int64), values)
-        of = np.repeat(np.arange(len(sizes)), parts)
-        salt = mix((np.arange(base[-1]) - base[:-1][of]).astype(np.uint64) + (band[of].astype(np.uint64) << np.uint64(40)))
-        if subsets:
-            three = sums.reshape(-1, 3)
-            pairs = (three.sum(axis=1, dtype=np.uint64)[:, None] - three).reshape(-1)
-            bad = np.bincount(of[::3], (pairs.reshape(-1, 3) == 0).any(axis=1), len(sizes))
-            weak = bad >= threes - differ // 2
-            need = np.ones(len(sizes), np.int64)
-            sums = pairs
-        else:
-            need = np.bincount(of, sums != 0, len(sizes)).astype(np.int64) - differ
-            weak = need < 1
-        full = sums != 0
-        single = weak[owner]
-        element_salt = mix(band[owner[single]].astype(np.uint64) + np.uint64(1 << 62))
-        keys = np.concatenate([mix(sums[full] ^ salt[full]), mix(values[single] ^ element_salt)])
-        all_keys.append(keys)
-        all_owners.append(2 * np.concatenate([of[full], owner[single]]) + step)
-        needs.append(np.where(weak, 1, need))
-    owners = np.concatenate(all_owners)
-    counts = np.bincount(owners, minlength=2 * len(sizes)).reshape(-1, 2)
-    return np.concatenate(all_keys)[np.argsort(owners, kind="stable")], counts, np.stack(needs, axis=1)
+    least = lambda n: -(-percent * n // 100)
+    common = lambda n: np.minimum(3 * (n - least(n)) + 1, least(n))
+    return sizes - least(sizes) + common(sizes), common(least(sizes))
 
 
 class _Blocks:
@@ -247,15 +202,20 @@ class _Blocks:
             return
         nodes, keys, counts = (np.concatenate(x) for x in zip(*self.held, strict=True))
         self.held, self.entries = [], 0
-        owner = np.repeat(np.arange(counts.size), counts.reshape(-1))
+        # Copies have the same signatures, so one of them stands for all.
+        once = np.zeros(len(nodes), bool)
+        once[np.unique(nodes, return_index=True)[1]] = True
+        nodes, keys, counts = nodes[once], keys[np.repeat(once, counts)], counts[once]
+        owner = np.repeat(np.arange(len(nodes)), counts)
         bucket = bucket_of(keys, self.n_buckets)
         order = np.argsort(bucket, kind="stable")
         cuts = np.searchsorted(bucket[order], np.arange(self.n_buckets + 1))
         for b in np.flatnonzero(np.diff(cuts)):
             at = order[cuts[b] : cuts[b + 1]]
-            sizes = np.bincount(owner[at], minlength=counts.size).reshape(-1, 2)
-            some = sizes.any(axis=1)
-            row = [pack40(keys[at]), sizes[some].astype("<i4").tobytes(), nodes[some].astype("<i8").tobytes()]
+            own = owner[at]
+            heads = np.flatnonzero(np.concatenate([[True], own[1:] != own[:-1]]))
+            sizes = np.diff(np.concatenate([heads, [len(own)]]))
+            row = [pack40(keys[at]), sizes.astype("<i4").tobytes(), nodes[own[heads]].astype("<i8").tobytes()]
             columns = [pa.array([b], pa.int32()), *(pa.array([x], pa.binary()) for x in row)]
             yield pa.RecordBatch.from_arrays(columns, ["bucket", "keys", "sizes", "nodes"])
 
@@ -266,81 +226,172 @@ def _text_signer(width: int, percent: int, n_buckets: int):
         for batch in batches:
             for _, values, offsets in _sets(batch.column("text"), width):
                 offsets = _without_empty(offsets)
-                if blocks.add(_nodes(values, offsets), *sign(values, offsets, percent, subsets=False)[:2]):
+                sizes = np.diff(offsets)
+                counts = first_shingles(sizes, percent)[0]
+                first = np.arange(len(values)) - np.repeat(offsets[:-1], sizes) < np.repeat(counts, sizes)
+                if blocks.add(_nodes(values, offsets), mix(values[first]), counts):
                     yield from blocks.flush()
         yield from blocks.flush()
 
     return run
 
 
-def _set_signer(percent: int, n_buckets: int):
+def _set_signer(n_buckets: int):
     def run(batches):
         blocks = _Blocks(n_buckets)
         for batch in batches:
             raw = [np.frombuffer(x.as_py(), np.uint64) for x in batch.column("shingles")]
             nodes = batch.column("node").to_numpy()
             for i in range(0, len(raw), 500):
-                offsets = np.concatenate([[0], np.cumsum([len(x) for x in raw[i : i + 500]])])
-                signed = sign(np.concatenate(raw[i : i + 500]), offsets, percent, subsets=True)[:2]
-                if blocks.add(nodes[i : i + 500], *signed):
+                some = raw[i : i + 500]
+                if blocks.add(nodes[i : i + 500], mix(np.concatenate(some)), np.array([len(x) for x in some])):
                     yield from blocks.flush()
         yield from blocks.flush()
 
     return run
 
 
-def _shared_entries(block: pd.DataFrame):
-    """Entries of one bucket whose signature occurs in more than one set.
+def _runs(*columns: np.ndarray) -> np.ndarray:
+    """Where each run of equal rows starts."""
+    new = np.ones(len(columns[0]), bool)
+    new[1:] = np.any([c[1:] != c[:-1] for c in columns], axis=0)
+    return np.flatnonzero(new)
 
-    Returns each entry's position in ``2 * set + band`` order, the lowest set
-    that has its signature, and the sets.
-    """
-    join = lambda name, kind: np.concatenate([np.frombuffer(x, kind) for x in block[name]])
+
+def _ranker(n_parts: int):
+    """Adds to each shingle of a bucket how many sets hold it; the rows are dealt by set."""
+
+    def rank(block: pd.DataFrame) -> pd.DataFrame:
+        keys = np.concatenate([unpack40(x) for x in block["keys"]])
+        nodes = np.repeat(joined(block["nodes"], "<i8"), joined(block["sizes"], "<i4"))
+        order = np.lexsort((nodes, keys))
+        keys, nodes = keys[order], nodes[order]
+        once = _runs(keys, nodes)
+        keys, nodes = keys[once], nodes[once]
+        lengths = np.diff(np.append(_runs(keys), len(keys)))
+        holders = np.repeat(lengths, lengths).astype("<i4")
+        part = bucket_of(mix(nodes.view(np.uint64)), n_parts)
+        order = np.lexsort((nodes, part))
+        rows = []
+        for at in np.split(order, np.flatnonzero(np.diff(part[order])) + 1):
+            rows.append((part[at[0]], nodes[at].tobytes(), pack40(keys[at]), holders[at].tobytes()))
+        return pd.DataFrame(rows, columns=["part", "nodes", "keys", "holders"])
+
+    return rank
+
+
+def _rarest_signer(percent: int, n_buckets: int):
+    """Deals the rarest shingles of each set: one more than a similar set may lack, and one in case two have the same key."""
+
+    def run(rows: pd.DataFrame) -> pd.DataFrame:
+        nodes, holders = joined(rows["nodes"], "<i8"), joined(rows["holders"], "<i4")
+        keys = np.concatenate([unpack40(x) for x in rows["keys"]])
+        order = np.lexsort((keys, holders, nodes))
+        nodes, holders, keys = nodes[order], holders[order], keys[order]
+        heads = _runs(nodes)
+        sizes = np.diff(np.append(heads, len(nodes)))
+        place = np.arange(len(nodes)) - np.repeat(heads, sizes)
+        chosen = (place < np.repeat((100 - percent) * sizes // 100 + 2, sizes)) & (holders > 1)
+        blocks = _Blocks(n_buckets)
+        counts = np.add.reduceat(chosen.astype(np.int64), heads)
+        blocks.add(nodes[heads], mix(keys[chosen]), counts)
+        found = [batch.to_pandas() for batch in blocks.flush()]
+        return pd.concat(found) if found else pd.DataFrame(columns=["bucket", "keys", "sizes", "nodes"])
+
+    return run
+
+
+def _shared_entries(block: pd.DataFrame) -> tuple[np.ndarray, np.ndarray]:
+    """Entries of one bucket whose signature occurs in more than one set: the set, and the lowest set that has it."""
     keys = np.concatenate([unpack40(x) for x in block["keys"]])
-    nodes = join("nodes", "<i8")
     again = occurs_again(keys)
-    keys, owner = keys[again], np.repeat(np.arange(2 * len(nodes), dtype=np.int32), join("sizes", "<i4"))[again]
+    keys, nodes = keys[again], np.repeat(joined(block["nodes"], "<i8"), joined(block["sizes"], "<i4"))[again]
     if not len(keys):
-        return owner, nodes[:0], nodes
+        return nodes, nodes
     order = np.argsort(keys)
-    keys, owner = keys[order], owner[order]
+    keys, nodes = keys[order], nodes[order]
     heads = np.flatnonzero(np.concatenate([[True], keys[1:] != keys[:-1]]))
     lengths = np.diff(np.concatenate([heads, [len(keys)]]))
-    low = np.minimum.reduceat(nodes[owner // 2], heads)
-    shared = np.repeat(low != np.maximum.reduceat(nodes[owner // 2], heads), lengths)
-    return owner[shared], np.repeat(low, lengths)[shared], nodes
+    low = np.minimum.reduceat(nodes, heads)
+    shared = np.repeat(low != np.maximum.reduceat(nodes, heads), lengths)
+    return nodes[shared], np.repeat(low, lengths)[shared]
+
+
+def _shared_counter(n_parts: int):
+    """Counts the shared signatures of each set in a bucket; the counts are dealt by set into one row per part."""
+
+    def count(block: pd.DataFrame) -> pd.DataFrame:
+        keys = np.concatenate([unpack40(x) for x in block["keys"]])
+        nodes = np.repeat(joined(block["nodes"], "<i8"), joined(block["sizes"], "<i4"))
+        again = occurs_again(keys)
+        keys, nodes = keys[again], nodes[again]
+        # A copy repeats all signatures of its set, and each counts once.
+        order = np.lexsort((keys, nodes))
+        keys, nodes = keys[order], nodes[order]
+        new = np.ones(len(keys), bool)
+        new[1:] = (keys[1:] != keys[:-1]) | (nodes[1:] != nodes[:-1])
+        keys, nodes = keys[new], nodes[new]
+        nodes, counts = np.unique(nodes[occurs_again(keys)], return_counts=True)
+        part = bucket_of(mix(nodes.view(np.uint64)), n_parts)
+        rows = [(p, nodes[part == p].tobytes(), counts[part == p].astype("<i4").tobytes()) for p in np.unique(part)]
+        return pd.DataFrame(rows, columns=["part", "nodes", "counts"])
 
+    return count
 
-def _count_shared(block: pd.DataFrame) -> pd.DataFrame:
-    owner, _, nodes = _shared_entries(block)
-    counts = np.bincount(owner, minlength=2 * len(nodes)).reshape(-1, 2).astype(np.int64)
-    found = pd.DataFrame({"node": nodes, "lower": counts[:, 0], "upper": counts[:, 1]})
-    return found[counts.any(axis=1)].drop_duplicates("node")
+
+def _sum_counts(rows: pd.DataFrame) -> pd.DataFrame:
+    nodes, at = np.unique(joined(rows["nodes"], "<i8"), return_inverse=True)
+    return pd.DataFrame({"node": nodes, "shared": np.bincount(at, joined(rows["counts"], "<i4"), len(nodes)).astype(np.int64)})
 
 
 def _star_edges(block: pd.DataFrame) -> pd.DataFrame:
-    owner, low, nodes = _shared_entries(block)
-    edges = pd.DataFrame({"a": nodes[owner // 2], "b": low}).drop_duplicates()
+    nodes, low = _shared_entries(block)
+    edges = pd.DataFrame({"a": nodes, "b": low}).drop_duplicates()
     return edges[edges["a"] != edges["b"]]
 
 
 # ---- exact comparison ------------------------------------------------------
 
 
-def _compare_clusters(kept: DataFrame, clusters: DataFrame, kept_bytes: int, percent: int) -> DataFrame:
-    """Links between the members of each cluster.
+def _compare_clusters(kept: DataFrame, clusters: DataFrame, percent: int) -> DataFrame:
+    """Links that connect the similar members of each cluster.
 
-    Members are dealt into chunks of about ``CHUNK`` sets, and every pair of
-    chunks is one piece of work, so a cluster of any size is spread over tasks.
+    Members are dealt into chunks. Each chunk is compared on its own first, together
+    with the cluster's lowest member. Members that reach it need no comparison with
+    each other; every other one is still compared with all members.
     """
-    sizes = clusters.groupBy("component").agg(F.ceil(F.count("*") / CHUNK).alias("chunks"))
-    pieces = (
-        clusters.join(sizes, "component")
-        .withColumn("chunk", F.pmod(F.xxhash64("node"), "chunks"))
-        .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("chunks") - 1)))
-        .select("node", F.xxhash64("component", F.least("chunk", "other"), F.greatest("chunk", "other")).alias("piece"))
+    members = stored(clusters.join(kept.select("node", F.length("shingles").alias("size")), "node"), "members")
+    dealt = members.join(members.groupBy("component").agg(_chunks(F.lit(True)).alias("chunks")), "component")
+    every = F.sequence(F.lit(0), F.col("chunks") - 1)
+    own = F.array(F.pmod(F.xxhash64("node"), "chunks"))
+    chunk = F.explode(F.when(F.col("node") == F.col("component"), every).otherwise(own))
+    pieces = dealt.select("*", chunk.alias("chunk")).select("node", "size", F.xxhash64("component", "chunk").alias("piece"))
+    links = stored(_compare_pieces(kept, pieces, percent), "links")
+
+    reached = links.select(F.col("a").alias("node"), F.col("b").alias("component"), F.lit(False).alias("apart")).distinct()
+    rest = dealt.where("chunks > 1").drop("chunks").join(reached, ["node", "component"], "left")
+    rest = rest.withColumn("apart", F.coalesce("apart", F.col("node") != F.col("component")))
+    parts = rest.groupBy("component").agg(_chunks(F.col("apart")).alias("far"), _chunks(~F.col("apart")).alias("near"))
+    rest = stored(rest.join(parts.where("far > 0"), "component"), "apart")
+    if rest.isEmpty():
+        return links
+    chunk = F.when(F.col("apart"), F.pmod(F.xxhash64("node"), "far")).otherwise(F.col("far") + F.pmod(F.xxhash64("node"), "near"))
+    others = F.sequence(F.lit(0), F.col("far") - 1 + F.when(F.col("apart"), F.col("near")).otherwise(0))
+    pieces = rest.select("*", chunk.alias("chunk"), F.explode(others).alias("other")).select(
+        "node", "size", F.xxhash64("component", F.least("chunk", "other"), F.greatest("chunk", "other")).alias("piece")
     )
-    tasks = bucket_count(2 * kept_bytes)
+    return links.union(_compare_pieces(kept, pieces, percent))
+
+
+def _chunks(chosen) -> F.Column:
+    """Chunks for the chosen members of a cluster, so that each holds about ``CHUNK`` sets or ``CHUNK_BYTES`` at most."""
+    number = F.count_if(chosen) / CHUNK
+    return F.ceil(F.greatest(number, F.sum(F.when(chosen, F.col("size")).otherwise(0)) / CHUNK_BYTES))
+
+
+def _compare_pieces(kept: DataFrame, pieces: DataFrame, percent: int) -> DataFrame:
+    """Compares the sets of each piece; a task holds about as many bytes however often a set is repeated."""
+    tasks = bucket_count(pieces.agg(F.coalesce(F.sum("size"), F.lit(0))).first()[0])
     return (
         pieces.join(kept, "node").withColumn("task", F.pmod("piece", F.lit(tasks)))
         .groupBy("task").applyInPandas(_piece_linker(percent), "a long, b long")
@@ -348,9 +399,11 @@ def _compare_clusters(kept: DataFrame, clusters: DataFrame, kept_bytes: int, per
 
 
 def _piece_linker(percent: int):
+    """Links each set of a piece to the lowest one that it reaches there."""
+
     def run(rows: pd.DataFrame) -> pd.DataFrame:
         a, b = [], []
-        for _, piece in rows.groupby("piece"):
+        for _, piece in rows.drop_duplicates(["piece", "node"]).sort_values("node").groupby("piece"):
             nodes = piece["node"].to_numpy()
             labels = linked_labels([np.frombuffer(x, np.uint64) for x in piece["shingles"]], percent)
             away = labels != np.arange(len(nodes))

@@ -1,6 +1,11 @@
 import random
 import re
 
+import numpy as np
+import pandas as pd
+
+from fareline.llm import shingle_join
+from fareline.llm.hashing import pack40
 from fareline.llm.shingle_join import one_of_similar, similar_documents
 
 
@@ -67,3 +72,41 @@ def test_rows_without_an_id_are_compared_and_one_of_each_group_stays(docs_of):
     kept = [tuple(r) for r in one_of_similar(docs_of(rows)).collect()]
     assert len(kept) == 5 and {(None, other), (7, "a b"), (7, "b a"), (8, None)} < set(kept)
     assert [doc for doc, held in kept if held in (text, near)] == [5]
+
+
+def test_first_shingles_of_similar_sets_have_enough_in_common():
+    rng = random.Random(7)
+    for percent in (30, 80, 95):
+        for _ in range(2000):
+            common, more, less = rng.randrange(1, 60), rng.randrange(12), rng.randrange(12)
+            if 100 * common < percent * (common + more + less):
+                continue
+            values = rng.sample(range(10**6), common + more + less)
+            sets = sorted(values[: common + more]), sorted(values[:common] + values[common + more :])
+            counts, needs = shingle_join.first_shingles(np.array([len(s) for s in sets]), percent)
+            shared = set(sets[0][: counts[0]]) & set(sets[1][: counts[1]])
+            assert len(shared) >= needs.max() >= 1
+
+
+def test_members_that_reach_the_lowest_one_are_compared_once(docs_of, monkeypatch):
+    rng = random.Random(8)
+    base = [str(rng.randrange(10**6)) for _ in range(300)]
+    near = [" ".join([*base[:i], "x", *base[i + 1 :]]) for i in range(200)]
+    compared, compare = [], shingle_join._compare_pieces
+    monkeypatch.setattr(shingle_join, "CHUNK", 10)
+    monkeypatch.setattr(
+        shingle_join, "_compare_pieces", lambda kept, pieces, percent: compared.append(pieces.count()) or compare(kept, pieces, percent)
+    )
+    got = similar_documents(docs_of(list(enumerate(near)))).collect()
+    assert {r.component_id for r in got} == {0}
+    assert sum(compared) < 2 * len(near)
+
+
+def test_shared_shingles_are_counted_in_few_rows():
+    nodes = np.arange(5000)
+    keys = np.tile(np.arange(3, dtype=np.uint64), len(nodes))
+    row = {"keys": pack40(keys), "nodes": nodes.tobytes(), "sizes": np.full(len(nodes), 3, "<i4").tobytes()}
+    parts = shingle_join._shared_counter(4)(pd.DataFrame([row, row]))
+    assert len(parts) == 4
+    counted = pd.concat([shingle_join._sum_counts(part) for _, part in parts.groupby("part")]).sort_values("node")
+    assert counted["node"].tolist() == nodes.tolist() and set(counted["shared"]) == {3}
