@@ -7,7 +7,7 @@ one version of each fact and sets aside the rows that leave a doubt.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from fareline.functions import month_key, text_to_count, text_to_double
@@ -26,21 +26,33 @@ REVISED_TABLES = (
 )
 
 
-def settled_trips(trips: DataFrame) -> DataFrame:
-    """One row per trip id that has a single version; equal rows count once.
+def trip_versions(trips: DataFrame) -> DataFrame:
+    """The distinct trip rows, each with the number of ``versions`` that its id has.
 
     Repeats are merged before the shuffle, so an id on very many rows stays cheap.
+    Rows without an id are spread, and each counts alone.
     """
-    versions = trips.where("trip_id is not null").select(*TRIP_COLUMNS).distinct()
-    others = [F.min(c).alias(c) for c in TRIP_COLUMNS if c != "trip_id"]
-    return versions.groupBy("trip_id").agg(F.count("*").alias("versions"), *others).where("versions = 1").drop("versions")
+    alone = F.when(F.col("trip_id").isNull(), F.xxhash64(*TRIP_COLUMNS))
+    versions = F.count("*").over(Window.partitionBy("trip_id", alone))
+    return trips.select(*TRIP_COLUMNS).distinct().withColumn("versions", versions)
+
+
+def settled_trips(trips: DataFrame) -> DataFrame:
+    """One row per trip id that has a single version; equal rows count once."""
+    return _settled(trip_versions(trips))
 
 
 def unsettled_trips(trips: DataFrame) -> DataFrame:
     """The distinct trip rows without an id, or whose id has several versions."""
-    versions = trips.select(*TRIP_COLUMNS).distinct()
-    several = versions.where("trip_id is not null").groupBy("trip_id").count().where("count > 1").select("trip_id")
-    return versions.join(several, "trip_id", "left_semi").union(versions.where("trip_id is null"))
+    return _unsettled(trip_versions(trips))
+
+
+def _settled(versions: DataFrame) -> DataFrame:
+    return versions.where("trip_id is not null and versions = 1").drop("versions")
+
+
+def _unsettled(versions: DataFrame) -> DataFrame:
+    return versions.where("trip_id is null or versions > 1").drop("versions")
 
 
 def latest_rows(table: DataFrame, keys: dict[str, F.Column], values: list[str]) -> DataFrame:
@@ -50,17 +62,19 @@ def latest_rows(table: DataFrame, keys: dict[str, F.Column], values: list[str])
     return last.select(*keys, *[f"last.{v}" for v in values])
 
 
-def monthly_scorecard(tables: dict[str, DataFrame]) -> DataFrame:
+def monthly_scorecard(tables: dict[str, DataFrame], settled: DataFrame | None = None) -> DataFrame:
     """Trips, passengers and targets per city and ``yyyy-MM``, each counted once.
 
     A city and month appear when a kept trip, passenger count or target has
     them. ``total_trips`` is 0 without trips; other missing values are NULL.
+    ``settled`` gives the trips to count when they are already known.
     """
     kept = {name: tables[name].where(~is_unreadable(name)) for name in REVISED_TABLES}
     city = {"city_id": F.col("city_id")}
     by_text = city | {"month": month_key(F.try_to_date("month", "yyyy-MM-dd"))}
 
-    trips = settled_trips(tables["fact_trips"]).groupBy("city_id", month_key("date").alias("month")).agg(
+    settled = settled_trips(tables["fact_trips"]) if settled is None else settled
+    trips = settled.groupBy("city_id", month_key("date").alias("month")).agg(
         F.count("*").alias("trips"), F.sum("fare_amount").alias("total_revenue"),
         F.avg("passenger_rating").alias("avg_passenger_rating"),
     )
@@ -85,8 +99,14 @@ def monthly_scorecard(tables: dict[str, DataFrame]) -> DataFrame:
     ).select(*SCORECARD_COLUMNS)
 
 
-def quarantine_doubtful_rows(wh: Warehouse) -> None:
-    """Stores the bronze rows that the scorecard leaves out, as ``audit/quarantined_<table>``."""
-    wh.overwrite("audit", "quarantined_fact_trips", unsettled_trips(wh.read("bronze", "fact_trips")))
+def quarantine_doubtful_rows(wh: Warehouse) -> DataFrame:
+    """Stores the bronze rows that the scorecard leaves out, as ``audit/quarantined_<table>``; returns the trips it counts.
+
+    The trips are settled once and stored, so that both parts are read from there.
+    """
+    wh.overwrite("audit", "trip_versions", trip_versions(wh.read("bronze", "fact_trips")))
+    versions = wh.read_stored("audit", "trip_versions")
+    wh.overwrite("audit", "quarantined_fact_trips", _unsettled(versions))
     for name in REVISED_TABLES:
         wh.overwrite("audit", f"quarantined_{name}", wh.read("bronze", name).where(is_unreadable(name)))
+    return _settled(versions)

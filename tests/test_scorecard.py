@@ -2,6 +2,7 @@
 
 import datetime as dt
 
+from fareline import jobs
 from fareline.plans.scorecard import settled_trips, unsettled_trips
 from fareline.schemas import BRONZE_SCHEMAS
 
@@ -18,3 +19,8 @@ def test_repeated_trips_count_once_and_conflicts_are_set_aside(spark):
     assert {(r.trip_id, r.fare_amount) for r in settled_trips(trips).collect()} == {("a", 10), ("c", None)}
     aside = sorted(((r.trip_id, r.fare_amount) for r in unsettled_trips(trips).collect()), key=repr)
     assert aside == [("b", 10), ("b", 11), (None, 1)]
+
+
+def test_the_scorecard_settles_trips_only_once(spark, sf001):
+    read = jobs.monthly_scorecard(spark, sf001).inputFiles()
+    assert any("trip_versions" in f for f in read) and not any("fact_trips.parquet" in f for f in read)
