@@ -43,7 +43,7 @@ PERCENT = 80
 CHUNK = 256
 CHUNK_BYTES = 8 << 20
 FLUSH_ENTRIES = 1_000_000
-BUCKET_BYTES = 32 << 20
+BUCKET_BYTES = 8 << 20
 BLOCK_SCHEMA = "bucket int, keys binary, sizes binary, nodes binary"
 RANKED_SCHEMA = "part int, nodes binary, keys binary, holders binary"
 
@@ -96,7 +96,7 @@ def _labelled(docs: DataFrame, width: int, percent: int) -> DataFrame:
 
     n_buckets = bucket_count(total, BUCKET_BYTES)
     first = docs.select("text").mapInArrow(_text_signer(width, percent, n_buckets), BLOCK_SCHEMA)
-    counts = _exchange(first, _shared_counter(n_buckets // 2 + 1), "part int, nodes binary, counts binary")
+    counts = _exchange(first, _shared_counter(n_buckets // 8 + 1), "part int, nodes binary, counts binary")
     shared = counts.groupBy("part").applyInPandas(_sum_counts, "node long, shared long")
     chosen = (
         sets.join(shared, "node").where("shared >= need")
@@ -209,15 +209,21 @@ class _Blocks:
         owner = np.repeat(np.arange(len(nodes)), counts)
         bucket = bucket_of(keys, self.n_buckets)
         order = np.argsort(bucket, kind="stable")
-        cuts = np.searchsorted(bucket[order], np.arange(self.n_buckets + 1))
-        for b in np.flatnonzero(np.diff(cuts)):
-            at = order[cuts[b] : cuts[b + 1]]
-            own = owner[at]
-            heads = np.flatnonzero(np.concatenate([[True], own[1:] != own[:-1]]))
-            sizes = np.diff(np.concatenate([heads, [len(own)]]))
-            row = [pack40(keys[at]), sizes.astype("<i4").tobytes(), nodes[own[heads]].astype("<i8").tobytes()]
-            columns = [pa.array([b], pa.int32()), *(pa.array([x], pa.binary()) for x in row)]
-            yield pa.RecordBatch.from_arrays(columns, ["bucket", "keys", "sizes", "nodes"])
+        bucket, owner = bucket[order], owner[order]
+        rows, sets = _runs(bucket), _runs(bucket, owner)
+        sizes = np.diff(np.append(sets, len(owner)))
+        first_set = np.searchsorted(sets, rows)
+        columns = [
+            pa.array(bucket[rows], pa.int32()), _cut(pack40(keys[order]), rows * 5),
+            _cut(sizes.astype("<i4").tobytes(), first_set * 4), _cut(nodes[owner[sets]].astype("<i8").tobytes(), first_set * 8),
+        ]
+        yield pa.RecordBatch.from_arrays(columns, ["bucket", "keys", "sizes", "nodes"])
+
+
+def _cut(data: bytes, starts: np.ndarray) -> pa.Array:
+    """Binary values that start at the given places of ``data``, each up to the next."""
+    ends = np.append(starts, len(data)).astype("<i4")
+    return pa.Array.from_buffers(pa.binary(), len(starts), [None, pa.py_buffer(ends.tobytes()), pa.py_buffer(data)])
 
 
 def _text_signer(width: int, percent: int, n_buckets: int):
@@ -333,7 +339,10 @@ def _shared_counter(n_parts: int):
         keys, nodes = keys[new], nodes[new]
         nodes, counts = np.unique(nodes[occurs_again(keys)], return_counts=True)
         part = bucket_of(mix(nodes.view(np.uint64)), n_parts)
-        rows = [(p, nodes[part == p].tobytes(), counts[part == p].astype("<i4").tobytes()) for p in np.unique(part)]
+        order = np.argsort(part, kind="stable")
+        part, nodes, counts = part[order], nodes[order], counts[order].astype("<i4")
+        cuts = np.append(_runs(part), len(part)) if len(part) else [0]
+        rows = [(part[a], nodes[a:b].tobytes(), counts[a:b].tobytes()) for a, b in zip(cuts[:-1], cuts[1:], strict=True)]
         return pd.DataFrame(rows, columns=["part", "nodes", "counts"])
 
     return count

@@ -1,5 +1,6 @@
 import random
 import re
+import tracemalloc
 
 import numpy as np
 import pandas as pd
@@ -110,3 +111,16 @@ def test_shared_shingles_are_counted_in_few_rows():
     assert len(parts) == 4
     counted = pd.concat([shingle_join._sum_counts(part) for _, part in parts.groupby("part")]).sort_values("node")
     assert counted["node"].tolist() == nodes.tolist() and set(counted["shared"]) == {3}
+
+
+def test_a_full_bucket_of_shingles_is_ranked_in_little_memory():
+    rng = np.random.default_rng(1)
+    sets = shingle_join.BUCKET_BYTES // 8 // 400
+    keys = pack40(rng.integers(0, 2**64, sets * 400, dtype=np.uint64))
+    nodes = rng.integers(0, 2**62, sets, dtype=np.int64).tobytes()
+    block = pd.DataFrame({"keys": [keys], "sizes": [np.full(sets, 400, "<i4").tobytes()], "nodes": [nodes]})
+    tracemalloc.start()
+    shingle_join._ranker(8)(block)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert peak < 128 << 20
