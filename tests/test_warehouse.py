@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from fareline.functions import glob_match, is_true_text, valid_bigint_text, valid_date_text
 from fareline.schemas import BRONZE_SCHEMAS
-from fareline.warehouse import KEY_COLUMN, Warehouse
+from fareline.warehouse import KEY_COLUMN, OPEN_FILES, Warehouse, unsorted_writes
 
 CITY = BRONZE_SCHEMAS["dim_city"]
 T0 = dt.datetime(2024, 1, 15, 2, 0)
@@ -59,3 +59,12 @@ def test_text_checks(spark):
     assert [r[0] for r in nums.select(valid_bigint_text("v")).collect()] == [True, True, True, False, False, False]
     dates = spark.createDataFrame([("2024-02-29",), ("2023-02-29",), ("2025-13-01",), ("2025-1-01",)], "v string")
     assert [r[0] for r in dates.select(valid_date_text("v")).collect()] == [True, False, False, False]
+
+
+def test_tasks_read_few_files_while_they_write_unsorted(spark, tmp_path):
+    path = str(tmp_path / "small_files")
+    spark.range(1200).repartition(120).write.parquet(path)
+    with unsorted_writes(spark):
+        rows = spark.read.parquet(path).select(F.spark_partition_id().alias("task"), F.col("_metadata.file_path").alias("file"))
+        most = rows.groupBy("task").agg(F.count_distinct("file").alias("files")).agg(F.max("files")).first()[0]
+    assert most <= OPEN_FILES
