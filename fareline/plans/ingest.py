@@ -170,7 +170,9 @@ def _store_rows(
     when_loaded = ntz_literal(run_time)
     parsed = parse_lines(lines, control_row["file_format_type"], data_cols, REQUIRED_COLUMNS.get(table, ()))
     if table in UNIQUE_COLUMNS:
-        parsed = _reject_known_values(wh, table, UNIQUE_COLUMNS[table], parsed).checkpoint()
+        parsed = _reject_known_values(wh, table, UNIQUE_COLUMNS[table], parsed)
+    # Rows, rejected lines and log are all read from this, so that lines are parsed once.
+    parsed = parsed.checkpoint()
 
     good = parsed.where(~F.col("is_header") & F.col("error").isNull())
     lineage = []

@@ -279,3 +279,18 @@ def test_rows_stored_without_a_log_row_are_reloaded_once(spark, wh):
     assert wh.read("bronze", "dim_city").count() == 3
     assert wh.read("audit", "load_log").count() == 1
     assert ingest.plan_loads(wh) == []
+
+
+def test_each_line_is_parsed_once(wh, spark, monkeypatch):
+    write_file(wh.stage_root, "trips/fact_trips_202512.csv", TRIPS)
+    parsed = spark.sparkContext.accumulator(0)
+
+    @F.udf("bigint")
+    def counted(line_no):
+        parsed.add(1)
+        return line_no
+
+    parse = ingest.parse_lines
+    monkeypatch.setattr(ingest, "parse_lines", lambda *given: parse(*given).withColumn("line_no", counted("line_no")))
+    ingest.run_loads(wh, RUN, USER)
+    assert parsed.value == len(TRIPS)
