@@ -12,6 +12,7 @@ does not depend on the size of the corpus.
 
 from __future__ import annotations
 
+import zlib
 from collections.abc import Iterator
 
 import numpy as np
@@ -139,6 +140,32 @@ def unpack40(packed: bytes) -> np.ndarray:
     return out.view("<u8").reshape(-1)
 
 
+def pack_numbers(numbers: np.ndarray, noisy: int = 0) -> bytes:
+    """Unsigned numbers byte by byte: the lowest ``noisy`` bytes of all as they are, the higher ones compressed."""
+    planes = np.ascontiguousarray(numbers, dtype="<u8").view(np.uint8).reshape(-1, 8).T
+    return zlib.compress(planes[noisy:].tobytes(), 1) + planes[:noisy].tobytes()
+
+
+def unpack_numbers(packed: bytes, noisy: int = 0) -> np.ndarray:
+    reader = zlib.decompressobj()
+    high = np.frombuffer(reader.decompress(packed), dtype=np.uint8).reshape(8 - noisy, -1)
+    low = np.frombuffer(reader.unused_data, dtype=np.uint8).reshape(noisy, high.shape[1])
+    return np.ascontiguousarray(np.concatenate([low, high]).T).view("<u8").reshape(-1)
+
+
+def pack_sorted(hashes: np.ndarray, n_buckets: int) -> bytes:
+    """Ascending hashes of one bucket as the steps between them, in three to four bytes apiece.
+
+    Keeps their high bits: those that number the buckets and 40 more.
+    """
+    kept = hashes >> np.uint64(max(0, 24 - (n_buckets - 1).bit_length()))
+    return pack_numbers(np.diff(kept, prepend=np.uint64(0)), noisy=3)
+
+
+def unpack_sorted(packed: bytes) -> np.ndarray:
+    return np.cumsum(unpack_numbers(packed, noisy=3), dtype=np.uint64)
+
+
 def low40(hashes: np.ndarray) -> np.ndarray:
     """The low 40 bits of each hash as rows of five bytes."""
     return np.ascontiguousarray(hashes, dtype="<u8").view(np.uint8).reshape(-1, 8)[:, :5]

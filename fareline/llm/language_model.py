@@ -19,9 +19,11 @@ from fareline.llm.hashing import (
     PLACE_FACTORS,
     bucket_of,
     mix,
-    pack40,
+    pack_numbers,
+    pack_sorted,
     slices,
-    unpack40,
+    unpack_numbers,
+    unpack_sorted,
     word_hashes,
 )
 from fareline.llm.tables import bucket_count, text_bytes
@@ -30,7 +32,7 @@ ORDER = 3
 BACKOFF = 0.4
 MIN_COUNT = 2
 BATCH_TEXT = 4 << 20
-BUCKET_TEXT = 16 << 20
+BUCKET_TEXT = 8 << 20
 
 
 def score_documents(docs: DataFrame, order: int = ORDER, backoff: float = BACKOFF, min_count: int = MIN_COUNT) -> DataFrame:
@@ -51,25 +53,26 @@ def score_documents(docs: DataFrame, order: int = ORDER, backoff: float = BACKOF
         keys, counts = np.unique(np.concatenate(_ngrams(rows["text"], order)[0]), return_counts=True)
         cuts = np.searchsorted(bucket_of(keys, buckets), np.arange(buckets + 1))
         out = [
-            (key[0], b, pack40(keys[x:y]), _small(counts[x:y]))
+            (key[0], b, pack_sorted(keys[x:y], buckets), pack_numbers(counts[x:y]))
             for b, (x, y) in enumerate(zip(cuts[:-1], cuts[1:], strict=True)) if y > x
         ]
         return pd.DataFrame(out, columns=["batch", "bucket", "keys", "counts"])
 
     def answer(rows: pd.DataFrame) -> pd.DataFrame:
-        keys = np.concatenate([unpack40(x) for x in rows["keys"]])
-        counts = np.concatenate([_wide(x) for x in rows["counts"]])
+        keys = [unpack_sorted(x) for x in rows["keys"]]
+        ends = np.cumsum([len(x) for x in keys])
+        keys = np.concatenate(keys)
+        counts = np.concatenate([unpack_numbers(x) for x in rows["counts"]]).astype(np.int64)
         order_ = np.argsort(keys)
         heads = np.flatnonzero(np.diff(keys[order_], prepend=~keys[order_[:1]]))
         sizes = np.diff(np.append(heads, len(keys)))
         totals = np.empty(len(keys), np.int64)
         totals[order_] = np.repeat(np.add.reduceat(counts[order_], heads), sizes)
-        ends = np.cumsum([len(x) // 5 for x in rows["keys"]])
-        return rows[["batch", "bucket"]].assign(counts=[_small(x) for x in np.split(totals, ends[:-1])])
+        return rows[["batch", "bucket"]].assign(counts=[pack_numbers(x) for x in np.split(totals, ends[:-1])])
 
     def score(rows: pd.DataFrame, answers: pd.DataFrame) -> pd.DataFrame:
         keys, places = _ngrams(rows["text"], order)
-        known = np.concatenate([_wide(x) for x in answers.sort_values("bucket")["counts"]])
+        known = np.concatenate([unpack_numbers(x) for x in answers.sort_values("bucket")["counts"]])
         distinct = np.unique(np.concatenate(keys))
         counts = [known[np.searchsorted(distinct, k)].astype(np.float64) for k in keys]
         offsets, place = places
@@ -109,13 +112,3 @@ def _ngrams(texts: pd.Series, order: int):
         total[n - 1 :] += words[: len(words) - n + 1] * PLACE_FACTORS[n]
         keys.append(mix(np.where(place >= n - 1, total, np.uint64(1)) + np.uint64(n)))
     return keys, (offsets, place)
-
-
-def _small(counts: np.ndarray) -> bytes:
-    """Counts in as few bytes as the largest needs; the first byte says how many."""
-    kind = np.min_scalar_type(int(counts.max()))
-    return bytes([kind.itemsize]) + counts.astype(kind).tobytes()
-
-
-def _wide(packed: bytes) -> np.ndarray:
-    return np.frombuffer(packed, f"<u{packed[0]}", offset=1).astype(np.int64)
