@@ -153,17 +153,16 @@ def unpack_numbers(packed: bytes, noisy: int = 0) -> np.ndarray:
     return np.ascontiguousarray(np.concatenate([low, high]).T).view("<u8").reshape(-1)
 
 
-def pack_sorted(hashes: np.ndarray, n_buckets: int) -> bytes:
-    """Ascending hashes of one bucket as the steps between them, in three to four bytes apiece.
+def pack_sorted(hashes: np.ndarray) -> bytes:
+    """The high 52 bits of ascending hashes, as the steps between them.
 
-    Keeps their high bits: those that number the buckets and 40 more.
+    The more hashes there are, the smaller the steps: a million take under five bytes apiece.
     """
-    kept = hashes >> np.uint64(max(0, 24 - (n_buckets - 1).bit_length()))
-    return pack_numbers(np.diff(kept, prepend=np.uint64(0)), noisy=3)
+    return pack_numbers(np.diff(hashes >> np.uint64(12), prepend=np.uint64(0)), noisy=4)
 
 
 def unpack_sorted(packed: bytes) -> np.ndarray:
-    return np.cumsum(unpack_numbers(packed, noisy=3), dtype=np.uint64)
+    return np.cumsum(unpack_numbers(packed, noisy=4), dtype=np.uint64)
 
 
 def low40(hashes: np.ndarray) -> np.ndarray:

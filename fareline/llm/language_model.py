@@ -53,7 +53,7 @@ def score_documents(docs: DataFrame, order: int = ORDER, backoff: float = BACKOF
         keys, counts = np.unique(np.concatenate(_ngrams(rows["text"], order)[0]), return_counts=True)
         cuts = np.searchsorted(bucket_of(keys, buckets), np.arange(buckets + 1))
         out = [
-            (key[0], b, pack_sorted(keys[x:y], buckets), pack_numbers(counts[x:y]))
+            (key[0], b, pack_sorted(keys[x:y]), pack_numbers(counts[x:y]))
             for b, (x, y) in enumerate(zip(cuts[:-1], cuts[1:], strict=True)) if y > x
         ]
         return pd.DataFrame(out, columns=["batch", "bucket", "keys", "counts"])

@@ -3,14 +3,19 @@ import numpy as np
 from fareline.llm.hashing import bucket_of, pack_numbers, pack_sorted, unpack_numbers, unpack_sorted
 
 
-def test_sorted_hashes_take_less_than_four_bytes():
-    hashes = np.sort(np.random.default_rng(1).integers(0, 2**64, 1 << 18, dtype=np.uint64))
-    for buckets in (1, 5, 32):
-        for bucket in {0, buckets - 1}:
-            part = hashes[bucket_of(hashes, buckets) == bucket]
-            packed = pack_sorted(part, buckets)
-            assert len(packed) < 4 * len(part)
-            assert np.array_equal(unpack_sorted(packed), part >> np.uint64(24 - (buckets - 1).bit_length()))
+def test_sorted_hashes_take_less_than_five_bytes():
+    hashes = np.sort(np.random.default_rng(1).integers(0, 2**64, 1 << 20, dtype=np.uint64))
+    size = 0
+    for bucket in np.split(hashes, np.searchsorted(bucket_of(hashes, 32), np.arange(1, 32))):
+        packed = pack_sorted(bucket)
+        size += len(packed)
+        assert np.array_equal(unpack_sorted(packed), bucket >> np.uint64(12))
+    assert size < 5 * len(hashes)
+
+
+def test_hashes_that_share_their_low_bits_stay_apart():
+    hashes = np.array([5, 5 + (1 << 41), 5 + (1 << 63)], np.uint64)
+    assert len(set(unpack_sorted(pack_sorted(hashes)).tolist())) == 3
 
 
 def test_numbers_come_back():
