@@ -35,7 +35,8 @@ def encode_block(ids: np.ndarray) -> bytes:
     rest = (ids - np.uint32(low)).astype("<u4")
     width = int(np.partition(rest, k := (len(rest) - 1) * PERCENTILE // 100)[k]).bit_length()
     beyond = np.flatnonzero(rest >> np.uint32(width)) if width < 32 else np.zeros(0, np.int64)
-    bits = np.unpackbits(rest.view(np.uint8).reshape(-1, 4), axis=1, bitorder="little")[:, :width]
+    size = 2 if width <= 16 else 4
+    bits = np.unpackbits(rest.astype(f"<u{size}").view(np.uint8).reshape(-1, size), axis=1, bitorder="little")[:, :width]
     head = _HEAD.pack(low, len(ids), len(beyond), width)
     return head + beyond.astype("<u2").tobytes() + rest[beyond].tobytes() + np.packbits(bits, bitorder="little").tobytes()
 
@@ -47,9 +48,10 @@ def decode_block(data: bytes, at: int = 0) -> np.ndarray:
     places = np.frombuffer(data, "<u2", n_beyond, at)
     beyond = np.frombuffer(data, "<u4", n_beyond, at + 2 * n_beyond)
     packed = np.frombuffer(data, np.uint8, (count * width + 7) // 8, at + 6 * n_beyond)
-    bits = np.zeros((count, 32), np.uint8)
+    size = 2 if width <= 16 else 4
+    bits = np.zeros((count, 8 * size), np.uint8)
     bits[:, :width] = np.unpackbits(packed, count=count * width, bitorder="little").reshape(count, width)
-    rest = np.packbits(bits, axis=1, bitorder="little").view("<u4").reshape(-1).copy()
+    rest = np.packbits(bits, axis=1, bitorder="little").view(f"<u{size}").reshape(-1).astype("<u4")
     rest[places] = beyond
     return rest + np.uint32(low)
 
@@ -75,8 +77,8 @@ def write_token_files(docs: DataFrame, path: str, tokenizer: str, end_id: int =
     def run(batches):
         held, size, first = [], 0, 0
         for batch in batches:
-            for low in range(0, len(batch), 200):
-                part = batch.slice(low, 200)
+            for low in range(0, len(batch), 500):
+                part = batch.slice(low, 500)
                 encoded = encoder(tokenizer).encode([t or "" for t in part.column("text").to_pylist()])
                 for doc, ids in zip(part.column("doc_id").to_pylist(), encoded, strict=True):
                     held.append((doc, np.append(ids, np.uint32(end_id)).astype("<u4")))

@@ -6,7 +6,7 @@ import numpy as np
 import pytest
 from tokenizers import Tokenizer
 
-from fareline.llm import packing
+from fareline.llm import packing, tokens
 from fareline.llm.packing import best_fit, document_pieces, pack_sequences
 from fareline.llm.token_files import decode_block, encode_block, read_token_files, write_token_files
 from fareline.llm.tokens import PieceEncoder
@@ -30,6 +30,29 @@ def test_pieces_encode_as_the_whole_text(plain):
     assert [x.tolist() for x in PieceEncoder(TOKENIZER).encode(texts)] == [plain(t) for t in texts]
 
 
+def test_pieces_of_many_scripts_encode_as_the_whole_text(plain):
+    rng = random.Random(6)
+    signs = ["<|endoftext|>", "<|endof", "text|>", "'s", *"a b  .'!\n\t\r\x0b\x1c\x85\xa0\u3000\u2003é я р ქ 中 ế1²½٣“”«🙂\u0301ªא_\x00"]
+    texts = ["".join(rng.choices(rng.sample(signs, 9), k=rng.randrange(25))) for _ in range(4000)]
+    assert [x.tolist() for x in PieceEncoder(TOKENIZER).encode(texts)] == [plain(t) for t in texts]
+
+
+def test_a_word_is_learned_once_whatever_follows_it():
+    encoder = PieceEncoder(TOKENIZER)
+    encoder.encode([" sorrel señor été"])
+    encoder.encode([" sorrel! señor, été."])
+    assert {p.decode() for p in encoder.known} == {" sorrel", " señor", " été", "!", ",", "."}
+
+
+def test_remembered_pieces_are_bounded(plain, monkeypatch):
+    monkeypatch.setattr(tokens, "REMEMBERED", 2000)
+    encoder = PieceEncoder(TOKENIZER)
+    for i in range(50):
+        text = f"{'中文' * 200}{i} word{i} again"
+        assert encoder.encode([text])[0].tolist() == plain(text)
+        assert len(encoder.known) < 20
+
+
 def test_blocks_round_trip():
     rng = np.random.default_rng(2)
     for top in (1, 2, 300, 50257, 2**32):
